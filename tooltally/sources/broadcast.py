@@ -1,0 +1,18 @@
+"""Broadcasting small dimension tables only after checking their size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Meant for reference tables that do not grow with activity (timetables,
+    taxonomies, label maps). Counting such a table is cheap. A larger table is
+    returned unmarked, so the planner falls back to a shuffle join (and
+    adaptive execution may still broadcast it if it turns out small).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
