@@ -61,20 +61,25 @@ def clean_item_types(raw: DataFrame) -> DataFrame:
             .select("item_type", "parent_type"))
 
 
-def clean_ledger(raw: DataFrame) -> DataFrame:
-    """Typed ledger lines, repeated lines kept.
-
-    Money text becomes ``decimal(18,2)`` (null when it does not parse, with
-    ``parse_ok`` false). The fee category in ``item_type`` is only set on a
-    transaction's first line, so it is carried down to later lines in source
-    order (files by year, then line number), across file boundaries.
-    """
+def type_ledger(raw: DataFrame) -> DataFrame:
+    """Ledger lines with money text as ``decimal(18,2)`` (null when it does
+    not parse) and ``parse_ok`` true when all eight money columns parse."""
     typed = raw.select(
         *[parse_money(F.col(c)).alias(c) if c in LEDGER_MONEY else F.col(c) for c in LEDGER_COLUMNS])
     ok = F.lit(True)
     for c in LEDGER_MONEY:
         ok = ok & F.col(c).isNotNull()
-    typed = typed.withColumn("parse_ok", ok)
+    return typed.withColumn("parse_ok", ok)
+
+
+def clean_ledger(raw: DataFrame) -> DataFrame:
+    """Typed ledger lines, repeated lines kept.
+
+    Besides :func:`type_ledger`, the fee category in ``item_type`` (set only
+    on a transaction's first line) is carried down to later lines in source
+    order (files by year, then line number), across file boundaries.
+    """
+    typed = type_ledger(raw)
     rank = file_year(F.col("source_file"))
     filled = forward_fill(
         typed.withColumn("_file_rank", rank), "item_type",

@@ -36,9 +36,16 @@ def inventory(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Typed ledger with the fee category carried down."""
     return cleaning.clean_ledger(tables.ledger(spark, base))
 
 
+def typed_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Typed ledger without the fee-category carry (cheaper; for reports
+    that do not group by fee category)."""
+    return cleaning.type_ledger(tables.ledger(spark, base))
+
+
 def item_types(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_item_types(tables.read_table(spark, base, "item_types"))
 

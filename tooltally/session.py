@@ -11,16 +11,20 @@ WAREHOUSE_CONF = "tooltally.warehouse.dir"
 
 
 def build_session(app_name: str = "tooltally", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Time zone is pinned to UTC so that timestamp arithmetic never depends on
     the machine; adaptive execution re-plans joins and coalesces or splits
-    partitions at runtime; the web UI stays off.
+    partitions at runtime; the web UI stays off. ``checkpoint_dir`` sets
+    ``spark.checkpoint.dir`` (a folder every executor can reach).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions is None:
         shuffle_partitions = max(os.cpu_count() or 4, 4)
     return (
@@ -29,7 +33,6 @@ def build_session(app_name: str = "tooltally", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -40,20 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must point at storage every executor can reach.
     Only a local session without the setting gets a fresh temporary folder,
-    which is then also registered for ``DataFrame.checkpoint``.
+    registered as its checkpoint folder.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if conf:
-        return conf.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    conf = tempfile.mkdtemp(prefix="tooltally-")
-    spark.conf.set("spark.checkpoint.dir", conf)
-    spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tooltally-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def warehouse_root(spark: SparkSession) -> str:
