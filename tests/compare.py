@@ -29,7 +29,7 @@ def _norm(v, places=6):
         f = float(v)
         if math.isnan(f):
             return (2, "nan")
-        return (3, f"{round(f, places):.{places}f}")
+        return (3, f"{round(f, places) + 0.0:.{places}f}")
     if isinstance(v, (list, tuple)):
         return (4, str([_norm(x, places) for x in v]))
     if isinstance(v, int):

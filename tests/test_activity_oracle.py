@@ -27,3 +27,17 @@ CASES = [
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf_dir, name, fn, sql):
     assert_same(fn(spark, sf_dir), sf_dir, sql)
+
+
+STATS = [
+    ("loan_length_stats", activity.loan_length_stats, q.LOAN_LENGTH_STATS_SQL),
+    ("basket_size_stats", activity.basket_size_stats, q.BASKET_SIZE_STATS_SQL),
+    ("monthly_volume_stats", activity.monthly_volume_stats, q.MONTHLY_VOLUME_STATS_SQL),
+    ("loan_days_box_stats", activity.loan_days_box_stats, q.LOAN_DAYS_BOX_STATS_SQL),
+    ("basket_size_box_stats", activity.basket_size_box_stats, q.BASKET_SIZE_BOX_STATS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", STATS, ids=[c[0] for c in STATS])
+def test_stats_match_reference_sql(spark, sf_dir, name, fn, sql):
+    assert_same(fn(spark, sf_dir), sf_dir, sql, places=4)

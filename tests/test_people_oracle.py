@@ -20,6 +20,7 @@ CASES = [
     ("usage_by_tenure", people.usage_by_tenure, q.USAGE_BY_TENURE_SQL),
     ("ingest_members", warehouse.ingest_members, q.INGEST_MEMBERS_SQL),
     ("ingest_admins", warehouse.ingest_admins, q.INGEST_ADMINS_SQL),
+    ("apply_member_patches", warehouse.apply_member_patches, q.APPLY_MEMBER_PATCHES_SQL),
 ]
 
 

@@ -177,3 +177,71 @@ SELECT * FROM (
   SELECT 'open_in_year_file', CAST(g AS BIGINT) FROM t UNION ALL
   SELECT 'closed_in_snapshot', CAST(h AS BIGINT) FROM t)
 """
+
+
+def _trunc6(x: str) -> str:
+    return f"CAST(trunc(round({x}, 6)) AS BIGINT)"
+
+
+_DURATIONS = f"""
+SELECT CAST(year(checked_out) AS INTEGER) AS year,
+       epoch(coalesce(checked_in, TIMESTAMP '2025-01-01 00:00:00')) - epoch(checked_out) AS seconds
+FROM ({LOANS_SQL})
+"""
+
+# Loan lengths per check-out year, in whole days.
+LOAN_LENGTH_STATS_SQL = f"""
+SELECT year, CAST(count(*) AS BIGINT) AS loans,
+       round_even(avg(seconds) / 86400.0, 0) AS mean_days, round_even(stddev_samp(seconds) / 86400.0, 0) AS std_days,
+       round_even(min(seconds) / 86400.0, 0) AS min_days,
+       round_even(quantile_cont(seconds, 0.25) / 86400.0, 0) AS p25_days,
+       round_even(quantile_cont(seconds, 0.5) / 86400.0, 0) AS p50_days,
+       round_even(quantile_cont(seconds, 0.75) / 86400.0, 0) AS p75_days,
+       round_even(quantile_cont(seconds, 0.95) / 86400.0, 0) AS p95_days,
+       round_even(quantile_cont(seconds, 0.99) / 86400.0, 0) AS p99_days,
+       round_even(max(seconds) / 86400.0, 0) AS max_days
+FROM ({_DURATIONS}) GROUP BY year
+"""
+
+# Items per checkout per year.
+BASKET_SIZE_STATS_SQL = f"""
+SELECT CAST(year(checked_out) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS checkouts,
+       avg(item_count) AS mean, stddev_samp(item_count) AS std, CAST(min(item_count) AS BIGINT) AS min,
+       {_trunc6('quantile_cont(item_count, 0.5)')} AS p50, {_trunc6('quantile_cont(item_count, 0.75)')} AS p75,
+       {_trunc6('quantile_cont(item_count, 0.9)')} AS p90, {_trunc6('quantile_cont(item_count, 0.99)')} AS p99,
+       CAST(max(item_count) AS BIGINT) AS max
+FROM ({CHECKOUTS_SQL}) GROUP BY 1
+"""
+
+# Monthly loan and checkout volumes over each series' own span.
+MONTHLY_VOLUME_STATS_SQL = f"""
+WITH s AS (SELECT 'loans' AS series, loans AS v FROM {_monthly(LOANS_SQL, 'loans')}
+           UNION ALL SELECT 'checkouts', checkouts FROM {_monthly(CHECKOUTS_SQL, 'checkouts')})
+SELECT series, CAST(count(*) AS BIGINT) AS months, avg(v) AS mean, stddev_samp(v) AS std,
+       CAST(min(v) AS BIGINT) AS min,
+       {_trunc6('quantile_cont(v, 0.25)')} AS p25, {_trunc6('quantile_cont(v, 0.5)')} AS p50,
+       {_trunc6('quantile_cont(v, 0.75)')} AS p75, {_trunc6('quantile_cont(v, 0.9)')} AS p90,
+       CAST(max(v) AS BIGINT) AS max
+FROM s GROUP BY series
+"""
+
+
+def _box(values: str) -> str:
+    return f"""
+    WITH x AS ({values}),
+    q AS (SELECT year, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+                 quantile_cont(v, 0.75) AS q3 FROM x GROUP BY year)
+    SELECT q.year, CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3,
+           CAST(min(x.v) FILTER (WHERE x.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS DOUBLE) AS whisker_low,
+           CAST(max(x.v) FILTER (WHERE x.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS DOUBLE) AS whisker_high,
+           CAST(count(*) FILTER (WHERE x.v < q.q1 - 1.5 * (q.q3 - q.q1) OR x.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT) AS outliers
+    FROM x JOIN q USING (year) GROUP BY q.year, q.n, q.q1, q.median, q.q3
+    """
+
+
+# Box figures of loan days per check-out year.
+LOAN_DAYS_BOX_STATS_SQL = _box(f"SELECT year, CAST(floor(seconds / 86400) AS BIGINT) AS v FROM ({_DURATIONS})")
+
+# Box figures of items per checkout per year.
+BASKET_SIZE_BOX_STATS_SQL = _box(
+    f"SELECT CAST(year(checked_out) AS INTEGER) AS year, item_count AS v FROM ({CHECKOUTS_SQL})")

@@ -158,3 +158,33 @@ SELECT CAST(floor(m.days / 365) AS BIGINT) AS tenure,
        CASE WHEN co.n IS NOT NULL AND m.days > 0 THEN 365.0 * co.n / m.days END AS v
 FROM m LEFT JOIN co USING (member_id)
 """, ["tenure"])
+
+# Members after merging the latest requested edit per member and field.
+APPLY_MEMBER_PATCHES_SQL = f"""
+WITH m AS ({MEMBERS_SQL}),
+w AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY member_id, field ORDER BY requested_at DESC, request_id DESC) AS rn
+        FROM member_patches
+        WHERE member_id IN (SELECT member_id FROM members)
+          AND field IN ('membership_type', 'expiration', 'note', 'warning')) WHERE rn = 1),
+j AS (
+  SELECT m.*,
+         CASE WHEN t.member_id IS NOT NULL THEN t.value ELSE m.membership_type END AS new_type,
+         CASE WHEN e.member_id IS NOT NULL AND e.value IS NULL THEN NULL
+              WHEN e.member_id IS NOT NULL AND regexp_full_match(e.value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND TRY_CAST(e.value AS DATE) IS NOT NULL THEN TRY_CAST(e.value AS DATE)
+              ELSE m.expiration END AS new_exp,
+         CASE WHEN n.member_id IS NOT NULL THEN n.value ELSE m.note END AS new_note,
+         CASE WHEN x.member_id IS NOT NULL THEN x.value ELSE m.warning END AS new_warning
+  FROM m
+  LEFT JOIN w t ON t.member_id = m.member_id AND t.field = 'membership_type'
+  LEFT JOIN w e ON e.member_id = m.member_id AND e.field = 'expiration'
+  LEFT JOIN w n ON n.member_id = m.member_id AND n.field = 'note'
+  LEFT JOIN w x ON x.member_id = m.member_id AND x.field = 'warning')
+SELECT member_id, sex, age, race_native, race_asian, race_black, race_hispanic, race_white, race_pacific,
+       race_other, confirmed, created, activated, new_type AS membership_type, last_changed,
+       new_exp AS expiration, new_note AS note, new_warning AS warning,
+       (new_type IS DISTINCT FROM membership_type) OR (new_exp IS DISTINCT FROM expiration)
+         OR (new_note IS DISTINCT FROM note) OR (new_warning IS DISTINCT FROM warning) AS changed
+FROM j
+"""
