@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
 from tooltally.functions.parsing import file_year
+from tooltally.functions.stats import pct
 
 LOAN_COLUMNS = ["member_id", "item_id", "checked_out", "checked_in", "due_date", "renewals"]
 OPEN_SNAPSHOT = "loans-checked-out.csv"
@@ -134,6 +135,19 @@ def loan_durations(loans: DataFrame, as_of) -> DataFrame:
         secs.alias("seconds"), tf.floor_days(secs).alias("days"))
 
 
+def return_success(loans: DataFrame, as_of, within_days: int = 31) -> DataFrame:
+    """Per month of check-out, loans old enough to judge (checked out over
+    ``within_days`` days before ``as_of``) and the share returned within
+    exactly ``within_days`` days; open loans count as not returned."""
+    judged = loans.filter(F.col("checked_out") < tf.ntz(as_of) - tf.days(within_days))
+    ok = (F.col("checked_in").isNotNull()
+          & (tf.seconds_between(F.col("checked_out"), F.col("checked_in"))
+             <= within_days * tf.SECONDS_PER_DAY))
+    agg = judged.groupBy(tf.month_start("checked_out").alias("month")).agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if(ok).alias("returned"))
+    return agg.select("month", "loans", "returned", pct(F.col("returned"), F.col("loans"), 2).alias("pct"))
+
+
 def open_before(loans: DataFrame, cutoff: Column) -> DataFrame:
     """Open loans checked out before ``cutoff``."""
     return loans.filter(F.col("checked_in").isNull() & (F.col("checked_out") < cutoff))

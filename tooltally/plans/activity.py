@@ -139,14 +139,7 @@ def return_success_rate(spark: SparkSession, base: str, as_of: str = common.AS_O
                         within_days: int = 31) -> DataFrame:
     """Monthly share of loans returned within 31 days, among loans checked
     out more than 31 days before ``as_of``; open loans fail."""
-    loans = common.loans(spark, base).filter(
-        F.col("checked_out") < tf.ntz(as_of) - tf.days(within_days))
-    ok = (F.col("checked_in").isNotNull()
-          & (tf.seconds_between(F.col("checked_out"), F.col("checked_in"))
-             <= within_days * tf.SECONDS_PER_DAY))
-    agg = loans.groupBy(tf.month_start("checked_out").alias("month")).agg(
-        F.count(F.lit(1)).alias("loans"), F.count_if(ok).alias("returned"))
-    return agg.select("month", "loans", "returned", pct(F.col("returned"), F.col("loans"), 2).alias("pct"))
+    return loan_ops.return_success(common.loans(spark, base), as_of, within_days)
 
 
 def admin_loan_share(spark: SparkSession, base: str) -> DataFrame:
