@@ -166,8 +166,11 @@ def zombie_members(members: DataFrame, loans: DataFrame, ledger: DataFrame, as_o
         & F.coalesce(F.col("warning").contains("This member is new"), F.lit(False))
         & F.col("activated").isNotNull()
         & (tf.midnight(F.col("activated")) < t - tf.days(min_days)))
-    fee_payers = ledger.filter(F.col("transaction_type") == "Membership Fee").select("member_id")
-    return (candidates.join(loans.select("member_id"), "member_id", "left_anti")
+    # Distinct ids first: deduplicated map-side, so a very busy account sends
+    # one row per task to the join instead of all its loans.
+    fee_payers = ledger.filter(F.col("transaction_type") == "Membership Fee").select("member_id").distinct()
+    borrowers = loans.select("member_id").distinct()
+    return (candidates.join(borrowers, "member_id", "left_anti")
             .join(fee_payers, "member_id", "left_semi")
             .select("member_id", "membership_type", "activated"))
 
