@@ -36,7 +36,9 @@ def running_sum(df: DataFrame, value: str, order: Sequence[Column], blocks: Sequ
     local = df.withColumn("_local", F.sum(value).over(inner))
     earlier = (Window.partitionBy(*part).orderBy(*names)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (df.groupBy(*part, *names).agg(F.sum(value).alias("_total"))
+    # Block totals come from the windowed rows, which are already clustered
+    # by block, so the input is shuffled once and computed once.
+    carry = (local.groupBy(*part, *names).agg(F.sum(value).alias("_total"))
              .select(*part, *names, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carry")))
     return (local.join(carry, [*part, *names])
             .withColumn(out, F.col("_local") + F.col("_carry"))
@@ -56,11 +58,11 @@ def forward_fill(df: DataFrame, column: str, order: Sequence[Column], blocks: Se
     inner = (Window.partitionBy(*names).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = df.withColumn("_local", F.last(column, ignorenulls=True).over(inner))
-    tails = (df.filter(F.col(column).isNotNull())
-             .groupBy(*names).agg(F.max_by(column, sort_key).alias("_tail")))
+    # A block's last filled value is its tail; computed from the windowed
+    # rows so the input is shuffled and computed once.
+    tails = local.groupBy(*names).agg(F.max_by("_local", sort_key).alias("_tail"))
     earlier = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (df.select(*names).distinct().join(tails, names, "left")
-             .select(*names, F.last("_tail", ignorenulls=True).over(earlier).alias("_carry")))
+    carry = tails.select(*names, F.last("_tail", ignorenulls=True).over(earlier).alias("_carry"))
     return (local.join(carry, names)
             .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
             .drop("_local", "_carry", *names))
