@@ -2,9 +2,9 @@
 
 A loan export row is a *segment*; renewing an item closes one segment and opens
 the next. ``consolidate_loans`` chains a member's consecutive segments of one
-item into a loan. All work is keyed by (member, item) so the whole chain step
-needs one shuffle; a key's rows are bounded by how often one item can be lent,
-which does not grow with the size of the library.
+item into a loan with one shuffle; pairs that hold a large share of all rows
+are split into yearly blocks with a carried-in chain state, so no single
+pair's history has to fit one task.
 """
 
 from __future__ import annotations
@@ -25,7 +25,31 @@ def segment_order(df: DataFrame) -> DataFrame:
     return df.withColumn("file_rank", file_year(F.col("source_file")))
 
 
-def consolidate_loans(segments: DataFrame) -> DataFrame:
+# A (member, item) pair is split into yearly blocks when a sample of the
+# segments suggests it is hot: at least HOT_MIN_SAMPLED sampled rows (about
+# HOT_MIN_SAMPLED / HOT_SAMPLE_FRACTION rows in all). At most HOT_MAX_KEYS
+# pairs are split, so the hot list and the per-block carry table (one row per
+# hot pair and year) have a fixed size bound and can be broadcast; any pair
+# left unsplit is smaller than all of the listed ones.
+HOT_SAMPLE_FRACTION = 0.001
+HOT_MIN_SAMPLED = 50
+HOT_MAX_KEYS = 1000
+PAIR = ["member_id", "item_id"]
+
+
+def hot_pairs(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
+              min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
+    """Pairs that hold a large share of the segments, from a sample; at most
+    ``max_keys`` rows."""
+    sampled = segments.select(*PAIR) if fraction >= 1.0 else segments.select(*PAIR).sample(fraction, seed=17)
+    return (sampled.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") >= min_sampled)
+            .orderBy(F.col("_n").desc(), *PAIR).limit(max_keys)
+            .select(*PAIR, F.lit(True).alias("_hot")))
+
+
+def consolidate_loans(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
+                      min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
     """Chain loan segments into loans.
 
     Segments with a null member or item are dropped, and segments equal in
@@ -35,15 +59,28 @@ def consolidate_loans(segments: DataFrame) -> DataFrame:
     previous segment was checked in. A loan keeps the first check-out and the
     last segment's check-in and due date (so a chain ending open stays open);
     ``renewals`` is the number of segments minus one.
+
+    Ordinary pairs are chained in one window per pair after one shuffle. Hot
+    pairs (see :func:`hot_pairs`) are split into yearly blocks chained in
+    parallel: each block is summarised (first check-out, last check-in, chains
+    started inside it), a small pass over the summaries tells every block
+    whether its first segment continues the previous block's last chain and
+    how many chains came before it, and chain pieces that cross a year are
+    merged at the end. Copies share their check-out, so they always meet in
+    one block. The result does not depend on which pairs are split.
     """
-    keys = ["member_id", "item_id"]
     seg = segment_order(
         segments.filter(F.col("member_id").isNotNull() & F.col("item_id").isNotNull())
-        .select(*keys, "checked_out", "checked_in", "due_date", "source_file", "line_no"))
+        .select(*PAIR, "checked_out", "checked_in", "due_date", "source_file", "line_no"))
+    hot = F.broadcast(hot_pairs(seg, fraction, min_sampled, max_keys))
+    seg = (seg.join(hot, PAIR, "left")
+           .withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+           .withColumn("_block", F.when(F.col("_hot"), F.year("checked_out")).otherwise(F.lit(0))))
+    part = [*PAIR, "_block"]
 
     # Copies are adjacent when sorted on all compared columns; keep the first
     # in source order.
-    by_value = Window.partitionBy(*keys).orderBy(
+    by_value = Window.partitionBy(*part).orderBy(
         "checked_out", "checked_in", "due_date", "file_rank", "line_no")
     same_as_prev = (
         (F.lag("checked_out").over(by_value) == F.col("checked_out"))
@@ -51,22 +88,52 @@ def consolidate_loans(segments: DataFrame) -> DataFrame:
         & F.lag("due_date").over(by_value).eqNullSafe(F.col("due_date")))
     distinct_seg = seg.withColumn("_copy", F.coalesce(same_as_prev, F.lit(False))).filter(~F.col("_copy"))
 
-    chain_order = Window.partitionBy(*keys).orderBy(
+    chain_order = Window.partitionBy(*part).orderBy(
         F.col("checked_out").asc(), F.col("checked_in").asc_nulls_last(),
         F.col("file_rank").asc(), F.col("line_no").asc())
     prev_in = F.lag("checked_in").over(chain_order)
     continues = prev_in.isNotNull() & (F.to_date("checked_out") == F.to_date(prev_in))
     running = chain_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chained = (distinct_seg
-               .withColumn("_pos", F.row_number().over(chain_order))
-               .withColumn("_starts", F.when(continues, 0).otherwise(1))
-               .withColumn("_chain", F.sum("_starts").over(running)))
-    return (chained.groupBy(*keys, "_chain").agg(
+    rows = (distinct_seg
+            .withColumn("_pos", F.row_number().over(chain_order))
+            .withColumn("_starts", F.when((F.col("_pos") == 1) | continues, 0).otherwise(1))
+            .withColumn("_inside", F.sum("_starts").over(running)))
+
+    # Hot pairs only: per block its first check-out, last check-in and the
+    # chains starting after its first segment; then, per pair in block order,
+    # whether a block's first segment continues the previous block and how
+    # many chains came before it. At most HOT_MAX_KEYS pairs times their
+    # years of activity, so the table is broadcast.
+    summary = rows.filter("_hot").groupBy(*part).agg(
+        F.min("checked_out").alias("_first_out"),
+        F.max_by("checked_in", "_pos").alias("_last_in"),
+        F.max("_inside").alias("_inner"))
+    per_pair = Window.partitionBy(*PAIR).orderBy("_block")
+    prev_last = F.lag("_last_in").over(per_pair)
+    first_starts = F.when(prev_last.isNotNull() & (F.to_date("_first_out") == F.to_date(prev_last)), 0).otherwise(1)
+    summary = summary.withColumn("_first_starts", first_starts)
+    earlier = per_pair.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *part, "_first_starts",
+        F.coalesce(F.sum(F.col("_first_starts") + F.col("_inner")).over(earlier), F.lit(0)).alias("_offset"))
+
+    chained = (rows.join(F.broadcast(carry), part, "left")
+               .withColumn("_chain", F.coalesce("_offset", F.lit(0)) + F.coalesce("_first_starts", F.lit(1))
+                           + F.col("_inside")))
+    # Chain pieces per block (no shuffle: rows are already clustered by block).
+    pieces = chained.groupBy(*part, "_hot", "_chain").agg(
         F.min_by("checked_out", "_pos").alias("checked_out"),
         F.max_by("checked_in", "_pos").alias("checked_in"),
         F.max_by("due_date", "_pos").alias("due_date"),
-        (F.count(F.lit(1)) - 1).alias("renewals"))
-        .select(*LOAN_COLUMNS))
+        F.count(F.lit(1)).alias("_n"))
+    whole = pieces.filter(~F.col("_hot")).select(*PAIR, "checked_out", "checked_in", "due_date",
+                                                 (F.col("_n") - 1).alias("renewals"))
+    merged = pieces.filter("_hot").groupBy(*PAIR, "_chain").agg(
+        F.min_by("checked_out", "_block").alias("checked_out"),
+        F.max_by("checked_in", "_block").alias("checked_in"),
+        F.max_by("due_date", "_block").alias("due_date"),
+        (F.sum("_n") - 1).alias("renewals"))
+    return whole.unionByName(merged.select(*LOAN_COLUMNS)).select(*LOAN_COLUMNS)
 
 
 def null_key_segments(segments: DataFrame) -> DataFrame:
