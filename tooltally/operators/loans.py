@@ -60,24 +60,42 @@ def consolidate_loans(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION
     last segment's check-in and due date (so a chain ending open stays open);
     ``renewals`` is the number of segments minus one.
 
-    Ordinary pairs are chained in one window per pair after one shuffle. Hot
-    pairs (see :func:`hot_pairs`) are split into yearly blocks chained in
-    parallel: each block is summarised (first check-out, last check-in, chains
-    started inside it), a small pass over the summaries tells every block
-    whether its first segment continues the previous block's last chain and
-    how many chains came before it, and chain pieces that cross a year are
-    merged at the end. Copies share their check-out, so they always meet in
-    one block. The result does not depend on which pairs are split.
+    A sample first looks for hot pairs (see :func:`hot_pairs`). Without any,
+    every pair is chained in one window after a single shuffle. With some, the
+    hot pairs are split into yearly blocks (see :func:`_chain_split`). The
+    result does not depend on which plan runs.
     """
     seg = segment_order(
         segments.filter(F.col("member_id").isNotNull() & F.col("item_id").isNotNull())
         .select(*PAIR, "checked_out", "checked_in", "due_date", "source_file", "line_no"))
-    hot = F.broadcast(hot_pairs(seg, fraction, min_sampled, max_keys))
-    seg = (seg.join(hot, PAIR, "left")
-           .withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-           .withColumn("_block", F.when(F.col("_hot"), F.year("checked_out")).otherwise(F.lit(0))))
-    part = [*PAIR, "_block"]
-
+    hot = hot_pairs(seg, fraction, min_sampled, max_keys)
+    if not _has_rows(hot, (fraction, min_sampled, max_keys)):
+        return _chain(seg, PAIR).select(*LOAN_COLUMNS)
+    return _chain_split(seg, hot)
+
+
+# Whether a hot-pair list is empty only chooses between two plans with the
+# same result, so remembering it per set of input files within a session is
+# safe even if the files change; it saves the sampling job when several
+# reports chain the same exports. Inputs not read from files are not kept.
+_HOT_SEEN: dict[tuple, bool] = {}
+
+
+def _has_rows(hot: DataFrame, params: tuple) -> bool:
+    files = tuple(sorted(hot.inputFiles()))
+    if not files:
+        return hot.limit(1).count() > 0
+    key = (files, params)
+    if key not in _HOT_SEEN:
+        if len(_HOT_SEEN) > 256:
+            _HOT_SEEN.clear()
+        _HOT_SEEN[key] = hot.limit(1).count() > 0
+    return _HOT_SEEN[key]
+
+
+def _chain(seg: DataFrame, part: list[str]) -> DataFrame:
+    """Dedupe and chain segments inside each ``part`` group; one row per
+    chain piece with ``_chain`` numbered from 1 inside the group."""
     # Copies are adjacent when sorted on all compared columns; keep the first
     # in source order.
     by_value = Window.partitionBy(*part).orderBy(
@@ -87,7 +105,6 @@ def consolidate_loans(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION
         & F.lag("checked_in").over(by_value).eqNullSafe(F.col("checked_in"))
         & F.lag("due_date").over(by_value).eqNullSafe(F.col("due_date")))
     distinct_seg = seg.withColumn("_copy", F.coalesce(same_as_prev, F.lit(False))).filter(~F.col("_copy"))
-
     chain_order = Window.partitionBy(*part).orderBy(
         F.col("checked_out").asc(), F.col("checked_in").asc_nulls_last(),
         F.col("file_rank").asc(), F.col("line_no").asc())
@@ -96,44 +113,59 @@ def consolidate_loans(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION
     running = chain_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (distinct_seg
             .withColumn("_pos", F.row_number().over(chain_order))
-            .withColumn("_starts", F.when((F.col("_pos") == 1) | continues, 0).otherwise(1))
-            .withColumn("_inside", F.sum("_starts").over(running)))
-
-    # Hot pairs only: per block its first check-out, last check-in and the
-    # chains starting after its first segment; then, per pair in block order,
-    # whether a block's first segment continues the previous block and how
-    # many chains came before it. At most HOT_MAX_KEYS pairs times their
-    # years of activity, so the table is broadcast.
-    summary = rows.filter("_hot").groupBy(*part).agg(
+            .withColumn("_starts", F.when(continues, 0).otherwise(1))
+            .withColumn("_chain", F.sum("_starts").over(running)))
+    # Rows are already clustered by ``part``, so this needs no shuffle.
+    return rows.groupBy(*part, "_chain").agg(
+        F.min_by("checked_out", "_pos").alias("checked_out"),
+        F.max_by("checked_in", "_pos").alias("checked_in"),
+        F.max_by("due_date", "_pos").alias("due_date"),
+        F.min("_pos").alias("_first_pos"),
+        F.count(F.lit(1)).alias("_n"),
+    ).withColumn("renewals", F.col("_n") - 1)
+
+
+def _chain_split(seg: DataFrame, hot: DataFrame) -> DataFrame:
+    """Chain with hot pairs split into yearly blocks.
+
+    Each hot pair's blocks are chained in parallel. A block's summary (first
+    check-out, last check-in, chains started after its first segment) feeds a
+    small pass per pair in block order that says whether the block's first
+    segment continues the previous block's last chain and how many chains
+    came before; chain pieces that cross a year are then merged. Copies share
+    their check-out, so they always meet in one block. The hot list has at
+    most ``max_keys`` rows and the carry table one row per hot pair and year,
+    so both are broadcast.
+    """
+    seg = (seg.join(F.broadcast(hot), PAIR, "left")
+           .withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+           .withColumn("_block", F.when(F.col("_hot"), F.year("checked_out")).otherwise(F.lit(0))))
+    part = [*PAIR, "_block"]
+    pieces = _chain(seg, part)
+    whole = (pieces.join(F.broadcast(hot), PAIR, "left_anti")
+             .select(*LOAN_COLUMNS))
+    hot_pieces = pieces.join(F.broadcast(hot.select(*PAIR)), PAIR, "left_semi")
+    per_block = hot_pieces.groupBy(*part).agg(
         F.min("checked_out").alias("_first_out"),
-        F.max_by("checked_in", "_pos").alias("_last_in"),
-        F.max("_inside").alias("_inner"))
+        F.max_by("checked_in", "_chain").alias("_last_in"),
+        F.max("_chain").alias("_chains"))
     per_pair = Window.partitionBy(*PAIR).orderBy("_block")
     prev_last = F.lag("_last_in").over(per_pair)
-    first_starts = F.when(prev_last.isNotNull() & (F.to_date("_first_out") == F.to_date(prev_last)), 0).otherwise(1)
-    summary = summary.withColumn("_first_starts", first_starts)
+    joins_prev = prev_last.isNotNull() & (F.to_date("_first_out") == F.to_date(prev_last))
     earlier = per_pair.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *part, "_first_starts",
-        F.coalesce(F.sum(F.col("_first_starts") + F.col("_inner")).over(earlier), F.lit(0)).alias("_offset"))
-
-    chained = (rows.join(F.broadcast(carry), part, "left")
-               .withColumn("_chain", F.coalesce("_offset", F.lit(0)) + F.coalesce("_first_starts", F.lit(1))
-                           + F.col("_inside")))
-    # Chain pieces per block (no shuffle: rows are already clustered by block).
-    pieces = chained.groupBy(*part, "_hot", "_chain").agg(
-        F.min_by("checked_out", "_pos").alias("checked_out"),
-        F.max_by("checked_in", "_pos").alias("checked_in"),
-        F.max_by("due_date", "_pos").alias("due_date"),
-        F.count(F.lit(1)).alias("_n"))
-    whole = pieces.filter(~F.col("_hot")).select(*PAIR, "checked_out", "checked_in", "due_date",
-                                                 (F.col("_n") - 1).alias("renewals"))
-    merged = pieces.filter("_hot").groupBy(*PAIR, "_chain").agg(
+    carry = (per_block.withColumn("_joins", F.when(joins_prev, 1).otherwise(0))
+             .withColumn("_new", F.col("_chains") - F.col("_joins"))
+             .select(*part, "_joins", F.coalesce(F.sum("_new").over(earlier), F.lit(0)).alias("_offset")))
+    # The first piece of a block that continues the previous block takes the
+    # number of that block's last chain.
+    numbered = (hot_pieces.join(F.broadcast(carry), part)
+                .withColumn("_global", F.col("_offset") + F.col("_chain") - F.col("_joins")))
+    merged = numbered.groupBy(*PAIR, "_global").agg(
         F.min_by("checked_out", "_block").alias("checked_out"),
         F.max_by("checked_in", "_block").alias("checked_in"),
         F.max_by("due_date", "_block").alias("due_date"),
         (F.sum("_n") - 1).alias("renewals"))
-    return whole.unionByName(merged.select(*LOAN_COLUMNS)).select(*LOAN_COLUMNS)
+    return whole.unionByName(merged.select(*LOAN_COLUMNS))
 
 
 def null_key_segments(segments: DataFrame) -> DataFrame:
@@ -149,13 +181,20 @@ def build_checkouts(loans: DataFrame) -> DataFrame:
 
 def monthly_counts(df: DataFrame, ts: str = "checked_out", out: str = "count") -> DataFrame:
     """Rows per month (first day), zero-filled between the first and last
-    month with a row. The spine is built from the per-month counts, which are
-    at most a few hundred rows."""
+    month with a row.
+
+    Each active month is expanded to itself plus the quiet months before the
+    next active month. The ordering runs over the per-month counts, one row
+    per calendar month with activity, so it stays small however many rows
+    are counted.
+    """
     counts = df.groupBy(tf.month_start(ts).alias("month")).agg(F.count(F.lit(1)).alias(out))
-    spine = (counts.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-             .select(F.explode(tf.month_spine(F.col("lo"), F.col("hi"))).alias("month")))
-    return (spine.join(counts, "month", "left")
-            .select("month", F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out)))
+    spans = counts.withColumn("_next", F.lead("month").over(Window.orderBy("month")))
+    last_quiet = F.coalesce(F.add_months(F.col("_next"), -1), F.col("month"))
+    filled = spans.select("month", out, F.explode(tf.month_spine(F.col("month"), last_quiet)).alias("_m"))
+    return filled.select(
+        F.col("_m").alias("month"),
+        F.when(F.col("_m") == F.col("month"), F.col(out)).otherwise(F.lit(0)).cast("bigint").alias(out))
 
 
 def monthly_activity(loans: DataFrame, checkouts: DataFrame) -> DataFrame:

@@ -12,19 +12,23 @@ WAREHOUSE_CONF = "tooltally.warehouse.dir"
 
 def build_session(app_name: str = "tooltally", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Time zone is pinned to UTC so that timestamp arithmetic never depends on
     the machine; adaptive execution re-plans joins and coalesces or splits
     partitions at runtime; the web UI stays off. ``checkpoint_dir`` sets
-    ``spark.checkpoint.dir`` (a folder every executor can reach).
+    ``spark.checkpoint.dir`` (a folder every executor can reach); ``conf``
+    adds or overrides settings (memory, parallelism) for the deployment.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     if shuffle_partitions is None:
         shuffle_partitions = max(os.cpu_count() or 4, 4)
     return (
