@@ -156,8 +156,12 @@ def peak_concurrency(loans: DataFrame, inventory: DataFrame, descendants: DataFr
         F.struct(F.col("checked_out").alias("at"), F.lit(1).alias("delta")),
         F.when(F.col("checked_in").isNotNull(), F.struct(back.alias("at"), F.lit(-1).alias("delta"))),
     )).alias("e")).filter(F.col("e").isNotNull()).select("item_type", "e.at", "e.delta")
-    net = events.groupBy("item_type", "at").agg(F.sum("delta").cast("bigint").alias("net"))
-    run = running_sum(net, "net", order=[F.col("at")], blocks=[F.year("at")],
+    # One shuffle by (type, year) serves both the netting per instant and
+    # the running total per yearly block; instants rarely repeat, so a
+    # map-side partial sum would save little.
+    net = (events.withColumn("_year", F.year("at")).repartition("item_type", "_year")
+           .groupBy("item_type", "_year", "at").agg(F.sum("delta").cast("bigint").alias("net")))
+    run = running_sum(net, "net", order=[F.col("at")], blocks=[F.col("_year")],
                       partition=["item_type"], out="out_now")
     best = run.groupBy("item_type").agg(
         F.max(F.struct(F.col("out_now"), (-tf.epoch_seconds("at")).alias("neg_at"))).alias("_b"))
