@@ -32,10 +32,13 @@ def revenue_by_type(ledger: DataFrame) -> DataFrame:
 def fee_kind(late: str = "exact"):
     """``late`` for Late Fee lines (or, with ``late='other'``, every line
     that is not a membership fee) and ``membership`` for Membership Fee."""
-    kind = F.when(F.col("transaction_type") == "Membership Fee", "membership")
     if late == "other":
-        return kind.otherwise("late")
-    return kind.when(F.col("transaction_type") == "Late Fee", "late")
+        return F.when(F.col("transaction_type") == "Membership Fee", "membership").otherwise("late")
+    kind = None
+    for transaction_type, name in FEE_KINDS.items():
+        test = F.col("transaction_type") == transaction_type
+        kind = F.when(test, name) if kind is None else kind.when(test, name)
+    return kind
 
 
 def fee_revenue_by_year(ledger: DataFrame, late: str = "exact") -> DataFrame:

@@ -77,7 +77,7 @@ def annual_report(spark: SparkSession, base: str, year: int = 2024, as_of: str =
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(*COLUMNS)
 
 
 # Series drawn as bar charts: (section, metric).
@@ -97,13 +97,14 @@ def write_annual_report(report: DataFrame, folder: str) -> list[str]:
         (report.filter(F.col("section") == section).coalesce(1).write.mode("errorifexists")
          .option("header", True).csv(os.path.join(folder, f"{section}-{_stamp()}")))
     rows = report.collect()
+    stamp = _stamp()
     charts = []
     for section, metric in CHARTS:
         points = sorted((str(r["label"]), r["value"]) for r in rows
                         if r["section"] == section and r["metric"] == metric and r["value"] is not None)
         if points:
-            path = os.path.join(folder, f"{section}-{metric}.svg")
-            with open(path, "w", encoding="utf-8") as fh:
+            path = os.path.join(folder, f"{section}-{metric}-{stamp}.svg")
+            with open(path, "x", encoding="utf-8") as fh:
                 fh.write(bar_chart_svg(f"{section}: {metric}", points))
             charts.append(path)
     return charts

@@ -186,28 +186,34 @@ def refresh_store(spark: SparkSession, store: str, segments: DataFrame | None =
                   ledger: DataFrame | None = None, replace_files: Iterable[str] = ()) -> DataFrame:
     """Bring the stored exports up to date with newly landed files.
 
-    Stored loan segments and ledger lines are partitioned by ``source_file``;
-    every file present in a batch replaces all stored rows of that file and
-    other files stay as they are. ``replace_files`` names files that must be
-    replaced even if the batch holds no rows for them (an emptied open-loan
-    snapshot). Loans and checkouts are then recomputed from all stored
-    segments, since renewal chains cross years, and written atomically.
-    Repeating a refresh, or resuming one after a stop, gives the same tables.
+    The store keeps each export file (``source_file``) of loan segments and
+    ledger lines as its own versioned table. Every file present in a batch
+    gets a new version holding exactly the batch's rows of that file; other
+    files keep theirs. ``replace_files`` names files that must be replaced
+    even if the batch holds no rows for them (an emptied open-loan snapshot).
+    Loans and checkouts are then recomputed from the newest version of every
+    stored segment file, since renewal chains cross years, and written as new
+    versions. A version becomes current only after it is fully written, so
+    repeating a refresh, or resuming one after a stop, gives the same tables,
+    and nothing already stored is deleted.
     """
     store = store.rstrip("/")
     for name, batch in (("segments", segments), ("ledger", ledger)):
         if batch is None:
             continue
-        path = f"{store}/{name}"
-        sinks.replace_partitions(batch, path, ["source_file"])
-        present = {r["source_file"] for r in batch.select("source_file").distinct().collect()}
-        for f in set(replace_files) - present:
-            # An emptied file: overwrite its partition with no rows.
-            batch.limit(0).drop("source_file").write.mode("overwrite").parquet(f"{path}/source_file={f}")
-    stored = spark.read.parquet(f"{store}/segments")
+        # One name per export file: a handful per batch.
+        files = {r["source_file"] for r in batch.select("source_file").distinct().collect()}
+        for f in sorted(files | set(replace_files if name == "segments" else ())):
+            sinks.replace_table(batch.filter(F.col("source_file") == f), store, f"{name}/{f}")
+    stored = spark.read.parquet(*sinks.current_paths(spark, store, "segments/"))
     loans = write_loans(loan_ops.consolidate_loans(stored), store)
     sinks.replace_table(loan_ops.build_checkouts(loans), store, "checkouts")
-    return sinks.read_current(spark, store, "loans").select(*loan_ops.LOAN_COLUMNS)
+    return loans
+
+
+def stored_rows(spark: SparkSession, store: str, name: str = "segments") -> DataFrame:
+    """The newest stored version of every export file of ``name``."""
+    return spark.read.parquet(*sinks.current_paths(spark, store, f"{name}/"))
 
 
 def _stamp() -> str:

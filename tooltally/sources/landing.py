@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tooltally.sources.exports import (
     LEDGER_HEADERS, LOAN_HEADERS, MEMBER_HEADERS, parse_export_date, parse_export_timestamp,
-    read_export,
+    read_export, read_yearly_exports,
 )
 
 # Export header -> column name, for the inventory export.
@@ -86,30 +86,27 @@ def type_ledger(raw: DataFrame) -> DataFrame:
             .withColumn("ts", parse_export_timestamp("ts")))
 
 
-def _files(spark: SparkSession, folder: str, prefix: str, years: Iterable[int] | None,
-           snapshot: str | None = None) -> list[str]:
+def _years(folder: str, prefix: str, years: Iterable[int] | None) -> list[int]:
+    """The given years, or those of the ``prefix-YYYY.csv`` files in a local folder."""
     if years is not None:
-        names = [f"{prefix}-{y}.csv" for y in sorted(years)]
-    else:
-        names = sorted(n for n in os.listdir(folder) if n.startswith(prefix + "-") and n[len(prefix) + 1:-4].isdigit())
-    if snapshot:
-        names.append(snapshot)
-    return names
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        return sorted(years)
+    found = []
+    for name in os.listdir(folder):
+        stem = name[len(prefix) + 1:-len(".csv")]
+        if name.startswith(prefix + "-") and name.endswith(".csv") and stem.isdigit():
+            found.append(int(stem))
+    return sorted(found)
 
 
 def land_exports(spark: SparkSession, folder: str, target: str,
                  years: Iterable[int] | None = None) -> dict[str, str]:
     """Read every export in ``folder`` and write the landed tables under
-    ``target`` as ``<table>.parquet``; returns table name -> path.
+    ``target`` as ``<table>.parquet``; returns table name -> path. Existing
+    tables are never overwritten: land each batch of exports into a new
+    folder.
 
-    Yearly files are found by name (or taken from ``years``); each keeps its
+    Yearly files are found by name in a local folder, or taken from ``years``
+    (needed for folders on shared storage); each row keeps its
     ``source_file`` and ``line_no`` so source order survives.
     """
     folder, target = folder.rstrip("/"), target.rstrip("/")
@@ -117,7 +114,7 @@ def land_exports(spark: SparkSession, folder: str, target: str,
 
     def write(df: DataFrame, name: str) -> None:
         path = f"{target}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written[name] = path
 
     write(type_members(read_export(spark, f"{folder}/users.csv", MEMBER_HEADERS)), "members")
@@ -125,10 +122,10 @@ def land_exports(spark: SparkSession, folder: str, target: str,
     write(type_inventory(read_export(spark, f"{folder}/inventory.csv", INVENTORY_HEADERS, keep_unknown=True)),
           "inventory")
     write(type_item_types(read_export(spark, f"{folder}/item-types.csv", ITEM_TYPE_HEADERS)), "item_types")
-    loans = [read_export(spark, f"{folder}/{n}", LOAN_HEADERS).withColumn("source_file", F.lit(n))
-             for n in _files(spark, folder, "loans", years, SNAPSHOT)]
-    write(type_segments(_union(loans)), "loan_segments")
-    ledger = [read_export(spark, f"{folder}/{n}", LEDGER_HEADERS).withColumn("source_file", F.lit(n))
-              for n in _files(spark, folder, "transactions", years)]
-    write(type_ledger(_union(ledger)), "ledger")
+    loans = read_yearly_exports(spark, folder, "loans", _years(folder, "loans", years), LOAN_HEADERS,
+                                snapshot=SNAPSHOT)
+    write(type_segments(loans), "loan_segments")
+    ledger = read_yearly_exports(spark, folder, "transactions", _years(folder, "transactions", years),
+                                 LEDGER_HEADERS)
+    write(type_ledger(ledger), "ledger")
     return written

@@ -62,11 +62,15 @@ def committed_tables(spark: SparkSession, root: str) -> DataFrame:
             .filter("_n = 1").drop("_n"))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; others stay.
-
-    Rerunning with the same rows gives the same table, so the write is safe
-    to repeat after a stop.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def current_paths(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Paths of the newest committed version of every table whose name
+    starts with ``prefix`` (one per table, so bounded by the table count)."""
+    try:
+        log = spark.read.parquet(f"{root.rstrip('/')}/{LOG}")
+    except Exception:
+        return []
+    newest = Window.partitionBy("table").orderBy(F.col("version").desc())
+    rows = (log.filter(F.col("table").startswith(prefix))
+            .withColumn("_n", F.row_number().over(newest)).filter("_n = 1")
+            .select("path").collect())
+    return sorted(r["path"] for r in rows)
