@@ -328,3 +328,24 @@ def test_opening_hour_slots(spark):
     co = spark.createDataFrame([("m", ts(s)) for s in stamps], "member_id string, checked_out timestamp_ntz")
     got = {r.checked_out.strftime("%H:%M"): r.half_hour for r in slots.opening_hour_slots(co, sessions).collect()}
     assert got == {"09:00": 1, "09:29": 1, "09:30": 2, "11:59": 6}
+
+
+def test_renewal_log_in_blocks_matches_sequential_walk(spark):
+    # Made-up histories spanning several years, so members split into many blocks.
+    import random
+
+    rnd = random.Random(11)
+    types = ["regular", "Standard (Monthly)", "Prospective", "Flexible", "Discontinued"]
+    rows = []
+    for m in range(25):
+        t = dt.datetime(2018, 12, 31, 23, 50) + dt.timedelta(minutes=rnd.randrange(0, 30))
+        for i in range(rnd.randrange(1, 30)):
+            t += dt.timedelta(minutes=rnd.choice([0, 1, 3, 4, 6, 60 * 24 * 20, 60 * 24 * 200, 60 * 24 * 400]))
+            kind = rnd.choice(["Membership Change", "Membership Fee", "Membership Fee"])
+            rows.append((f"m{m}", t, rnd.choice(types), kind, f"transactions-{t.year}.csv", m * 100 + i))
+    df = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    split = {"fraction": 1.0, "min_sampled": 1, "max_keys": 1000}
+    got = {(r["member_id"], r["line_no"]): r["expires"] for r in ren.renewal_log(df, **split).collect()}
+    assert got == _sequential_walk(rows, carry=False)
+    got_carry = {(r["member_id"], r["line_no"]): r["expires"] for r in ren.renewal_log_carry(df, **split).collect()}
+    assert got_carry == _sequential_walk(rows, carry=True)

@@ -37,3 +37,14 @@ CASES = [
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf_dir, name, fn, sql):
     assert_same(fn(spark, sf_dir), sf_dir, sql)
+
+
+@pytest.mark.parametrize("carry", [False, True], ids=["renewal_log", "renewal_log_carry"])
+def test_renewals_walked_in_blocks_match_reference_sql(spark, sf_dir, carry):
+    from tooltally.operators import renewals as ren
+    from tooltally.plans import common
+
+    split = {"fraction": 1.0, "min_sampled": 3, "max_keys": 100_000}
+    fn = ren.renewal_log_carry if carry else ren.renewal_log
+    sql = lq.RENEWAL_LOG_CARRY_SQL if carry else lq.RENEWAL_LOG_SQL
+    assert_same(fn(common.typed_ledger(spark, sf_dir), **split), sf_dir, sql)

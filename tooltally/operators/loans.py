@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tooltally.functions import timefns as tf
 from tooltally.functions.parsing import file_year
 from tooltally.functions.stats import pct
+from tooltally.operators.ordered import has_rows, hot_keys
 
 LOAN_COLUMNS = ["member_id", "item_id", "checked_out", "checked_in", "due_date", "renewals"]
 OPEN_SNAPSHOT = "loans-checked-out.csv"
@@ -41,11 +42,7 @@ def hot_pairs(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
               min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
     """Pairs that hold a large share of the segments, from a sample; at most
     ``max_keys`` rows."""
-    sampled = segments.select(*PAIR) if fraction >= 1.0 else segments.select(*PAIR).sample(fraction, seed=17)
-    return (sampled.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") >= min_sampled)
-            .orderBy(F.col("_n").desc(), *PAIR).limit(max_keys)
-            .select(*PAIR, F.lit(True).alias("_hot")))
+    return hot_keys(segments, PAIR, fraction, min_sampled, max_keys)
 
 
 def consolidate_loans(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
@@ -69,30 +66,11 @@ def consolidate_loans(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION
         segments.filter(F.col("member_id").isNotNull() & F.col("item_id").isNotNull())
         .select(*PAIR, "checked_out", "checked_in", "due_date", "source_file", "line_no"))
     hot = hot_pairs(seg, fraction, min_sampled, max_keys)
-    if not _has_rows(hot, (fraction, min_sampled, max_keys)):
+    if not has_rows(hot, ("pairs", fraction, min_sampled, max_keys)):
         return _chain(seg, PAIR).select(*LOAN_COLUMNS)
     return _chain_split(seg, hot)
 
 
-# Whether a hot-pair list is empty only chooses between two plans with the
-# same result, so remembering it per set of input files within a session is
-# safe even if the files change; it saves the sampling job when several
-# reports chain the same exports. Inputs not read from files are not kept.
-_HOT_SEEN: dict[tuple, bool] = {}
-
-
-def _has_rows(hot: DataFrame, params: tuple) -> bool:
-    files = tuple(sorted(hot.inputFiles()))
-    if not files:
-        return hot.limit(1).count() > 0
-    key = (files, params)
-    if key not in _HOT_SEEN:
-        if len(_HOT_SEEN) > 256:
-            _HOT_SEEN.clear()
-        _HOT_SEEN[key] = hot.limit(1).count() > 0
-    return _HOT_SEEN[key]
-
-
 def _chain(seg: DataFrame, part: list[str]) -> DataFrame:
     """Dedupe and chain segments inside each ``part`` group; one row per
     chain piece with ``_chain`` numbered from 1 inside the group."""

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
 from tooltally.functions.parsing import file_year
+from tooltally.operators.ordered import (
+    forward_fill, has_rows, hot_keys, lag_across, ordered_rank, running_sum, segmented_max,
+)
 
 # Term of each paying membership type, in days.
 TERM_DAYS = {
@@ -92,22 +95,79 @@ def _expiries(accepted: DataFrame, order: list[str], prev_rows: Window) -> DataF
     return runs.withColumn("expires", tf.from_epoch_seconds(expires)).select(*LOG_COLUMNS)
 
 
-def renewal_log(ledger: DataFrame) -> DataFrame:
+# A member is walked in yearly blocks when a sample suggests they hold a large
+# share of the membership lines (see ``tooltally.operators.ordered.hot_keys``).
+HOT_SAMPLE_FRACTION = 0.001
+HOT_MIN_SAMPLED = 50
+HOT_MAX_KEYS = 1000
+
+
+def renewal_log(ledger: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
+                min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
     """One row per accepted membership line with its expiry. A skipped line
     clears the state, so the next line starts from its own time."""
-    order = ["ts", "file_rank", "line_no"]
-    walk = Window.partitionBy("member_id").orderBy(*order)
-    return _expiries(_accept(membership_lines(ledger)), order, walk)
+    return _renewals(ledger, False, fraction, min_sampled, max_keys)
 
 
-def renewal_log_carry(ledger: DataFrame) -> DataFrame:
+def renewal_log_carry(ledger: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
+                      min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
     """As :func:`renewal_log`, but an accepted line is compared with the
     latest earlier *accepted* line, so a skipped echo between them does not
     forfeit the time left on the previous term."""
+    return _renewals(ledger, True, fraction, min_sampled, max_keys)
+
+
+def _renewals(ledger: DataFrame, carry: bool, fraction: float, min_sampled: int, max_keys: int) -> DataFrame:
+    lines = membership_lines(ledger)
+    hot = hot_keys(lines, ["member_id"], fraction, min_sampled, max_keys)
+    if has_rows(hot, ("members", fraction, min_sampled, max_keys)):
+        return _walk_in_blocks(lines, hot, carry)
     order = ["ts", "file_rank", "line_no"]
-    accepted = _accept(membership_lines(ledger)).filter("accepted")
     walk = Window.partitionBy("member_id").orderBy(*order)
-    return _expiries(accepted, order, walk)
+    accepted = _accept(lines)
+    return _expiries(accepted.filter("accepted") if carry else accepted, order, walk)
+
+
+def _walk_in_blocks(lines: DataFrame, hot: DataFrame, carry: bool) -> DataFrame:
+    """The same walk with hot members split into yearly blocks.
+
+    Every step of the closed form is a scan along the member's lines: the
+    previous line's time (echoes), the position and rule of the latest
+    non-echo line (acceptance), the previous line's acceptance and type (run
+    starts), the running sum of terms G and the running maximum, restarted
+    at each run start, of time - G + term; expiry is G plus that maximum.
+    Each scan runs per (member, year) block with a carry-in from a small
+    per-block summary (``tooltally.operators.ordered``).
+    """
+    part = ["member_id"]
+    order = [F.col("ts"), F.col("file_rank"), F.col("line_no")]
+    key = F.struct("ts", "file_rank", "line_no")
+    x = (lines.join(F.broadcast(hot), "member_id", "left")
+         .withColumn("_year", F.when(F.col("_hot").isNotNull(), F.year("ts")).otherwise(F.lit(0)))
+         .withColumn("_t", tf.epoch_seconds("ts")))
+    blocks = [F.col("_year")]
+    x = lag_across(x, "_t", order, blocks, key, "_prev_t", part)
+    x = x.withColumn("_echo", (F.col("transaction_type") == FEE) & F.col("_prev_t").isNotNull()
+                     & ((F.col("_t") - F.col("_prev_t")) < ECHO_SECONDS))
+    x = ordered_rank(x, order, blocks, out="_idx", partition=part)
+    x = x.withColumn("_start", F.when(~F.col("_echo"), F.struct(F.col("_idx").alias("i"),
+                                                                 (~F.col("skip_change")).alias("ok"))))
+    x = forward_fill(x, "_start", order, blocks, key, partition=part)
+    odd = ((F.col("_idx") - F.col("_start.i")) % 2) == 1
+    x = x.withColumn("accepted", F.when(odd, ~F.col("_start.ok")).otherwise(F.col("_start.ok")))
+    if carry:
+        acc = x.filter("accepted")
+        acc = lag_across(acc, "membership_type", order, blocks, key, "_prev_type", part)
+        acc = acc.withColumn("_run_start", ~F.coalesce(F.col("_prev_type") == F.col("membership_type"), F.lit(False)))
+    else:
+        x = x.withColumn("_state", F.struct(F.col("accepted").alias("ok"), F.col("membership_type").alias("type")))
+        x = lag_across(x, "_state", order, blocks, key, "_prev_state", part)
+        same_run = F.col("_prev_state.ok") & (F.col("_prev_state.type") == F.col("membership_type"))
+        acc = x.filter("accepted").withColumn("_run_start", ~F.coalesce(same_run, F.lit(False)))
+    acc = running_sum(acc, "term", order, blocks, partition=part, out="_g")
+    acc = acc.withColumn("_v", F.col("_t") - F.col("_g") + F.col("term"))
+    acc = segmented_max(acc, "_v", "_run_start", order, blocks, key, "_m", part)
+    return acc.withColumn("expires", tf.from_epoch_seconds(F.col("_g") + F.col("_m"))).select(*LOG_COLUMNS)
 
 
 def trailing_renewal_rate(log: DataFrame, as_of, start: str = "2018-01-30",
