@@ -16,6 +16,7 @@ CASES = [
     ("loan_durations", activity.loan_durations, q.LOAN_DURATIONS_SQL),
     ("loans_in_period", activity.loans_in_period, q.LOANS_IN_PERIOD_SQL),
     ("return_success_rate", activity.return_success_rate, q.RETURN_SUCCESS_RATE_SQL),
+    ("return_success_rate_60", activity.return_success_rate_60, q.RETURN_SUCCESS_RATE_60_SQL),
     ("admin_loan_share", activity.admin_loan_share, q.ADMIN_LOAN_SHARE_SQL),
     ("top_items", activity.top_items, q.TOP_ITEMS_SQL),
     ("opening_hour_slots", activity.opening_hour_slots, q.OPENING_HOUR_SLOTS_SQL),

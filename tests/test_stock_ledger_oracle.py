@@ -26,6 +26,8 @@ CASES = [
     ("ledger_parse_errors", ledger.ledger_parse_errors, lq.LEDGER_PARSE_ERRORS_SQL),
     ("revenue_by_type", ledger.revenue_by_type, lq.REVENUE_BY_TYPE_SQL),
     ("fee_revenue_by_year", ledger.fee_revenue_by_year, lq.FEE_REVENUE_BY_YEAR_SQL),
+    ("fee_revenue_by_year_other_late", ledger.fee_revenue_by_year_other_late,
+     lq.FEE_REVENUE_BY_YEAR_OTHER_LATE_SQL),
     ("donation_distribution", ledger.donation_distribution, lq.DONATION_DISTRIBUTION_SQL),
     ("member_lookup", ledger.member_lookup, lq.MEMBER_LOOKUP_SQL),
     ("renewal_log", ledger.renewal_log, lq.RENEWAL_LOG_SQL),

@@ -142,6 +142,12 @@ def return_success_rate(spark: SparkSession, base: str, as_of: str = common.AS_O
     return loan_ops.return_success(common.loans(spark, base), as_of, within_days)
 
 
+def return_success_rate_60(spark: SparkSession, base: str, as_of: str = common.AS_OF) -> DataFrame:
+    """Monthly share of loans returned within 60 days, among loans checked
+    out more than 60 days before ``as_of``."""
+    return loan_ops.return_success(common.loans(spark, base), as_of, 60)
+
+
 def admin_loan_share(spark: SparkSession, base: str) -> DataFrame:
     """Loans taken by staff accounts, as a count and a whole percentage."""
     loans = common.loans(spark, base)

@@ -103,18 +103,25 @@ WHERE checked_out >= TIMESTAMP '2016-01-01 00:00:00' AND checked_out < TIMESTAMP
   AND year(checked_out) <> 2015
 """
 
-# Monthly share of loans returned within 31 days.
-RETURN_SUCCESS_RATE_SQL = f"""
+def _return_success_sql(days: int) -> str:
+    return f"""
 SELECT CAST(date_trunc('month', checked_out) AS DATE) AS month, CAST(count(*) AS BIGINT) AS loans,
        CAST(count(*) FILTER (WHERE checked_in IS NOT NULL
-            AND epoch(checked_in) - epoch(checked_out) <= 31 * 86400) AS BIGINT) AS returned,
+            AND epoch(checked_in) - epoch(checked_out) <= {days} * 86400) AS BIGINT) AS returned,
        round_even(100.0 * count(*) FILTER (WHERE checked_in IS NOT NULL
-            AND epoch(checked_in) - epoch(checked_out) <= 31 * 86400) / count(*), 2) AS pct
+            AND epoch(checked_in) - epoch(checked_out) <= {days} * 86400) / count(*), 2) AS pct
 FROM ({LOANS_SQL})
-WHERE checked_out < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 31 DAY
+WHERE checked_out < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL {days} DAY
 GROUP BY 1
 """
 
+
+# Monthly share of loans returned within 31 days.
+RETURN_SUCCESS_RATE_SQL = _return_success_sql(31)
+
+# Monthly share of loans returned within 60 days.
+RETURN_SUCCESS_RATE_60_SQL = _return_success_sql(60)
+
 # Share of loans taken by staff accounts.
 ADMIN_LOAN_SHARE_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS loans,

@@ -36,6 +36,12 @@ def fee_revenue_by_year(spark: SparkSession, base: str) -> DataFrame:
     return rev.fee_revenue_by_year(common.typed_ledger(spark, base))
 
 
+def fee_revenue_by_year_other_late(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly fee revenue where every paid line that is not a membership fee
+    counts as late-fee revenue, the broader reading used by older reports."""
+    return rev.fee_revenue_by_year(common.typed_ledger(spark, base), late="other")
+
+
 def donation_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Box-plot figures of membership payments per year."""
     return rev.donation_distribution(common.typed_ledger(spark, base))

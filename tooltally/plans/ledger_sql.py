@@ -61,6 +61,18 @@ WHERE payment_method IS NOT NULL AND transaction_type IN ('Late Fee', 'Membershi
 GROUP BY ALL
 """
 
+# Yearly fee revenue with every paid non-membership line counted as late fees.
+FEE_REVENUE_BY_YEAR_OTHER_LATE_SQL = f"""
+SELECT CAST(year(ts) AS INTEGER) AS year,
+       CASE WHEN transaction_type = 'Membership Fee' THEN 'membership' ELSE 'late' END AS kind,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(coalesce(sum(payment_amount), 0) AS DECIMAL(18,2)) AS payment,
+       CAST(coalesce(sum(discount), 0) AS DECIMAL(18,2)) AS discount
+FROM ({TYPED_LEDGER_SQL})
+WHERE payment_method IS NOT NULL
+GROUP BY ALL
+"""
+
 DONATION_DISTRIBUTION_SQL = box_sql(f"""
 SELECT CAST(year(ts) AS INTEGER) AS year, CAST(payment_amount AS DOUBLE) AS v FROM ({TYPED_LEDGER_SQL})
 WHERE transaction_type = 'Membership Fee' AND payment_method IS NOT NULL AND payment_amount >= 0
