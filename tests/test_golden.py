@@ -349,3 +349,32 @@ def test_renewal_log_in_blocks_matches_sequential_walk(spark):
     assert got == _sequential_walk(rows, carry=False)
     got_carry = {(r["member_id"], r["line_no"]): r["expires"] for r in ren.renewal_log_carry(df, **split).collect()}
     assert got_carry == _sequential_walk(rows, carry=True)
+
+
+def test_percentiles_by_rank_match_merged_maps(spark, sf_dir):
+    from tooltally.operators import stats
+    from tooltally.plans import common
+
+    durations = loan_ops.loan_durations(common.loans(spark, sf_dir), common.AS_OF).withColumn(
+        "year", F.year("checked_out"))
+    ps = [0.25, 0.5, 0.75, 0.95, 0.99]
+    merged = {r.year: r for r in stats.describe(durations, ["year"], F.col("seconds"), ps).collect()}
+    ranked = {r.year: r for r in stats.describe(durations, ["year"], F.col("seconds"), ps, max_distinct=0).collect()}
+    assert merged.keys() == ranked.keys()
+    for year, r in merged.items():
+        assert r.n == ranked[year].n and r.min == ranked[year].min
+        assert all(abs(a - b) < 1e-6 for a, b in zip(r.p, ranked[year].p))
+    box_a = sorted(tuple(r) for r in stats.box_stats(durations, ["year"], F.col("days")).collect())
+    box_b = sorted(tuple(r) for r in stats.box_stats(durations, ["year"], F.col("days"), max_distinct=0).collect())
+    assert box_a == box_b
+
+
+def test_percentiles_by_rank_small_groups(spark):
+    from tooltally.operators import stats
+
+    df = spark.createDataFrame([(g, v) for g, vs in {"a": [1, 2, 3, 4, 100], "b": [7], "c": [5, 5, 5, 9]}.items()
+                                for v in vs], "g string, v bigint")
+    a = {r.g: tuple(r) for r in stats.box_stats(df, ["g"], F.col("v")).collect()}
+    b = {r.g: tuple(r) for r in stats.box_stats(df, ["g"], F.col("v"), max_distinct=0).collect()}
+    assert a == b
+    assert a["a"][2:5] == (2.0, 3.0, 4.0)
