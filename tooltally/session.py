@@ -29,11 +29,15 @@ def build_session(app_name: str = "tooltally", master: str | None = None,
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
-    if shuffle_partitions is None:
-        shuffle_partitions = max(os.cpu_count() or 4, 4)
+    if shuffle_partitions is None and master and master.startswith("local"):
+        # A local run gets a few shuffle partitions per core. On a cluster the
+        # deployment's setting stands, and adaptive execution coalesces small
+        # partitions and splits skewed ones at runtime.
+        shuffle_partitions = max(2 * (os.cpu_count() or 4), 8)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
