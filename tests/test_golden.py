@@ -378,3 +378,23 @@ def test_percentiles_by_rank_small_groups(spark):
     b = {r.g: tuple(r) for r in stats.box_stats(df, ["g"], F.col("v"), max_distinct=0).collect()}
     assert a == b
     assert a["a"][2:5] == (2.0, 3.0, 4.0)
+
+
+def test_lookup_records(spark, sf_dir):
+    from tooltally.operators.lookup import lookup_records
+    from tooltally.sources import tables
+
+    ledger = tables.ledger(spark, sf_dir)
+    one = lookup_records(ledger, "transaction_id", [ledger.first().transaction_id], order_by=["line_no"])
+    assert one.count() >= 1 and {r.transaction_id for r in one.collect()} == {ledger.first().transaction_id}
+    fees = lookup_records(ledger, "transaction_type", ["Late Fee"], order_by=["source_file", "line_no"], limit=5)
+    rows = fees.collect()
+    assert len(rows) == 5 and all(r.transaction_type == "Late Fee" for r in rows)
+    assert [(r.source_file, r.line_no) for r in rows] == sorted((r.source_file, r.line_no) for r in rows)
+    import contextlib
+    import io
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        lookup_records(ledger, "member_id", ["1"]).explain()
+    assert "PushedFilters: [IsNotNull(member_id), EqualTo(member_id,1)]" in text.getvalue()
