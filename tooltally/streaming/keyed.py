@@ -1,0 +1,164 @@
+"""Per-key state for streamed loan segments and membership lines.
+
+A late row can change a loan chain, or a member's later expiries, that an
+earlier batch already produced. Each key (member and item for loans, member
+for renewals) therefore keeps its rows in Structured Streaming's state store
+(``applyInPandasWithState``). When a batch brings rows for a key, the key's
+rows are merged, its loans (or renewal log) are recomputed by a small
+per-key helper, and all of them are emitted. A batch touches only the state
+of its own keys, however long the history.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tooltally.operators import renewals as ren
+
+SEGMENT_STATE = ("checked_out array<bigint>, checked_in array<bigint>, due_date array<bigint>, "
+                 "source_file array<string>, line_no array<bigint>")
+LOAN_OUTPUT = ("member_id string, item_id bigint, checked_out timestamp_ntz, checked_in timestamp_ntz, "
+               "due_date timestamp_ntz, renewals bigint, present boolean")
+LINE_STATE = ("ts array<bigint>, membership_type array<string>, transaction_type array<string>, "
+              "source_file array<string>, line_no array<bigint>")
+LOG_OUTPUT = ("member_id string, ts timestamp_ntz, membership_type string, expires timestamp_ntz, "
+              "source_file string, line_no bigint, present boolean")
+_EPOCH = np.datetime64("1970-01-01T00:00:00", "s")
+
+
+def _to_seconds(s: pd.Series) -> list:
+    out = []
+    for v in s:
+        out.append(None if pd.isna(v) else int((np.datetime64(v, "s") - _EPOCH).astype(np.int64)))
+    return out
+
+
+def _to_times(values: list) -> pd.Series:
+    return pd.Series([pd.NaT if v is None else _EPOCH + np.timedelta64(int(v), "s") for v in values],
+                     dtype="datetime64[ns]")
+
+
+def _file_rank(files: pd.Series) -> pd.Series:
+    year = files.str.extract(r"([0-9]{4})", expand=False)
+    return pd.to_numeric(year, errors="coerce").fillna(9999)
+
+
+def chain_segments(seg: pd.DataFrame) -> pd.DataFrame:
+    """Loans of one (member, item) from its segments, by the rules of
+    :func:`tooltally.operators.loans.consolidate_loans`."""
+    seg = seg.assign(file_rank=_file_rank(seg["source_file"]))
+    seg = (seg.sort_values(["file_rank", "line_no"], kind="stable")
+           .drop_duplicates(["checked_out", "checked_in", "due_date"], keep="first"))
+    seg = seg.sort_values(["checked_out", "checked_in", "file_rank", "line_no"], na_position="last",
+                          kind="stable").reset_index(drop=True)
+    prev_in = seg["checked_in"].shift()
+    continues = prev_in.notna() & (seg["checked_out"].dt.normalize() == prev_in.dt.normalize())
+    chain = (~continues).cumsum()
+    first = seg.groupby(chain, sort=True).head(1).reset_index(drop=True)
+    last = seg.groupby(chain, sort=True).tail(1).reset_index(drop=True)
+    sizes = seg.groupby(chain, sort=True).size().reset_index(drop=True)
+    return pd.DataFrame({"checked_out": first["checked_out"], "checked_in": last["checked_in"],
+                         "due_date": last["due_date"], "renewals": (sizes - 1).astype("int64")})
+
+
+def _loans_per_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    member_id, item_id = key
+    stored = state.get if state.exists else ([], [], [], [], [])
+    cols = {"checked_out": list(stored[0]), "checked_in": list(stored[1]), "due_date": list(stored[2]),
+            "source_file": list(stored[3]), "line_no": list(stored[4])}
+    for pdf in batches:
+        cols["checked_out"] += _to_seconds(pdf["checked_out"])
+        cols["checked_in"] += _to_seconds(pdf["checked_in"])
+        cols["due_date"] += _to_seconds(pdf["due_date"])
+        cols["source_file"] += list(pdf["source_file"])
+        cols["line_no"] += [int(v) for v in pdf["line_no"]]
+    state.update(tuple(cols[c] for c in ["checked_out", "checked_in", "due_date", "source_file", "line_no"]))
+    seg = pd.DataFrame({"checked_out": _to_times(cols["checked_out"]), "checked_in": _to_times(cols["checked_in"]),
+                        "due_date": _to_times(cols["due_date"]), "source_file": cols["source_file"],
+                        "line_no": cols["line_no"]})
+    loans = chain_segments(seg)
+    loans.insert(0, "item_id", int(item_id))
+    loans.insert(0, "member_id", member_id)
+    yield loans.assign(present=True)
+
+
+def loans_by_key(segments: DataFrame) -> DataFrame:
+    """Streaming loans: for every (member, item) a batch touches, all of
+    its loans as they stand after the batch."""
+    keyed = segments.filter("member_id IS NOT NULL AND item_id IS NOT NULL").select(
+        "member_id", "item_id", "checked_out", "checked_in", "due_date", "source_file", "line_no")
+    return keyed.groupBy("member_id", "item_id").applyInPandasWithState(
+        _loans_per_key, LOAN_OUTPUT, SEGMENT_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def walk_membership(lines: pd.DataFrame, carry: bool = False) -> pd.DataFrame:
+    """Accepted lines of one member with their expiry, by the rules of
+    :func:`tooltally.operators.renewals.renewal_log`."""
+    terms = {k: dt.timedelta(days=v) for k, v in ren.TERM_DAYS.items()}
+    lines = lines.assign(file_rank=_file_rank(lines["source_file"]))
+    skip_change = (lines["transaction_type"] == ren.CHANGE) & lines["membership_type"].isin(ren.NON_PAYING)
+    lines = lines[lines["membership_type"].isin(list(terms)) | skip_change]
+    lines = lines.sort_values(["ts", "file_rank", "line_no"], kind="stable")
+    out, prev, last_ok = [], None, None
+    for row in lines.itertuples(index=False):
+        ts = row.ts.to_pydatetime()
+        skip = (row.transaction_type == ren.CHANGE and row.membership_type in ren.NON_PAYING) or (
+            row.transaction_type == ren.FEE and prev is not None and prev["ok"]
+            and ts - prev["ts"] < dt.timedelta(seconds=ren.ECHO_SECONDS))
+        ref = last_ok if carry else prev
+        if skip:
+            cur = {"ok": False, "ts": ts, "type": row.membership_type, "exp": None}
+        else:
+            term = terms[row.membership_type]
+            if ref is not None and ref["ok"] and ref["type"] == row.membership_type:
+                exp = max(ts, ref["exp"]) + term
+            else:
+                exp = ts + term
+            cur = {"ok": True, "ts": ts, "type": row.membership_type, "exp": exp}
+            out.append((ts, row.membership_type, exp, row.source_file, int(row.line_no)))
+            last_ok = cur
+        prev = cur
+    return pd.DataFrame(out, columns=["ts", "membership_type", "expires", "source_file", "line_no"])
+
+
+def _log_per_member(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (member_id,) = key
+    stored = state.get if state.exists else ([], [], [], [], [])
+    cols = {"ts": list(stored[0]), "membership_type": list(stored[1]), "transaction_type": list(stored[2]),
+            "source_file": list(stored[3]), "line_no": list(stored[4])}
+    for pdf in batches:
+        cols["ts"] += _to_seconds(pdf["ts"])
+        cols["membership_type"] += list(pdf["membership_type"])
+        cols["transaction_type"] += list(pdf["transaction_type"])
+        cols["source_file"] += list(pdf["source_file"])
+        cols["line_no"] += [int(v) for v in pdf["line_no"]]
+    state.update(tuple(cols[c] for c in ["ts", "membership_type", "transaction_type", "source_file", "line_no"]))
+    lines = pd.DataFrame({"ts": _to_times(cols["ts"]), "membership_type": cols["membership_type"],
+                          "transaction_type": cols["transaction_type"], "source_file": cols["source_file"],
+                          "line_no": cols["line_no"]})
+    log = walk_membership(lines)
+    log.insert(0, "member_id", member_id)
+    if log.empty:
+        # No accepted line (yet): a marker row so the member's earlier rows
+        # are superseded.
+        log = pd.DataFrame({"member_id": [member_id], "ts": [pd.NaT], "membership_type": [None],
+                            "expires": [pd.NaT], "source_file": [None], "line_no": [None]})
+        yield log.assign(present=False)
+    else:
+        yield log.assign(present=True)
+
+
+def renewal_log_by_member(ledger_lines: DataFrame) -> DataFrame:
+    """Streaming renewal log: for every member a batch touches, all of
+    their accepted lines with expiries as they stand after the batch."""
+    lines = ledger_lines.filter(
+        (ledger_lines.transaction_type.isin(ren.CHANGE, ren.FEE)) & ledger_lines.member_id.isNotNull()
+    ).select("member_id", "ts", "membership_type", "transaction_type", "source_file", "line_no")
+    return lines.groupBy("member_id").applyInPandasWithState(
+        _log_per_member, LOG_OUTPUT, LINE_STATE, "update", GroupStateTimeout.NoTimeout)
