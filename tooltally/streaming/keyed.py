@@ -12,6 +12,7 @@ of its own keys, however long the history.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ LINE_STATE = ("ts array<bigint>, membership_type array<string>, transaction_type
 LOG_OUTPUT = ("member_id string, ts timestamp_ntz, membership_type string, expires timestamp_ntz, "
               "source_file string, line_no bigint, present boolean")
 _EPOCH = np.datetime64("1970-01-01T00:00:00", "s")
+_YEAR = re.compile(r"[0-9]{4}")
 
 
 def _to_seconds(s: pd.Series) -> list:
@@ -49,40 +51,60 @@ def _file_rank(files: pd.Series) -> pd.Series:
     return pd.to_numeric(year, errors="coerce").fillna(9999)
 
 
+def _rank(source_file: str) -> int:
+    """Source order of an export file, as ``functions.parsing.file_year``."""
+    found = _YEAR.search(source_file)
+    return int(found.group(0)) if found else 9999
+
+
+def chain_rows(rows: list[tuple]) -> list[tuple]:
+    """Loans of one (member, item) from segment tuples (check-out, check-in,
+    due date as epoch seconds or None, source file, line number), by the rules
+    of :func:`tooltally.operators.loans.consolidate_loans`; returns tuples of
+    (check-out, check-in, due date, renewals)."""
+    ranked = sorted(((co, ci, due, _rank(f), ln) for co, ci, due, f, ln in rows), key=lambda r: (r[3], r[4]))
+    seen, kept = set(), []
+    for r in ranked:
+        if (r[0], r[1], r[2]) not in seen:
+            seen.add((r[0], r[1], r[2]))
+            kept.append(r)
+    kept.sort(key=lambda r: (r[0], r[1] is None, r[1] or 0, r[3], r[4]))
+    chains: list[list] = []
+    for co, ci, due, _, _ in kept:
+        last = chains[-1] if chains else None
+        if last is not None and last[1] is not None and co // 86400 == last[1] // 86400:
+            last[1], last[2], last[3] = ci, due, last[3] + 1
+        else:
+            chains.append([co, ci, due, 0])
+    return [tuple(c) for c in chains]
+
+
 def chain_segments(seg: pd.DataFrame) -> pd.DataFrame:
-    """Loans of one (member, item) from its segments, by the rules of
-    :func:`tooltally.operators.loans.consolidate_loans`."""
-    seg = seg.assign(file_rank=_file_rank(seg["source_file"]))
-    seg = (seg.sort_values(["file_rank", "line_no"], kind="stable")
-           .drop_duplicates(["checked_out", "checked_in", "due_date"], keep="first"))
-    seg = seg.sort_values(["checked_out", "checked_in", "file_rank", "line_no"], na_position="last",
-                          kind="stable").reset_index(drop=True)
-    prev_in = seg["checked_in"].shift()
-    continues = prev_in.notna() & (seg["checked_out"].dt.normalize() == prev_in.dt.normalize())
-    chain = (~continues).cumsum()
-    first = seg.groupby(chain, sort=True).head(1).reset_index(drop=True)
-    last = seg.groupby(chain, sort=True).tail(1).reset_index(drop=True)
-    sizes = seg.groupby(chain, sort=True).size().reset_index(drop=True)
-    return pd.DataFrame({"checked_out": first["checked_out"], "checked_in": last["checked_in"],
-                         "due_date": last["due_date"], "renewals": (sizes - 1).astype("int64")})
+    """:func:`chain_rows` over a pandas frame of segments."""
+    rows = list(zip(_to_seconds(seg["checked_out"]), _to_seconds(seg["checked_in"]),
+                    _to_seconds(seg["due_date"]), seg["source_file"], (int(v) for v in seg["line_no"])))
+    return _loan_frame(chain_rows(rows))
+
+
+def _loan_frame(chains: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame({"checked_out": _to_times([c[0] for c in chains]),
+                         "checked_in": _to_times([c[1] for c in chains]),
+                         "due_date": _to_times([c[2] for c in chains]),
+                         "renewals": pd.Series([c[3] for c in chains], dtype="int64")})
 
 
 def _loans_per_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     member_id, item_id = key
     stored = state.get if state.exists else ([], [], [], [], [])
-    cols = {"checked_out": list(stored[0]), "checked_in": list(stored[1]), "due_date": list(stored[2]),
-            "source_file": list(stored[3]), "line_no": list(stored[4])}
+    cols = [list(stored[0]), list(stored[1]), list(stored[2]), list(stored[3]), list(stored[4])]
     for pdf in batches:
-        cols["checked_out"] += _to_seconds(pdf["checked_out"])
-        cols["checked_in"] += _to_seconds(pdf["checked_in"])
-        cols["due_date"] += _to_seconds(pdf["due_date"])
-        cols["source_file"] += list(pdf["source_file"])
-        cols["line_no"] += [int(v) for v in pdf["line_no"]]
-    state.update(tuple(cols[c] for c in ["checked_out", "checked_in", "due_date", "source_file", "line_no"]))
-    seg = pd.DataFrame({"checked_out": _to_times(cols["checked_out"]), "checked_in": _to_times(cols["checked_in"]),
-                        "due_date": _to_times(cols["due_date"]), "source_file": cols["source_file"],
-                        "line_no": cols["line_no"]})
-    loans = chain_segments(seg)
+        cols[0] += _to_seconds(pdf["checked_out"])
+        cols[1] += _to_seconds(pdf["checked_in"])
+        cols[2] += _to_seconds(pdf["due_date"])
+        cols[3] += list(pdf["source_file"])
+        cols[4] += [int(v) for v in pdf["line_no"]]
+    state.update(tuple(cols))
+    loans = _loan_frame(chain_rows(list(zip(*cols))))
     loans.insert(0, "item_id", int(item_id))
     loans.insert(0, "member_id", member_id)
     yield loans.assign(present=True)
