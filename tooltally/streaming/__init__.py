@@ -1,0 +1,2 @@
+"""Incremental maintenance of loans, renewal logs and fee revenue from
+streamed exports."""
