@@ -92,7 +92,7 @@ def types_in_inventory(item_types: DataFrame, inventory: DataFrame) -> DataFrame
 def item_type_labels(inventory: DataFrame, type_labels: DataFrame) -> DataFrame:
     """Each item's reporting label: a per-item override, else the label of
     its exact type, else its own type; the smallest label wins ties."""
-    labels = broadcast_if_small(type_labels, REFERENCE_ROWS)
+    labels = broadcast_if_small(type_labels, REFERENCE_ROWS, "type labels")
     by_item = (labels.filter(F.col("item_id").isNotNull())
                .groupBy("item_id").agg(F.min("label").alias("_item_label")))
     by_type = (labels.filter(F.col("item_id").isNull() & F.col("item_type").isNotNull())
@@ -117,16 +117,17 @@ def enrich_loans(loans: DataFrame, inventory: DataFrame, costs: DataFrame) -> Da
                     "name", "item_type", *STATUS_FLAGS, "estimated_cost"))
 
 
-def item_type_stock(inventory: DataFrame, descendants: DataFrame) -> DataFrame:
+def item_type_stock(inventory: DataFrame, descendants: DataFrame, label: str = "type descendants") -> DataFrame:
     """Per type and its descendants: types, items, disabled and active items.
 
     Inventory is first counted per exact type (map-side), so only one row per
-    type meets the small descendant table.
+    type meets the small descendant table. ``label`` names the kind of
+    descendant table for its remembered size check.
     """
     per_type = inventory.groupBy("item_type").agg(
         F.count(F.lit(1)).alias("_items"), F.count_if("disabled").alias("_disabled"),
         F.count_if(is_active()).alias("_active"))
-    d = broadcast_if_small(descendants.select("item_type", "descendant"), REFERENCE_ROWS)
+    d = broadcast_if_small(descendants.select("item_type", "descendant"), REFERENCE_ROWS, label)
     sized = d.groupBy("item_type").agg(F.count(F.lit(1)).alias("types"))
     rolled = (d.join(per_type.withColumnRenamed("item_type", "descendant"), "descendant")
               .groupBy("item_type").agg(F.sum("_items").alias("items"), F.sum("_disabled").alias("disabled"),
@@ -147,7 +148,7 @@ def peak_concurrency(loans: DataFrame, inventory: DataFrame, descendants: DataFr
     total is computed per type in yearly blocks with a carried-in balance, so
     a large top-level type is spread over many tasks.
     """
-    d = broadcast_if_small(descendants.select("item_type", "descendant"), REFERENCE_ROWS)
+    d = broadcast_if_small(descendants.select("item_type", "descendant"), REFERENCE_ROWS, "type descendants")
     typed = (loans.select("item_id", "checked_out", "checked_in")
              .join(inventory.select("item_id", F.col("item_type").alias("descendant")), "item_id")
              .join(d, "descendant"))

@@ -17,7 +17,7 @@ def opening_hour_slots(checkouts: DataFrame, sessions: DataFrame) -> DataFrame:
     broadcast after a size check. Rows are ordered by weekday name, then
     minutes after opening.
     """
-    timetable = broadcast_if_small(sessions.select("dow", "open_minute", "length_minutes"), 10_000)
+    timetable = broadcast_if_small(sessions.select("dow", "open_minute", "length_minutes"), 10_000, "timetable")
     placed = (checkouts.select("member_id", "checked_out", tf.weekday_name("checked_out").alias("dow"))
               .join(timetable, "dow")
               .withColumn("minutes_after_opening",

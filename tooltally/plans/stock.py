@@ -46,7 +46,7 @@ def item_type_stock(spark: SparkSession, base: str) -> DataFrame:
 def item_type_stock_full_depth(spark: SparkSession, base: str) -> DataFrame:
     """As :func:`item_type_stock` over each type's whole subtree."""
     closure = type_closure(spark, base).select("item_type", "descendant")
-    return inv_ops.item_type_stock(common.inventory(spark, base), closure)
+    return inv_ops.item_type_stock(common.inventory(spark, base), closure, label="type closure")
 
 
 def peak_concurrency(spark: SparkSession, base: str) -> DataFrame:

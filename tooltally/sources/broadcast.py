@@ -6,13 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+_CHECKED: dict[tuple, bool] = {}
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, label: str | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Meant for reference tables that do not grow with activity (timetables,
+    Meant for dimension tables that do not grow with activity (timetables,
     taxonomies, label maps). Counting such a table is cheap. A larger table is
     returned unmarked, so the planner falls back to a shuffle join (and
-    adaptive execution may still broadcast it if it turns out small).
+    adaptive execution may still broadcast it if it turns out small). With a
+    ``label`` naming the call site, the outcome is remembered per label and
+    set of input files for the session.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    files = tuple(sorted(df.inputFiles())) if label else ()
+    key = (label, files, max_rows)
+    if files and key in _CHECKED:
+        small = _CHECKED[key]
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if files:
+            if len(_CHECKED) > 256:
+                _CHECKED.clear()
+            _CHECKED[key] = small
+    return F.broadcast(df) if small else df
