@@ -80,3 +80,19 @@ def test_land_exports(spark):
     assert [r.item_type for r in ledger] == ["Membership", "Membership", "Membership"]
     assert [r.parse_ok for r in ledger] == [True, True, False]
     assert ledger[0].ts == dt.datetime(2020, 1, 2, 10, 0)
+
+
+def test_exports_to_warehouse_and_report(spark):
+    from tooltally.plans import activity, warehouse
+
+    src = tempfile.mkdtemp(prefix="exports-")
+    for name, text in [("users.csv", USERS), ("admin-users.csv", ADMINS), ("inventory.csv", INVENTORY),
+                       ("item-types.csv", ITEM_TYPES), ("loans-2023.csv", LOANS_2023),
+                       ("loans-checked-out.csv", SNAPSHOT), ("transactions-2023.csv", LEDGER_2023)]:
+        _write(src, name, text)
+    landed = tempfile.mkdtemp(prefix="landed-")
+    landing.land_exports(spark, src, landed)
+    built = {r.table: r.rows for r in warehouse.build_warehouse(spark, landed, target=landed + "-warehouse").collect()}
+    assert built["loans"] == 2 and built["checkouts"] == 1 and built["ledger_parse_errors"] == 1
+    months = activity.monthly_activity(spark, landed).collect()
+    assert [(r.month, r.loans, r.checkouts) for r in months] == [(dt.date(2023, 12, 1), 2, 1)]
