@@ -398,3 +398,18 @@ def test_lookup_records(spark, sf_dir):
     with contextlib.redirect_stdout(text):
         lookup_records(ledger, "member_id", ["1"]).explain()
     assert "PushedFilters: [IsNotNull(member_id), EqualTo(member_id,1)]" in text.getvalue()
+
+
+def test_durations_ignore_session_time_zone(spark):
+    # A made-up loan checked out inside a daylight-saving gap of some zones.
+    loans = spark.createDataFrame([("m", 1, ts("2024-03-10 02:06"), ts("2024-03-11 02:06"), None, 0)], LOAN_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = loan_ops.loan_durations(loans, "2025-01-01").first()
+            assert (r.seconds, r.days) == (86400, 1), zone
+            log = ren.renewal_log(_membership_lines(spark)).orderBy("ts").collect()
+            assert log[-1].expires == ts("2023-02-01 10:00"), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -52,18 +52,31 @@ def minutes(n: int) -> Column:
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("SECOND", ntz(EPOCH), F.col(ts) if isinstance(ts, str) else ts)
+    """Whole seconds since 1970-01-01 00:00 of a ``timestamp_ntz``.
+
+    Built from the date and clock fields, which carry no zone, so the result
+    never depends on the session time zone (wall-clock times that fall in a
+    daylight-saving gap somewhere stay as written).
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(c), F.to_date(F.lit("1970-01-01"))).cast("bigint")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def from_epoch_seconds(secs: Column) -> Column:
-    """Inverse of :func:`epoch_seconds`."""
-    return F.timestamp_add("SECOND", secs, ntz(EPOCH))
+    """Inverse of :func:`epoch_seconds`: a ``timestamp_ntz`` built from its
+    date and clock fields."""
+    days = F.floor(secs / 86400)
+    rest = (secs - days * 86400).cast("bigint")
+    date = F.date_add(F.to_date(F.lit("1970-01-01")), days.cast("int"))
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
+                                F.floor(rest / 3600).cast("int"), F.floor((rest % 3600) / 60).cast("int"),
+                                (rest % 60).cast("decimal(8,6)"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, negative when ``end`` is earlier."""
-    return F.timestamp_diff("SECOND", start, end)
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def floor_days(seconds: Column) -> Column:

@@ -121,8 +121,10 @@ def parse_export_timestamp(raw: str) -> F.Column:
 
 
 def parse_export_date(raw: str) -> F.Column:
+    """Export date text (``10/12/2019``) as a ``date``; other text is null."""
     c = F.trim(F.col(raw))
-    return F.to_date(F.try_to_timestamp(c, F.lit(EXPORT_DATE)))
+    ok = F.try_to_timestamp(c, F.lit(EXPORT_DATE)).isNotNull()
+    return F.when(ok, F.to_date(F.to_timestamp_ntz(c, F.lit(EXPORT_DATE))))
 
 
 def _snake(header: str) -> str:
