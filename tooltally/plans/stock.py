@@ -57,7 +57,10 @@ def peak_concurrency(spark: SparkSession, base: str) -> DataFrame:
 
 def item_type_utilization(spark: SparkSession, base: str) -> DataFrame:
     """Peak items out as a percentage of active stock per type."""
-    return inv_ops.item_type_utilization(item_type_stock(spark, base), peak_concurrency(spark, base))
+    inventory, descendants = common.inventory(spark, base), type_descendants(spark, base)
+    stock = inv_ops.item_type_stock(inventory, descendants)
+    peaks = inv_ops.peak_concurrency(common.loans(spark, base), inventory, descendants)
+    return inv_ops.item_type_utilization(stock, peaks)
 
 
 def item_type_loan_counts(spark: SparkSession, base: str) -> DataFrame:
