@@ -19,7 +19,7 @@ from tooltally.llm.tables import other_columns, small_table, stored
 #: Send the matrix to every executor up to this many bytes; beyond, join it by partition.
 BROADCAST_BYTES = 64 << 20
 #: Rows of a shard that one task numbers.
-RANGE_ROWS = 200_000
+RANGE_ROWS = 20_000
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
