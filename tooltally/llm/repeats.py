@@ -26,7 +26,7 @@ SPAN, GRAM = 200, 64
 BITS = 1 << 24
 #: Bytes of surroundings of one anchor that are indexed together. Strings round more crowded anchors are counted one by one.
 CROWDED = 4 << 20
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
 
 
 def surroundings(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
@@ -50,15 +50,20 @@ def surroundings(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
                 step = min(had, width - had)
                 least, had = np.minimum(least[:-step], least[step:]), had + step
             anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            row = np.searchsorted(edges, np.arange(len(anchor)), "right") - 1
-            start = np.flatnonzero(edges[row + 1] - np.arange(len(anchor)) >= SPAN)
-            if not len(start):
+            # Where a new stretch begins: at each text, at each change of anchor, and where no string fits any more.
+            new, fits = np.concatenate([[True], anchor[1:] != anchor[:-1], [True]]), np.ones(len(anchor) + 1, bool)
+            for at in edges[1:]:
+                fits[max(at - SPAN + 1, 0):at] = False
+                new[max(at - SPAN + 1, 0):at + 1] = True
+            fits[-1] = False
+            new = np.flatnonzero(new)
+            on = fits[new]
+            if not on.any():
                 continue
-            new = np.r_[True, (anchor[start[1:]] != anchor[start[:-1]]) | (np.diff(start) > 1)]
-            first = start[new]
-            count = np.r_[start[np.flatnonzero(new)[1:] - 1], start[-1]] - first + 1
+            first, count = new[on], np.diff(new, append=len(anchor))[on]
             whole = mixed((sums[first + count + SPAN - 1] - sums[first]) * down[first] + mixed(count.astype(np.uint64)))
-            yield row[first] + lo, first - edges[row[first]] + base, count, grams[anchor[first]], whole, part, first
+            row = np.searchsorted(edges, first, "right") - 1
+            yield row + lo, first - edges[row] + base, count, grams[anchor[first]], whole, part, first
 
 
 def _listed(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:

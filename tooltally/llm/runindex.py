@@ -4,8 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Symbols that fit one 63-bit sorting key.
-PACKED = 7
+#: Symbols in the first sorting key, of 9 bits each.
+PACKED = 4
+
+
+def sort_with_places(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of ``bits`` bits in order, and where each stood. Places ride in the free bits, as plain sorts are several times faster."""
+    free = len(key).bit_length()
+    if bits + free > 63:
+        order = np.argsort(key)
+        return key[order], order
+    both = np.sort((key << free) | np.arange(len(key)))
+    return both >> free, both & ((1 << free) - 1)
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -15,15 +25,23 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     key = np.zeros(n, np.int64)
     for i in range(PACKED):
         key = (key << 9) | padded[i:i + n]
-    known, rank = PACKED, np.empty(n, np.int64)
+    order, rank = np.empty(n, np.int64), np.zeros(n + 1, np.int64)
+    # Places in the order whose suffixes are not told apart yet, and the suffixes there.
+    open_, at, known, bits = np.arange(n), np.arange(n), PACKED, 9 * PACKED
     while True:
-        order = np.argsort(key)
-        key = key[order]
-        rank[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
-        if known >= depth or rank[order[-1]] == n - 1:
+        key, place = sort_with_places(key, bits)
+        at = at[place]
+        order[open_] = at
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        head = np.flatnonzero(new)
+        # Equal suffixes share the first of their places as their rank; 0 stands for the end of the text.
+        rank[at] = np.repeat(open_[head[:-1]], np.diff(head)) + 1
+        tied = ~(new[:-1] & new[1:])
+        open_, at = open_[tied], at[tied]
+        if known >= depth or not len(at):
             return order
-        key = rank * (n + 1)
-        key[:n - known] += rank[known:] + 1
+        half = n.bit_length()
+        key, bits = (rank[at] << half) | rank[np.minimum(at + known, n)], 2 * half
         known *= 2
 
 
