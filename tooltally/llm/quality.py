@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tooltally.llm.tables import other_columns
+from tooltally.llm.tables import other_columns, stored
 from tooltally.llm.textbytes import mixed, row_sums, shingles, spans_of_rows, text_bytes, words
 
 MIN_WORDS = 20
@@ -87,8 +87,8 @@ def host_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
 
     The prior is the beta distribution with the mean and spread of the hosts'
     own rates. Documents without a host count as one host. ``docs`` come from ``measured``."""
-    hosts = docs.groupBy(F.col(host).alias("host")).agg(
-        F.count("*").alias("documents"), F.sum(F.col("failed").cast("long")).alias("failures"))
+    hosts = stored(docs.groupBy(F.col(host).alias("host")).agg(
+        F.count("*").alias("documents"), F.sum(F.col("failed").cast("long")).alias("failures")), "hosts")
     rate = F.col("failures") / F.col("documents")
     seen = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"), F.avg(1 / F.col("documents")).alias("noise")).first()
     mean = min(max(seen["mean"] or 0.0, 1e-3), 1 - 1e-3)

@@ -14,12 +14,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tooltally.llm.runindex import RunIndex
 from tooltally.llm.tables import other_columns, stored, text_keys, whole_groups
-from tooltally.llm.textbytes import BLOCK, mixed, powers, spans_of_rows, text_bytes
+from tooltally.llm.textbytes import mixed, powers, spans_of_rows, text_bytes
 
 SPAN, GRAM = 200, 64
 #: Bits of the tables that keep most unrepeated anchors from being shuffled. A full table costs time, not results.
@@ -27,18 +28,20 @@ BITS = 1 << 24
 #: Bytes of surroundings of one anchor that are indexed together. Strings round more crowded anchors are counted one by one.
 CROWDED = 4 << 20
 INDEX_BYTES = 1 << 18
+#: Bytes of text that are hashed together.
+PART = 1 << 18
 
 
 def surroundings(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """Stretches of strings that share their anchor: text row, first start, number of strings, hashes of the anchor and of
     all bytes, with the bytes themselves and the place of the first."""
-    up, down = powers(BLOCK + (4 << 10))
-    for lo, hi in spans_of_rows(texts, BLOCK):
+    up, down = powers(PART + SPAN)
+    for lo, hi in spans_of_rows(texts, PART):
         data, bounds = text_bytes(texts.slice(lo, hi - lo))
         # A longer text is cut into parts that overlap by all but one byte of a string.
-        for base in range(0, max(len(data) - SPAN + 1, 1), BLOCK):
-            part = data[base:base + BLOCK + SPAN - 1]
-            edges = bounds if len(data) <= BLOCK else np.array([0, len(part)])
+        for base in range(0, max(len(data) - SPAN + 1, 1), PART):
+            part = data[base:base + PART + SPAN - 1]
+            edges = bounds if len(data) <= PART else np.array([0, len(part)])
             if len(part) < SPAN:
                 continue
             sums = np.zeros(len(part) + 1, np.uint64)
@@ -111,15 +114,13 @@ def _index(contexts: DataFrame) -> DataFrame:
                                            "lo": lo - index.starts[row], "hi": hi - index.starts[row]})
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for table in whole_groups(batches, "anchor"):
-            held.append(table)
-            size += table["bytes"].nbytes
-            if size >= INDEX_BYTES:
-                yield matched(pa.concat_tables(held))
-                held, size = [], 0
-        if held:
-            yield matched(pa.concat_tables(held))
+            anchor = table["anchor"].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+            before = np.cumsum(pc.binary_length(table["bytes"]).to_numpy(), dtype=np.int64)[starts] // INDEX_BYTES
+            cuts = [*starts[np.concatenate([[True], before[1:] != before[:-1]])].tolist(), len(anchor)]
+            for lo, hi in zip(cuts, cuts[1:]):
+                yield matched(table.slice(lo, hi - lo))
 
     return contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         indexed, "anchor long, whole long, lo long, hi long")
@@ -194,17 +195,21 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
         docs, "text", "remaining", "n_bytes", "removed")).alias("row"))
     ranges = repeated_ranges(keyed, crowded)
 
-    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        out = []
-        for text, marks in zip(texts, ranges):
-            whole = text.as_py().encode() if text.is_valid else b""
-            left, spans = _cut(whole, marks.as_py() or [])
-            out.append({"text": left.decode("utf-8", "ignore") if text.is_valid else None, "remaining": left, "n_bytes": len(whole), "removed": spans})
-        spans = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
-        return pa.array(out, pa.struct([("text", pa.string()), ("remaining", pa.binary()), ("n_bytes", pa.int64()), ("removed", spans)]))
-
-    done = F.arrow_udf(cut, "text string, remaining binary, n_bytes long, removed array<struct<from:long,to:long>>")
-    rows = keyed.join(ranges, ["_k1", "_k2"], "left").select("row", done("text", "ranges").alias("cut"))
+    kind = f"row {keyed.schema['row'].dataType.simpleString()}, text string, remaining binary, n_bytes long, removed array<struct<from:long,to:long>>"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans_type = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
+        for batch in batches:
+            for lo, hi in spans_of_rows(batch["text"]):
+                part = batch.slice(lo, hi - lo)
+                texts = part["text"].to_pylist()
+                left, removed = zip(*[_cut((t or "").encode(), marks or []) for t, marks in zip(texts, part["ranges"].to_pylist())])
+                yield pa.RecordBatch.from_pydict({
+                    "row": part["row"], "text": pa.array([None if t is None else x.decode("utf-8", "ignore") for t, x in zip(texts, left)], pa.string()),
+                    "remaining": pa.array(left, pa.binary()), "n_bytes": pc.binary_length(part["text"]).cast(pa.int64()).fill_null(0),
+                    "removed": pa.array(removed, spans_type)})
+
+    rows = keyed.join(ranges, ["_k1", "_k2"], "left").select("row", "text", "ranges").mapInArrow(cut, kind)
     own = ("text", "remaining", "n_bytes", "removed")
-    columns = [F.col("cut.text").alias(c) if c.lower() == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in own[1:]]
-    return rows.select(*columns, "cut.remaining", "cut.n_bytes", "cut.removed")
+    columns = [F.col("text").alias(c) if c.lower() == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in own[1:]]
+    return rows.select(*columns, "remaining", "n_bytes", "removed")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 BLOCK = 1 << 20
@@ -114,9 +115,9 @@ def shingles(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(total[first]), first
 
 
-def spans_of_rows(column: pa.Array, size: int = 4 << 20) -> list[tuple[int, int]]:
+def spans_of_rows(column: pa.Array, size: int = BLOCK) -> list[tuple[int, int]]:
     """Ranges of rows whose texts hold about ``size`` bytes, or one longer text."""
-    _, bounds = text_bytes(column)
+    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)])
     out, at = [], 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
