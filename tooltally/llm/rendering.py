@@ -35,6 +35,8 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("opt
           "tfoot": ("tbody", "thead", "tfoot"), "body": ("head",)}
 LIMITS = frozenset("table ul ol menu dl select".split())
 CELL_LIMITS = frozenset(["table"])
+#: Elements that mean nothing outside a table.
+TABLE_PARTS = frozenset("td th tr tbody thead tfoot".split())
 #: Elements that lay out their content on their own before it joins the page.
 BOXES = frozenset("li dd td th blockquote tr table".split())
 
@@ -110,9 +112,14 @@ class Page:
         self.open = [Element("", False, [])]
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in CLOSES:
-            limits = CELL_LIMITS if tag in ("td", "th", "tr", "tbody", "thead", "tfoot") else LIMITS
-            self.end_any(CLOSES[tag], limits)
+        if tag in TABLE_PARTS:
+            if not any(e.tag == "table" for e in self.open):
+                return
+            self.end_any(CLOSES[tag], CELL_LIMITS)
+            if tag in ("td", "th") and self.open[-1].tag != "tr":
+                self.start("tr", "")
+        elif tag in CLOSES:
+            self.end_any(CLOSES[tag], LIMITS)
         elif tag in APART or tag in BLOCK:
             self.end_any(("p",), BOXES)
         above = self.open[-1]
