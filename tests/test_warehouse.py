@@ -91,3 +91,31 @@ def test_reassign_twice_changes_nothing(spark, sf_dir):
     twice = mem.reassign_members(once.drop("changed"), listed)
     assert twice.filter("changed").count() == 0
     assert once.count() == members.count()
+
+
+def test_csv_report_keeps_outer_spaces(spark, sf_dir):
+    target = _target()
+    back = warehouse.export_inventory_csv(spark, sf_dir, target=target)
+    text = ["name", "item_type", "location_code", "image", "description", "admin_notes", "brand"]
+    source = common.inventory(spark, sf_dir).select(F.col("item_id").cast("string"), *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in text])
+    assert back.select("item_id", *text).exceptAll(source).count() == 0
+    assert back.filter("location_code like '% ' or item_type like '% '").count() > 0
+
+
+def test_money_with_a_line_break_is_bad(spark):
+    from tooltally.functions.parsing import parse_money
+
+    values = spark.createDataFrame([("12.50",), ("12.50\n",)], "money string").select(parse_money(F.col("money")).alias("v")).collect()
+    assert [r.v is None for r in values] == [False, True]
+
+
+def test_member_updates_add_up_in_the_members_table(spark, small_dir):
+    target = _target()
+    warehouse.build_warehouse(spark, small_dir, target=target)
+    assert sinks.current_path(spark, target, "dropped_segments")
+    patched = {r.member_id for r in warehouse.apply_member_patches(spark, small_dir, target=target, stored=True).filter("changed").collect()}
+    moved = {r.member_id for r in warehouse.reassign_overdue_members(spark, small_dir, target=target, stored=True).filter("changed").collect()}
+    landed = {r.member_id: r for r in common.members(spark, small_dir).collect()}
+    differing = {r.member_id for r in sinks.read_current(spark, target, "members").collect() if r != landed[r.member_id]}
+    assert patched and moved and differing <= patched | moved and moved <= differing
+    assert warehouse.reassign_overdue_members(spark, small_dir, target=target, stored=True).filter("changed").count() == 0

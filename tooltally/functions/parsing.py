@@ -19,7 +19,7 @@ STATUS_FLAGS = list(ITEM_STATUSES.values())
 
 # Money text: optional sign marks are stripped, the rest must be a plain
 # decimal with at most two places.
-_MONEY_BODY = r"^(?=.*[0-9])[0-9]*(\.[0-9]{0,2})?$"
+_MONEY_BODY = r"^(?=.*[0-9])[0-9]*(\.[0-9]{0,2})?\z"
 
 
 def parse_money(raw: Column) -> Column:

@@ -230,7 +230,7 @@ def apply_member_patches(members: DataFrame, patches: DataFrame) -> tuple[DataFr
     merged = members.join(wide, "member_id", "left")
     for f in PATCHABLE:
         merged = merged.withColumn(f"_old_{f}", F.col(f))
-    good_date = F.col("_val_expiration").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    good_date = F.col("_val_expiration").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     new_exp = F.col("_val_expiration").try_cast("date")
     merged = (merged
               .withColumn("membership_type", F.when(F.col("_has_membership_type"), F.col("_val_membership_type"))

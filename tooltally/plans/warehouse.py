@@ -93,20 +93,15 @@ def build_warehouse(spark: SparkSession, base: str, target: str | None = None) -
     """Rebuild every typed table from a folder of landed exports in one run;
     one row per written table with its row count."""
     root = _root(spark, target)
-    raw_ledger = tables.ledger(spark, base)
-    segments = tables.loan_segments(spark, base)
     written = {
         "members": sinks.replace_table(common.members(spark, base), root, "members"),
         "admins": sinks.replace_table(common.admins(spark, base), root, "admins"),
         "inventory": sinks.replace_table(common.inventory(spark, base), root, "inventory"),
         "item_types": sinks.replace_table(common.item_types(spark, base), root, "item_types"),
     }
-    loans = write_loans(loan_ops.consolidate_loans(segments), root)
-    written["loans"] = sinks.current_path(spark, root, "loans")
-    written["checkouts"] = sinks.replace_table(loan_ops.build_checkouts(loans), root, "checkouts")
-    written["ledger"] = sinks.replace_table(cleaning.clean_ledger(raw_ledger), root, "ledger")
-    written["ledger_parse_errors"] = sinks.replace_table(cleaning.ledger_parse_errors(raw_ledger), root,
-                                                         "ledger_parse_errors")
+    ingest_loans(spark, base, root)
+    ingest_ledger(spark, base, root)
+    written |= {name: sinks.current_path(spark, root, name) for name in ("loans", "checkouts", "ledger", "ledger_parse_errors")}
     counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
               .select(F.lit(name).alias("table"), "rows")
               for name, p in written.items()]
@@ -150,6 +145,7 @@ def write_csv_report(df: DataFrame, path: str, order_by: Iterable[str] = ()) ->
     ordered = df.orderBy(*order_by) if order_by else df
     (ordered.select(*text).coalesce(1).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -160,26 +156,40 @@ def read_csv_report(spark: SparkSession, path: str, columns: list[str]) -> DataF
             .option("escape", '"').csv(path))
 
 
-def apply_member_patches(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def _update_members(updated: DataFrame, root: str) -> DataFrame:
+    """Write ``updated`` as the new version of ``members``; return it with its ``changed`` marks."""
+    sinks.replace_table(updated.drop("changed"), root, "members")
+    return updated
+
+
+def _members(spark: SparkSession, base: str, root: str, stored: bool) -> DataFrame:
+    return sinks.read_current(spark, root, "members") if stored else common.members(spark, base)
+
+
+def apply_member_patches(spark: SparkSession, base: str, target: str | None = None, stored: bool = False) -> DataFrame:
     """Merge requested member edits (latest request per member and field
-    wins), write the merged ``members`` table and the ignored requests."""
+    wins), write a new version of ``members`` and the ignored requests.
+
+    Edits apply to the landed members, or with ``stored`` to the warehouse's
+    current version, so that several updates add up."""
     root = _root(spark, target)
-    merged, ignored = mem.apply_member_patches(common.members(spark, base),
+    merged, ignored = mem.apply_member_patches(_members(spark, base, root, stored),
                                                tables.read_table(spark, base, "member_patches"))
     sinks.replace_table(ignored, root, "ignored_member_patches")
-    return _store(merged, root, "members_patched")
+    return _update_members(merged, root)
 
 
 def reassign_overdue_members(spark: SparkSession, base: str, as_of: str = common.AS_OF,
-                             target: str | None = None) -> DataFrame:
+                             target: str | None = None, stored: bool = False) -> DataFrame:
     """Move members holding a loan open for over 52 weeks to the
-    ExtremelyOverdueItems type with no expiry; write the updated table."""
+    ExtremelyOverdueItems type with no expiry; write a new version of
+    ``members``. ``stored`` works as in ``apply_member_patches``."""
+    root = _root(spark, target)
     loans = common.loans(spark, base)
     listed = (loans.filter(F.col("checked_in").isNull()
                            & (F.col("checked_out") < tf.ntz(as_of) - tf.weeks(52)))
               .select("member_id"))
-    updated = mem.reassign_members(common.members(spark, base), listed)
-    return _store(updated, _root(spark, target), "members_reassigned")
+    return _update_members(mem.reassign_members(_members(spark, base, root, stored), listed), root)
 
 
 def refresh_store(spark: SparkSession, store: str, segments: DataFrame | None = None,
