@@ -17,6 +17,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tooltally.llm.tables import short_batches
+
 #: How byte-level BPE vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -49,6 +51,7 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     ``fitting_tokens`` of the documents that fit whole; and ``quantile``, the share
     of documents up to this length. Null and empty texts have length 0. An empty
     table gives no rows."""
+    short_batches(docs.sparkSession)
     counts = docs.select(token_count(docs["text"], vocabulary).alias("length")).groupBy("length").agg(F.count("*").alias("documents"))
     up = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     every = Window.partitionBy()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tooltally.llm.components import components
-from tooltally.llm.tables import other_columns, stored, text_keys, whole_groups
+from tooltally.llm.tables import other_columns, short_batches, stored, text_keys, whole_groups
 from tooltally.llm.textbytes import LOWER, mixed, shingles, spans_of_rows, text_bytes, words
 
 #: A pair at the threshold of 0.8 shares none of the bands with a chance of 3 in a million.
@@ -170,6 +170,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, id_co
     Words stand between white space, A-Z in lower case. A text of fewer words than
     ``shingle`` is one shingle; null and empty texts have none, link with nothing
     and are kept. Rows without an id never lend theirs to a group that has one."""
+    short_batches(docs.sparkSession)
     own = ("text", "n_shingles", "component_id", "kept", "set_digest")
     rest = F.struct(F.lit(0).alias("_"), *other_columns(docs, *own)).alias("row")
     rows = stored(docs.select(rest, docs[id_column].alias("id"), *text_keys(docs["text"]), sketch(docs["text"], shingle).alias("s"))

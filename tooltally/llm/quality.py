@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tooltally.llm.tables import other_columns, stored
+from tooltally.llm.tables import other_columns, short_batches, stored
 from tooltally.llm.textbytes import mixed, row_sums, shingles, spans_of_rows, text_bytes, words
 
 MIN_WORDS = 20
@@ -75,6 +75,7 @@ def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with their measures, ``base_failed`` (too short, or too much of it repeated) and ``failed`` (any rule).
 
     Columns of the same names are replaced."""
+    short_batches(docs.sparkSession)
     columns = other_columns(docs, *MEASURES, "base_failed", "failed")
     measure = F.arrow_udf(measures, ", ".join(f"{name} long" for name in MEASURES))
     return docs.select(*columns, measure(docs["text"]).alias("_m")).select("*", "_m.*").drop("_m").withColumn(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tooltally.llm.tables import other_columns
+from tooltally.llm.tables import other_columns, short_batches
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
@@ -219,5 +219,6 @@ def render(page: str) -> str:
 
 def render_pages(pages: DataFrame, column: str = "html") -> DataFrame:
     """``pages`` with their visible ``text`` in place of ``column``. Null pages have null text, empty ones empty text."""
+    short_batches(pages.sparkSession)
     show = F.arrow_udf(lambda texts: pa.array([render(t.as_py()) if t.is_valid else None for t in texts], pa.string()), "string")
     return pages.select(*other_columns(pages, column, "text"), show(pages[column]).alias("text"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tooltally.llm.runindex import RunIndex
-from tooltally.llm.tables import other_columns, stored, text_keys, whole_groups
+from tooltally.llm.tables import other_columns, short_batches, stored, text_keys, whole_groups
 from tooltally.llm.textbytes import mixed, powers, spans_of_rows, text_bytes
 
 SPAN, GRAM = 200, 64
@@ -137,6 +137,7 @@ def _count(contexts: DataFrame) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Per text (``_k1``, ``_k2``): ``ranges``, where its strings of SPAN bytes start that start anywhere else too (``lo`` up to ``hi``)."""
+    short_batches(docs.sparkSession)
     def anchors(batch, row, start, count, anchor, whole, part, first):
         value, n = np.unique(anchor, return_counts=True)
         return {"anchor": _long(value), "n": pa.array(n)}
