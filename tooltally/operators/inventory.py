@@ -1,7 +1,7 @@
 """Inventory, taxonomy and stock reports.
 
 The taxonomy and the label map are small reference tables that do not grow
-with lending activity; they are broadcast after a size check. Inventory and
+with lending activity and adaptive execution broadcasts them while they are small. Inventory and
 loans are joined by item id with the strategy left to the planner, so adaptive
 execution broadcasts inventory only when it is small at runtime.
 """
@@ -17,10 +17,7 @@ from tooltally.functions import timefns as tf
 from tooltally.functions.parsing import STATUS_FLAGS
 from tooltally.functions.stats import pct
 from tooltally.operators.ordered import running_sum
-from tooltally.sources.broadcast import broadcast_if_small
 
-# Reference tables of this size or less are broadcast.
-REFERENCE_ROWS = 100_000
 SEASONS = ["winter", "spring", "summer", "fall"]
 
 
@@ -92,7 +89,7 @@ def types_in_inventory(item_types: DataFrame, inventory: DataFrame) -> DataFrame
 def item_type_labels(inventory: DataFrame, type_labels: DataFrame) -> DataFrame:
     """Each item's reporting label: a per-item override, else the label of
     its exact type, else its own type; the smallest label wins ties."""
-    labels = broadcast_if_small(type_labels, REFERENCE_ROWS, "type labels")
+    labels = type_labels
     by_item = (labels.filter(F.col("item_id").isNotNull())
                .groupBy("item_id").agg(F.min("label").alias("_item_label")))
     by_type = (labels.filter(F.col("item_id").isNull() & F.col("item_type").isNotNull())
@@ -117,17 +114,16 @@ def enrich_loans(loans: DataFrame, inventory: DataFrame, costs: DataFrame) -> Da
                     "name", "item_type", *STATUS_FLAGS, "estimated_cost"))
 
 
-def item_type_stock(inventory: DataFrame, descendants: DataFrame, label: str = "type descendants") -> DataFrame:
+def item_type_stock(inventory: DataFrame, descendants: DataFrame) -> DataFrame:
     """Per type and its descendants: types, items, disabled and active items.
 
     Inventory is first counted per exact type (map-side), so only one row per
-    type meets the small descendant table. ``label`` names the kind of
-    descendant table for its remembered size check.
+    type meets the small descendant table.
     """
     per_type = inventory.groupBy("item_type").agg(
         F.count(F.lit(1)).alias("_items"), F.count_if("disabled").alias("_disabled"),
         F.count_if(is_active()).alias("_active"))
-    d = broadcast_if_small(descendants.select("item_type", "descendant"), REFERENCE_ROWS, label)
+    d = descendants.select("item_type", "descendant")
     sized = d.groupBy("item_type").agg(F.count(F.lit(1)).alias("types"))
     rolled = (d.join(per_type.withColumnRenamed("item_type", "descendant"), "descendant")
               .groupBy("item_type").agg(F.sum("_items").alias("items"), F.sum("_disabled").alias("disabled"),
@@ -148,19 +144,19 @@ def peak_concurrency(loans: DataFrame, inventory: DataFrame, descendants: DataFr
     total is computed per type in yearly blocks with a carried-in balance, so
     a large top-level type is spread over many tasks.
     """
-    d = broadcast_if_small(descendants.select("item_type", "descendant"), REFERENCE_ROWS, "type descendants")
+    d = descendants.select("item_type", "descendant")
     typed = (loans.select("item_id", "checked_out", "checked_in")
-             .join(inventory.select("item_id", F.col("item_type").alias("descendant")), "item_id")
-             .join(d, "descendant"))
+             .join(inventory.select("item_id", F.col("item_type").alias("descendant")), "item_id"))
     back = F.least(F.col("checked_in"), F.col("checked_out") + tf.weeks(cap_weeks))
-    events = typed.select("item_type", F.explode(F.array(
+    events = typed.select("descendant", F.explode(F.array(
         F.struct(F.col("checked_out").alias("at"), F.lit(1).alias("delta")),
         F.when(F.col("checked_in").isNotNull(), F.struct(back.alias("at"), F.lit(-1).alias("delta"))),
-    )).alias("e")).filter(F.col("e").isNotNull()).select("item_type", "e.at", "e.delta")
-    # One shuffle by (type, year) serves both the netting per instant and
-    # the running total per yearly block; instants rarely repeat, so a
-    # map-side partial sum would save little.
-    net = (events.withColumn("_year", F.year("at")).repartition("item_type", "_year")
+    )).alias("e")).filter(F.col("e").isNotNull()).select("descendant", "e.at", "e.delta")
+    # Netted per exact type and instant, a type has at most one row a minute,
+    # however many loans there are. Only those rows are spread over the
+    # ancestors and shuffled by (type, year) for the running total.
+    exact = events.groupBy("descendant", "at").agg(F.sum("delta").alias("delta"))
+    net = (exact.join(d, "descendant").withColumn("_year", F.year("at")).repartition("item_type", "_year")
            .groupBy("item_type", "_year", "at").agg(F.sum("delta").cast("bigint").alias("net")))
     run = running_sum(net, "net", order=[F.col("at")], blocks=[F.col("_year")],
                       partition=["item_type"], out="out_now")

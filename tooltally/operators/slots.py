@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
-from tooltally.sources.broadcast import broadcast_if_small
 
 
 def opening_hour_slots(checkouts: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per checkout inside its weekday's opening session.
 
     ``sessions`` has one row per weekday (``dow`` English name,
-    ``open_minute``, ``length_minutes``); it is a weekly timetable, so it is
-    broadcast after a size check. Rows are ordered by weekday name, then
+    ``open_minute``, ``length_minutes``). Rows are ordered by weekday name, then
     minutes after opening.
     """
-    timetable = broadcast_if_small(sessions.select("dow", "open_minute", "length_minutes"), 10_000, "timetable")
+    timetable = sessions.select("dow", "open_minute", "length_minutes")
     placed = (checkouts.select("member_id", "checked_out", tf.weekday_name("checked_out").alias("dow"))
               .join(timetable, "dow")
               .withColumn("minutes_after_opening",
