@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
-from tooltally.plans import activity
+from tooltally.plans import activity, common
 from tooltally.plans import activity_sql as q
 
 CASES = [
@@ -44,11 +44,5 @@ def test_stats_match_reference_sql(spark, sf_dir, name, fn, sql):
     assert_same(fn(spark, sf_dir), sf_dir, sql, places=4)
 
 
-@pytest.mark.parametrize("min_sampled", [1, 3], ids=["every_pair_split", "some_pairs_split"])
-def test_split_chains_match_reference_sql(spark, sf_dir, min_sampled):
-    from tooltally.operators import loans as loan_ops
-    from tooltally.sources import tables
-
-    segments = tables.loan_segments(spark, sf_dir)
-    loans = loan_ops.consolidate_loans(segments, fraction=1.0, min_sampled=min_sampled, max_keys=100_000)
-    assert_same(loans, sf_dir, q.LOANS_SQL)
+def test_loans_match_reference_sql(spark, sf_dir):
+    assert_same(common.loans(spark, sf_dir), sf_dir, q.LOANS_SQL)

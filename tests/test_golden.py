@@ -330,8 +330,8 @@ def test_opening_hour_slots(spark):
     assert got == {"09:00": 1, "09:29": 1, "09:30": 2, "11:59": 6}
 
 
-def test_renewal_log_in_blocks_matches_sequential_walk(spark):
-    # Made-up histories spanning several years, so members split into many blocks.
+def test_renewal_log_over_years_matches_sequential_walk(spark):
+    # Made-up histories spanning several years, with echoes across New Year.
     import random
 
     rnd = random.Random(11)
@@ -344,40 +344,38 @@ def test_renewal_log_in_blocks_matches_sequential_walk(spark):
             kind = rnd.choice(["Membership Change", "Membership Fee", "Membership Fee"])
             rows.append((f"m{m}", t, rnd.choice(types), kind, f"transactions-{t.year}.csv", m * 100 + i))
     df = spark.createDataFrame(rows, LEDGER_SCHEMA)
-    split = {"fraction": 1.0, "min_sampled": 1, "max_keys": 1000}
-    got = {(r["member_id"], r["line_no"]): r["expires"] for r in ren.renewal_log(df, **split).collect()}
+    got = {(r["member_id"], r["line_no"]): r["expires"] for r in ren.renewal_log(df).collect()}
     assert got == _sequential_walk(rows, carry=False)
-    got_carry = {(r["member_id"], r["line_no"]): r["expires"] for r in ren.renewal_log_carry(df, **split).collect()}
+    got_carry = {(r["member_id"], r["line_no"]): r["expires"] for r in ren.renewal_log_carry(df).collect()}
     assert got_carry == _sequential_walk(rows, carry=True)
 
 
-def test_percentiles_by_rank_match_merged_maps(spark, sf_dir):
+def test_percentiles_match_builtin(spark, sf_dir):
     from tooltally.operators import stats
     from tooltally.plans import common
 
     durations = loan_ops.loan_durations(common.loans(spark, sf_dir), common.AS_OF).withColumn(
         "year", F.year("checked_out"))
     ps = [0.25, 0.5, 0.75, 0.95, 0.99]
-    merged = {r.year: r for r in stats.describe(durations, ["year"], F.col("seconds"), ps).collect()}
-    ranked = {r.year: r for r in stats.describe(durations, ["year"], F.col("seconds"), ps, max_distinct=0).collect()}
-    assert merged.keys() == ranked.keys()
-    for year, r in merged.items():
-        assert r.n == ranked[year].n and r.min == ranked[year].min
-        assert all(abs(a - b) < 1e-6 for a, b in zip(r.p, ranked[year].p))
-    box_a = sorted(tuple(r) for r in stats.box_stats(durations, ["year"], F.col("days")).collect())
-    box_b = sorted(tuple(r) for r in stats.box_stats(durations, ["year"], F.col("days"), max_distinct=0).collect())
-    assert box_a == box_b
-
-
-def test_percentiles_by_rank_small_groups(spark):
+    builtin = durations.groupBy("year").agg(
+        F.count("seconds").alias("n"), F.min("seconds").alias("min"),
+        F.percentile("seconds", F.array(*[F.lit(p) for p in ps])).alias("p"))
+    want = {r.year: r for r in builtin.collect()}
+    got = {r.year: r for r in stats.describe(durations, ["year"], F.col("seconds"), ps).collect()}
+    assert want.keys() == got.keys()
+    for year, r in want.items():
+        assert r.n == got[year].n and r.min == got[year].min
+        assert all(abs(a - b) < 1e-6 for a, b in zip(r.p, got[year].p))
+
+
+def test_box_stats_small_groups(spark):
     from tooltally.operators import stats
 
     df = spark.createDataFrame([(g, v) for g, vs in {"a": [1, 2, 3, 4, 100], "b": [7], "c": [5, 5, 5, 9]}.items()
                                 for v in vs], "g string, v bigint")
-    a = {r.g: tuple(r) for r in stats.box_stats(df, ["g"], F.col("v")).collect()}
-    b = {r.g: tuple(r) for r in stats.box_stats(df, ["g"], F.col("v"), max_distinct=0).collect()}
-    assert a == b
-    assert a["a"][2:5] == (2.0, 3.0, 4.0)
+    got = {r.g: tuple(r)[1:] for r in stats.box_stats(df, ["g"], F.col("v")).collect()}
+    assert got == {"a": (5, 2.0, 3.0, 4.0, 1.0, 4.0, 1), "b": (1, 7.0, 7.0, 7.0, 7.0, 7.0, 0),
+                   "c": (4, 5.0, 5.0, 6.0, 5.0, 5.0, 1)}
 
 
 def test_lookup_records(spark, sf_dir):
@@ -413,3 +411,24 @@ def test_durations_ignore_session_time_zone(spark):
             assert log[-1].expires == ts("2023-02-01 10:00"), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_chains_merge_across_months(spark):
+    rows = [
+        # Renewed on the last day of two months running, so one loan spans three months.
+        ("m", 1, ts("2021-01-10 10:00"), ts("2021-02-01 09:00"), 1),
+        ("m", 1, ts("2021-02-01 09:30"), ts("2021-03-01 12:00"), 2),
+        ("m", 1, ts("2021-03-01 12:00"), None, 3),
+        # Loans within one month, with whole loans between its first and last.
+        ("m", 2, ts("2021-05-01 10:00"), ts("2021-05-02 10:00"), 4),
+        ("m", 2, ts("2021-05-04 10:00"), ts("2021-05-05 10:00"), 5),
+        ("m", 2, ts("2021-05-07 10:00"), ts("2021-06-02 10:00"), 6),
+        ("m", 2, ts("2021-06-02 11:00"), ts("2021-06-03 10:00"), 7),
+    ]
+    df = spark.createDataFrame([(*r[:4], r[3], "loans-2021.csv", r[4]) for r in rows],
+                               "member_id string, item_id bigint, checked_out timestamp_ntz, checked_in timestamp_ntz, "
+                               "due_date timestamp_ntz, source_file string, line_no bigint")
+    got = sorted((r.item_id, r.checked_out.month, r.checked_out.day, r.checked_in, r.renewals)
+                 for r in loan_ops.consolidate_loans(df).collect())
+    assert got == [(1, 1, 10, None, 2), (2, 5, 1, ts("2021-05-02 10:00"), 0), (2, 5, 4, ts("2021-05-05 10:00"), 0),
+                   (2, 5, 7, ts("2021-06-03 10:00"), 1)]

@@ -1,5 +1,5 @@
 """Plan checks: reports stay in the JVM (no Python evaluation nodes), loans
-are chained after one shuffle on (member, item), and filters reach scans."""
+are chained after two shuffles, building a report runs no query, and filters reach scans."""
 
 from __future__ import annotations
 
@@ -32,7 +32,17 @@ def test_no_python_evaluation(spark, small_dir, name, fn):
         assert node not in text, f"{name} plans {node}"
 
 
-def test_loans_shuffle_once_on_pair(spark, small_dir):
+def test_loans_shuffle_by_month_then_pair(spark, small_dir):
     text = plan_text(activity.loan_durations(spark, small_dir))
-    assert text.count("Exchange hashpartitioning(member_id") == 1
+    assert text.count("Exchange hashpartitioning(member_id") == 2
     assert "ReadSchema: struct<member_id:string,item_id:bigint,checked_out:timestamp_ntz" in text
+
+
+@pytest.mark.parametrize("name,fn", REPORTS, ids=[r[0] for r in REPORTS])
+def test_building_a_report_runs_no_query(spark, small_dir, name, fn, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError(f"{name} runs a query while it is built")
+
+    for action in ("collect", "count", "head", "take", "first", "isEmpty", "toPandas"):
+        monkeypatch.setattr(type(spark.range(1)), action, refuse)
+    fn(spark, small_dir)

@@ -32,6 +32,9 @@ CASES = [
     ("member_lookup", ledger.member_lookup, lq.MEMBER_LOOKUP_SQL),
     ("renewal_log", ledger.renewal_log, lq.RENEWAL_LOG_SQL),
     ("renewal_log_carry", ledger.renewal_log_carry, lq.RENEWAL_LOG_CARRY_SQL),
+    ("membership_movement", ledger.membership_movement, lq.MEMBERSHIP_MOVEMENT_SQL),
+    ("item_scorecard", stock.item_scorecard, sq.ITEM_SCORECARD_SQL),
+    ("types_borrowed_together", stock.types_borrowed_together, sq.TYPES_BORROWED_TOGETHER_SQL),
     ("trailing_renewal_rate", ledger.trailing_renewal_rate, lq.TRAILING_RENEWAL_RATE_SQL),
 ]
 
@@ -41,12 +44,20 @@ def test_matches_reference_sql(spark, sf_dir, name, fn, sql):
     assert_same(fn(spark, sf_dir), sf_dir, sql)
 
 
-@pytest.mark.parametrize("carry", [False, True], ids=["renewal_log", "renewal_log_carry"])
-def test_renewals_walked_in_blocks_match_reference_sql(spark, sf_dir, carry):
-    from tooltally.operators import renewals as ren
+def test_forecast_beats_repeating_last_year(spark, sf_dir):
+    rows = stock.type_demand_forecast(spark, sf_dir).collect()
+    assert len({(r.item_type, r.month) for r in rows}) == len(rows) and len(rows) % 12 == 0
+    assert all(r.forecast >= 0 for r in rows)
+    assert sum(abs(r.forecast - r.actual) for r in rows) <= sum(abs(r.last_year - r.actual) for r in rows)
+
+
+def test_forecast_ignores_loans_after_cutoff(spark, sf_dir):
+    from tooltally.operators import planning
     from tooltally.plans import common
 
-    split = {"fraction": 1.0, "min_sampled": 3, "max_keys": 100_000}
-    fn = ren.renewal_log_carry if carry else ren.renewal_log
-    sql = lq.RENEWAL_LOG_CARRY_SQL if carry else lq.RENEWAL_LOG_SQL
-    assert_same(fn(common.typed_ledger(spark, sf_dir), **split), sf_dir, sql)
+    loans, inventory = common.loans(spark, sf_dir), common.inventory(spark, sf_dir)
+    cutoff = "2022-07-01 00:00"
+    full = planning.type_demand_forecast(loans, inventory, cutoff)
+    cut = planning.type_demand_forecast(loans.filter("checked_out < '2022-07-01'"), inventory, cutoff)
+    key = ["item_type", "month", "forecast", "last_year"]
+    assert sorted(map(tuple, full.select(key).collect())) == sorted(map(tuple, cut.select(key).collect()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tooltally.operators import members as mem
@@ -119,3 +120,32 @@ def test_member_updates_add_up_in_the_members_table(spark, small_dir):
     differing = {r.member_id for r in sinks.read_current(spark, target, "members").collect() if r != landed[r.member_id]}
     assert patched and moved and differing <= patched | moved and moved <= differing
     assert warehouse.reassign_overdue_members(spark, small_dir, target=target, stored=True).filter("changed").count() == 0
+
+
+def test_unreadable_commit_log_is_an_error(spark, tmp_path):
+    from tooltally.sources import sinks
+
+    assert sinks.current_path(spark, str(tmp_path), "members") is None
+    log = tmp_path / sinks.LOG
+    log.mkdir()
+    (log / "part-0.parquet").write_text("deliberately not a Parquet file")
+    with pytest.raises(Exception):
+        sinks.current_path(spark, str(tmp_path), "members")
+
+
+def test_published_figures_equal_the_reports(spark, sf_dir):
+    from tooltally.plans import activity, overdue, publish
+
+    root = _target()
+    got = {(r.report, r.period, r.measure): r.value for r in publish.publish_reports(spark, sf_dir, target=root).collect()}
+    want = {}
+    for report in (activity.monthly_activity, activity.return_success_rate, overdue.trailing_overdue_rate):
+        for r in report(spark, sf_dir).collect():
+            want |= {(report.__name__, r["month"], c): v for c, v in r.asDict().items() if c != "month"}
+    assert {k: v for k, v in got.items() if k[0] != "yearly_counts"} == want
+    assert sum(v for k, v in got.items() if k[0] == "yearly_counts" and k[2] == "loans") == common.loans(spark, sf_dir).count()
+    chart = spark.read.text(sinks.current_path(spark, root, "published/yearly_counts-chart")).first()[0]
+    assert chart.startswith("<svg")
+    # Reports come from the stored tables alone: no chaining of segments.
+    plan = publish.stored_reports(spark, root)["return_success_rate"]._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan

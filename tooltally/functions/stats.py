@@ -6,19 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(value: Column, ps: list[float], frequency: Column | None = None) -> Column:
-    """Array of exact percentiles, linearly interpolated at rank (n - 1)·p.
-
-    Spark's ``percentile`` keeps a value -> count map per group and merges the
-    maps across partitions, so memory follows the number of distinct values,
-    not rows. ``frequency`` lets callers feed pre-counted histograms.
-    """
-    arr = F.array(*[F.lit(float(p)) for p in ps])
-    if frequency is None:
-        return F.percentile(value.cast("double"), arr)
-    return F.percentile(value.cast("double"), arr, frequency)
-
-
 def truncate6(x: Column) -> Column:
     """Round to 6 decimals, then truncate toward zero to a whole number, so
     float noise such as 2.9999999 cannot change the integer."""

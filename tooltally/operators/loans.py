@@ -2,9 +2,8 @@
 
 A loan export row is a *segment*; renewing an item closes one segment and opens
 the next. ``consolidate_loans`` chains a member's consecutive segments of one
-item into a loan with one shuffle; pairs that hold a large share of all rows
-are split into yearly blocks with a carried-in chain state, so no single
-pair's history has to fit one task.
+item into a loan, month by month, so no single pair's history has to fit one
+task.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from tooltally.functions import timefns as tf
 from tooltally.functions.parsing import file_year
 from tooltally.functions.stats import pct
-from tooltally.operators.ordered import has_rows, hot_keys
 
 LOAN_COLUMNS = ["member_id", "item_id", "checked_out", "checked_in", "due_date", "renewals"]
 OPEN_SNAPSHOT = "loans-checked-out.csv"
@@ -26,27 +24,10 @@ def segment_order(df: DataFrame) -> DataFrame:
     return df.withColumn("file_rank", file_year(F.col("source_file")))
 
 
-# A (member, item) pair is split into yearly blocks when a sample of the
-# segments suggests it is hot: at least HOT_MIN_SAMPLED sampled rows (about
-# HOT_MIN_SAMPLED / HOT_SAMPLE_FRACTION rows in all). At most HOT_MAX_KEYS
-# pairs are split, so the hot list and the per-block carry table (one row per
-# hot pair and year) have a fixed size bound and can be broadcast; any pair
-# left unsplit is smaller than all of the listed ones.
-HOT_SAMPLE_FRACTION = 0.001
-HOT_MIN_SAMPLED = 50
-HOT_MAX_KEYS = 1000
 PAIR = ["member_id", "item_id"]
 
 
-def hot_pairs(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
-              min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
-    """Pairs that hold a large share of the segments, from a sample; at most
-    ``max_keys`` rows."""
-    return hot_keys(segments, PAIR, fraction, min_sampled, max_keys)
-
-
-def consolidate_loans(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
-                      min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
+def consolidate_loans(segments: DataFrame) -> DataFrame:
     """Chain loan segments into loans.
 
     Segments with a null member or item are dropped, and segments equal in
@@ -57,23 +38,20 @@ def consolidate_loans(segments: DataFrame, fraction: float = HOT_SAMPLE_FRACTION
     last segment's check-in and due date (so a chain ending open stays open);
     ``renewals`` is the number of segments minus one.
 
-    A sample first looks for hot pairs (see :func:`hot_pairs`). Without any,
-    every pair is chained in one window after a single shuffle. With some, the
-    hot pairs are split into yearly blocks (see :func:`_chain_split`). The
-    result does not depend on which plan runs.
+    Each pair is chained month by month, and the pieces that meet at a month's
+    edge are merged, so no task holds a pair's whole history.
     """
     seg = segment_order(
         segments.filter(F.col("member_id").isNotNull() & F.col("item_id").isNotNull())
         .select(*PAIR, "checked_out", "checked_in", "due_date", "source_file", "line_no"))
-    hot = hot_pairs(seg, fraction, min_sampled, max_keys)
-    if not has_rows(hot, ("pairs", fraction, min_sampled, max_keys)):
-        return _chain(seg, PAIR).select(*LOAN_COLUMNS)
-    return _chain_split(seg, hot)
+    return _merge_across_months(_chain_months(seg.withColumn("_month", tf.month_start("checked_out"))))
 
 
-def _chain(seg: DataFrame, part: list[str]) -> DataFrame:
-    """Dedupe and chain segments inside each ``part`` group; one row per
-    chain piece with ``_chain`` numbered from 1 inside the group."""
+def _chain_months(seg: DataFrame) -> DataFrame:
+    """Dedupe and chain segments inside each pair and month; one row per chain
+    piece, marked when it is the first or the last of its month. Copies share
+    their check-out, so they always meet in one month."""
+    part = [*PAIR, "_month"]
     # Copies are adjacent when sorted on all compared columns; keep the first
     # in source order.
     by_value = Window.partitionBy(*part).orderBy(
@@ -91,6 +69,7 @@ def _chain(seg: DataFrame, part: list[str]) -> DataFrame:
     running = chain_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (distinct_seg
             .withColumn("_pos", F.row_number().over(chain_order))
+            .withColumn("_ends", F.lead(F.lit(True)).over(chain_order).isNull())
             .withColumn("_starts", F.when(continues, 0).otherwise(1))
             .withColumn("_chain", F.sum("_starts").over(running)))
     # Rows are already clustered by ``part``, so this needs no shuffle.
@@ -98,52 +77,34 @@ def _chain(seg: DataFrame, part: list[str]) -> DataFrame:
         F.min_by("checked_out", "_pos").alias("checked_out"),
         F.max_by("checked_in", "_pos").alias("checked_in"),
         F.max_by("due_date", "_pos").alias("due_date"),
-        F.min("_pos").alias("_first_pos"),
         F.count(F.lit(1)).alias("_n"),
-    ).withColumn("renewals", F.col("_n") - 1)
+        F.max("_ends").alias("_last"),
+    ).withColumn("_first", F.col("_chain") == 1)
 
 
-def _chain_split(seg: DataFrame, hot: DataFrame) -> DataFrame:
-    """Chain with hot pairs split into yearly blocks.
+def _merge_across_months(pieces: DataFrame) -> DataFrame:
+    """Join the last piece of a month with the first of the pair's next month
+    when the chain goes on.
 
-    Each hot pair's blocks are chained in parallel. A block's summary (first
-    check-out, last check-in, chains started after its first segment) feeds a
-    small pass per pair in block order that says whether the block's first
-    segment continues the previous block's last chain and how many chains
-    came before; chain pieces that cross a year are then merged. Copies share
-    their check-out, so they always meet in one block. The hot list has at
-    most ``max_keys`` rows and the carry table one row per hot pair and year,
-    so both are broadcast.
+    Only first and last pieces can meet another month. They are walked per
+    pair, at most two for each month; every other piece is a whole loan and
+    stays with its own month.
     """
-    seg = (seg.join(F.broadcast(hot), PAIR, "left")
-           .withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-           .withColumn("_block", F.when(F.col("_hot"), F.year("checked_out")).otherwise(F.lit(0))))
-    part = [*PAIR, "_block"]
-    pieces = _chain(seg, part)
-    whole = (pieces.join(F.broadcast(hot), PAIR, "left_anti")
-             .select(*LOAN_COLUMNS))
-    hot_pieces = pieces.join(F.broadcast(hot.select(*PAIR)), PAIR, "left_semi")
-    per_block = hot_pieces.groupBy(*part).agg(
-        F.min("checked_out").alias("_first_out"),
-        F.max_by("checked_in", "_chain").alias("_last_in"),
-        F.max("_chain").alias("_chains"))
-    per_pair = Window.partitionBy(*PAIR).orderBy("_block")
-    prev_last = F.lag("_last_in").over(per_pair)
-    joins_prev = prev_last.isNotNull() & (F.to_date("_first_out") == F.to_date(prev_last))
-    earlier = per_pair.rowsBetween(Window.unboundedPreceding, -1)
-    carry = (per_block.withColumn("_joins", F.when(joins_prev, 1).otherwise(0))
-             .withColumn("_new", F.col("_chains") - F.col("_joins"))
-             .select(*part, "_joins", F.coalesce(F.sum("_new").over(earlier), F.lit(0)).alias("_offset")))
-    # The first piece of a block that continues the previous block takes the
-    # number of that block's last chain.
-    numbered = (hot_pieces.join(F.broadcast(carry), part)
-                .withColumn("_global", F.col("_offset") + F.col("_chain") - F.col("_joins")))
-    merged = numbered.groupBy(*PAIR, "_global").agg(
-        F.min_by("checked_out", "_block").alias("checked_out"),
-        F.max_by("checked_in", "_block").alias("checked_in"),
-        F.max_by("due_date", "_block").alias("due_date"),
-        (F.sum("_n") - 1).alias("renewals"))
-    return whole.unionByName(merged.select(*LOAN_COLUMNS))
+    inner_month = F.when(~F.col("_first") & ~F.col("_last"), F.col("_month"))
+    part = [*PAIR, "_inner_month"]
+    walk = Window.partitionBy(*part).orderBy("_month", "_chain")
+    prev_in = F.lag("checked_in").over(walk)
+    continues = F.col("_first") & prev_in.isNotNull() & (F.to_date("checked_out") == F.to_date(prev_in))
+    loan = F.sum(F.when(continues, 0).otherwise(1)).over(
+        walk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (pieces.withColumn("_inner_month", inner_month)
+            .withColumn("_pos", F.row_number().over(walk)).withColumn("_loan", loan)
+            .groupBy(*part, "_loan").agg(
+                F.min_by("checked_out", "_pos").alias("checked_out"),
+                F.max_by("checked_in", "_pos").alias("checked_in"),
+                F.max_by("due_date", "_pos").alias("due_date"),
+                (F.sum("_n") - 1).alias("renewals"))
+            .select(*LOAN_COLUMNS))
 
 
 def null_key_segments(segments: DataFrame) -> DataFrame:

@@ -75,87 +75,3 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], blocks: Sequence[Column
     whole frame by default)."""
     return running_sum(df.withColumn("_one", F.lit(1).cast("bigint")), "_one", order, blocks,
                        partition=partition, out=out).drop("_one")
-
-
-def lag_across(df: DataFrame, column: str, order: Sequence[Column], blocks: Sequence[Column],
-               sort_key: Column, out: str, partition: Sequence[str] = ()) -> DataFrame:
-    """Add ``out`` = ``column`` of the previous row in ``order`` within
-    ``partition``; a block's first row takes the last row of the block
-    before it."""
-    part = list(partition)
-    df, names = _with_blocks(df, blocks)
-    inner = Window.partitionBy(*part, *names).orderBy(*order)
-    local = (df.withColumn("_lag", F.lag(column).over(inner))
-             .withColumn("_first", F.row_number().over(inner) == 1))
-    tails = local.groupBy(*part, *names).agg(F.max_by(column, sort_key).alias("_tail"))
-    carry = tails.select(*part, *names, F.lag("_tail").over(Window.partitionBy(*part).orderBy(*names)).alias("_prev"))
-    return (local.join(carry, [*part, *names])
-            .withColumn(out, F.when(F.col("_first"), F.col("_prev")).otherwise(F.col("_lag")))
-            .drop("_lag", "_first", "_prev", *names))
-
-
-def segmented_max(df: DataFrame, value: str, resets: str, order: Sequence[Column], blocks: Sequence[Column],
-                  sort_key: Column, out: str, partition: Sequence[str] = ()) -> DataFrame:
-    """Add ``out`` = running maximum of ``value`` in ``order`` within
-    ``partition``, restarting at every row whose ``resets`` is true.
-
-    Inside a block, rows after its first restart only look within the
-    block. Rows before it continue the segment open at the end of the
-    previous block, whose maximum comes from a small per-block summary: the
-    maximum of each block's last segment, accumulated over blocks since the
-    last block that restarted.
-    """
-    part = list(partition)
-    df, names = _with_blocks(df, blocks)
-    inner = Window.partitionBy(*part, *names).orderBy(*order)
-    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = df.withColumn("_seg", F.sum(F.when(F.col(resets), 1).otherwise(0)).over(upto))
-    seg_upto = (Window.partitionBy(*part, *names, "_seg").orderBy(*order)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = staged.withColumn("_local", F.max(value).over(seg_upto))
-    summary = local.groupBy(*part, *names).agg(
-        F.max_by("_local", sort_key).alias("_tail_max"), (F.max("_seg") > 0).alias("_restarts"))
-    by_block = Window.partitionBy(*part).orderBy(*names)
-    grouped = summary.withColumn(
-        "_group", F.sum(F.when(F.col("_restarts"), 1).otherwise(0)).over(by_block.rowsBetween(Window.unboundedPreceding, 0)))
-    ended = grouped.withColumn(
-        "_end_max", F.max("_tail_max").over(Window.partitionBy(*part, "_group").orderBy(*names)
-                                            .rowsBetween(Window.unboundedPreceding, 0)))
-    carry = ended.select(*part, *names, F.lag("_end_max").over(by_block).alias("_carry"))
-    joined = local.join(carry, [*part, *names])
-    continued = F.when(F.col("_carry").isNull(), F.col("_local")).otherwise(F.greatest("_local", "_carry"))
-    return (joined.withColumn(out, F.when(F.col("_seg") == 0, continued).otherwise(F.col("_local")))
-            .drop("_seg", "_local", "_carry", *names))
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float, min_sampled: int, max_keys: int,
-             seed: int = 17) -> DataFrame:
-    """Keys holding a large share of ``df``, from a sample: at least
-    ``min_sampled`` sampled rows, at most ``max_keys`` keys (the largest), with
-    a ``_hot`` flag. The row cap gives the list a fixed size bound, so it can
-    be broadcast; any key left out is smaller than every listed one."""
-    sampled = df.select(*keys) if fraction >= 1.0 else df.select(*keys).sample(fraction, seed=seed)
-    return (sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") >= min_sampled)
-            .orderBy(F.col("_n").desc(), *keys).limit(max_keys)
-            .select(*keys, F.lit(True).alias("_hot")))
-
-
-# Whether a hot-key list is empty only chooses between two plans with the
-# same result, so remembering it per set of input files within a session is
-# safe even if the files change; it saves the sampling job when several
-# reports read the same exports. Inputs not read from files are not kept.
-_SEEN: dict[tuple, bool] = {}
-
-
-def has_rows(df: DataFrame, params: tuple) -> bool:
-    """True when ``df`` has a row (remembered per input files and ``params``)."""
-    files = tuple(sorted(df.inputFiles()))
-    if not files:
-        return df.limit(1).count() > 0
-    key = (files, params)
-    if key not in _SEEN:
-        if len(_SEEN) > 256:
-            _SEEN.clear()
-        _SEEN[key] = df.limit(1).count() > 0
-    return _SEEN[key]

@@ -7,7 +7,7 @@ or, when the previous line was accepted with the same type, the later of its
 time and the previous expiry plus the term (early renewals stack).
 
 The walk is sequential, but it has a closed form that Spark evaluates with
-window functions over one shuffle by member:
+window functions:
 
 * A fee under five minutes after its predecessor is an *echo*; every other
   line starts a *burst*. Along a burst acceptance alternates, starting from
@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
 from tooltally.functions.parsing import file_year
-from tooltally.operators.ordered import (
-    forward_fill, has_rows, hot_keys, lag_across, ordered_rank, running_sum, segmented_max,
-)
 
 # Term of each paying membership type, in days.
 TERM_DAYS = {
@@ -62,112 +59,97 @@ def membership_lines(ledger: DataFrame) -> DataFrame:
             .withColumn("file_rank", file_year(F.col("source_file"))))
 
 
-def _accept(lines: DataFrame) -> DataFrame:
-    walk = Window.partitionBy("member_id").orderBy("ts", "file_rank", "line_no")
-    upto = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    secs = tf.epoch_seconds("ts")
-    prev = F.lag(secs).over(walk)
-    echo = (F.col("transaction_type") == FEE) & prev.isNotNull() & ((secs - prev) < ECHO_SECONDS)
-    staged = (lines.withColumn("_t", secs).withColumn("_echo", echo)
-              .withColumn("_idx", F.row_number().over(walk)))
-    staged = (staged
-              .withColumn("_burst_start", F.max(F.when(~F.col("_echo"), F.col("_idx"))).over(upto))
-              .withColumn("_first_ok", F.last(F.when(~F.col("_echo"), ~F.col("skip_change")), ignorenulls=True)
-                          .over(upto)))
-    odd = ((F.col("_idx") - F.col("_burst_start")) % 2) == 1
-    return staged.withColumn("accepted", F.when(odd, ~F.col("_first_ok")).otherwise(F.col("_first_ok")))
-
-
-def _expiries(accepted: DataFrame, order: list[str], prev_rows: Window) -> DataFrame:
-    """Expiry of accepted lines; ``prev_rows`` decides what 'previous' is."""
-    same_run = (F.lag("accepted").over(prev_rows).eqNullSafe(F.lit(True))
-                & F.lag("membership_type").over(prev_rows).eqNullSafe(F.col("membership_type")))
-    starts = F.col("accepted") & ~same_run
-    upto = prev_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (accepted.withColumn("_run_start", F.when(starts, 1).otherwise(0))
-            .withColumn("_run", F.sum("_run_start").over(upto))
-            .filter("accepted"))
-    in_run = Window.partitionBy("member_id", "_run").orderBy(*order)
-    run_upto = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s = F.sum("term").over(run_upto)
-    runs = runs.withColumn("_s", s).withColumn("_base", F.col("_t") - (F.col("_s") - F.col("term")))
-    expires = F.col("_s") + F.max("_base").over(run_upto)
-    return runs.withColumn("expires", tf.from_epoch_seconds(expires)).select(*LOG_COLUMNS)
-
-
-# A member is walked in yearly blocks when a sample suggests they hold a large
-# share of the membership lines (see ``tooltally.operators.ordered.hot_keys``).
-HOT_SAMPLE_FRACTION = 0.001
-HOT_MIN_SAMPLED = 50
-HOT_MAX_KEYS = 1000
-
-
-def renewal_log(ledger: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
-                min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
+def renewal_log(ledger: DataFrame) -> DataFrame:
     """One row per accepted membership line with its expiry. A skipped line
     clears the state, so the next line starts from its own time."""
-    return _renewals(ledger, False, fraction, min_sampled, max_keys)
+    return _walk(membership_lines(ledger), carry=False)
 
 
-def renewal_log_carry(ledger: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
-                      min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
+def renewal_log_carry(ledger: DataFrame) -> DataFrame:
     """As :func:`renewal_log`, but an accepted line is compared with the
     latest earlier *accepted* line, so a skipped echo between them does not
     forfeit the time left on the previous term."""
-    return _renewals(ledger, True, fraction, min_sampled, max_keys)
-
-
-def _renewals(ledger: DataFrame, carry: bool, fraction: float, min_sampled: int, max_keys: int) -> DataFrame:
-    lines = membership_lines(ledger)
-    hot = hot_keys(lines, ["member_id"], fraction, min_sampled, max_keys)
-    if has_rows(hot, ("members", fraction, min_sampled, max_keys)):
-        return _walk_in_blocks(lines, hot, carry)
-    order = ["ts", "file_rank", "line_no"]
-    walk = Window.partitionBy("member_id").orderBy(*order)
-    accepted = _accept(lines)
-    return _expiries(accepted.filter("accepted") if carry else accepted, order, walk)
-
-
-def _walk_in_blocks(lines: DataFrame, hot: DataFrame, carry: bool) -> DataFrame:
-    """The same walk with hot members split into yearly blocks.
-
-    Every step of the closed form is a scan along the member's lines: the
-    previous line's time (echoes), the position and rule of the latest
-    non-echo line (acceptance), the previous line's acceptance and type (run
-    starts), the running sum of terms G and the running maximum, restarted
-    at each run start, of time - G + term; expiry is G plus that maximum.
-    Each scan runs per (member, year) block with a carry-in from a small
-    per-block summary (``tooltally.operators.ordered``).
+    return _walk(membership_lines(ledger), carry=True)
+
+
+def _walk(lines: DataFrame, carry: bool) -> DataFrame:
+    """The walk's closed form, computed for each year of a member on its own.
+
+    What a year needs to know of the years before it comes from two summaries
+    with one row per member and year: whether the line before it was accepted
+    (an echo may cross midnight on 31 December), and type and expiry of the
+    latest accepted line.
     """
-    part = ["member_id"]
-    order = [F.col("ts"), F.col("file_rank"), F.col("line_no")]
-    key = F.struct("ts", "file_rank", "line_no")
-    x = (lines.join(F.broadcast(hot), "member_id", "left")
-         .withColumn("_year", F.when(F.col("_hot").isNotNull(), F.year("ts")).otherwise(F.lit(0)))
-         .withColumn("_t", tf.epoch_seconds("ts")))
-    blocks = [F.col("_year")]
-    x = lag_across(x, "_t", order, blocks, key, "_prev_t", part)
-    x = x.withColumn("_echo", (F.col("transaction_type") == FEE) & F.col("_prev_t").isNotNull()
-                     & ((F.col("_t") - F.col("_prev_t")) < ECHO_SECONDS))
-    x = ordered_rank(x, order, blocks, out="_idx", partition=part)
-    x = x.withColumn("_start", F.when(~F.col("_echo"), F.struct(F.col("_idx").alias("i"),
-                                                                 (~F.col("skip_change")).alias("ok"))))
-    x = forward_fill(x, "_start", order, blocks, key, partition=part)
-    odd = ((F.col("_idx") - F.col("_start.i")) % 2) == 1
-    x = x.withColumn("accepted", F.when(odd, ~F.col("_start.ok")).otherwise(F.col("_start.ok")))
+    part = ["member_id", "_year"]
+    walk = Window.partitionBy(*part).orderBy("ts", "file_rank", "line_no")
+    upto = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = _accept(lines.withColumn("_year", F.year("ts")).withColumn("_t", tf.epoch_seconds("ts")), part, walk)
     if carry:
-        acc = x.filter("accepted")
-        acc = lag_across(acc, "membership_type", order, blocks, key, "_prev_type", part)
-        acc = acc.withColumn("_run_start", ~F.coalesce(F.col("_prev_type") == F.col("membership_type"), F.lit(False)))
-    else:
-        x = x.withColumn("_state", F.struct(F.col("accepted").alias("ok"), F.col("membership_type").alias("type")))
-        x = lag_across(x, "_state", order, blocks, key, "_prev_state", part)
-        same_run = F.col("_prev_state.ok") & (F.col("_prev_state.type") == F.col("membership_type"))
-        acc = x.filter("accepted").withColumn("_run_start", ~F.coalesce(same_run, F.lit(False)))
-    acc = running_sum(acc, "term", order, blocks, partition=part, out="_g")
-    acc = acc.withColumn("_v", F.col("_t") - F.col("_g") + F.col("term"))
-    acc = segmented_max(acc, "_v", "_run_start", order, blocks, key, "_m", part)
-    return acc.withColumn("expires", tf.from_epoch_seconds(F.col("_g") + F.col("_m"))).select(*LOG_COLUMNS)
+        x = x.filter("accepted").withColumn("_before_ok", F.lit(True))
+    before = F.lag("accepted").over(walk)
+    same_run = before & (F.lag("membership_type").over(walk) == F.col("membership_type"))
+    x = (x.withColumn("_run_start", F.when(same_run, 0).otherwise(1))
+         .withColumn("_opens", before.isNull() & F.col("_before_ok"))
+         .filter("accepted")
+         .withColumn("_run", F.sum("_run_start").over(upto)))
+    run_upto = (Window.partitionBy(*part, "_run").orderBy("_idx")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.withColumn("_s", F.sum("term").over(run_upto))
+    x = x.withColumn("_m", F.max(F.col("_t") - (F.col("_s") - F.col("term"))).over(run_upto))
+    x = x.join(_carried_expiry(x, part), part)
+    expires = F.col("_s") + F.greatest("_m", F.when(F.col("_run") == 1, F.col("_carried")))
+    return x.withColumn("expires", tf.from_epoch_seconds(expires)).select(*LOG_COLUMNS)
+
+
+def _years_before() -> Window:
+    return Window.partitionBy("member_id").orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _accept(x: DataFrame, part: list[str], walk: Window) -> DataFrame:
+    """Add ``accepted``, the position ``_idx`` in the year, and ``_before_ok``:
+    whether the last line of the years before was accepted."""
+    upto = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fee = F.col("transaction_type") == FEE
+    echo = fee & F.coalesce(F.col("_t") - F.lag("_t").over(walk) < ECHO_SECONDS, F.lit(False))
+    x = x.withColumn("_echo", echo).withColumn("_idx", F.row_number().over(walk))
+    start = F.when(~F.col("_echo"), F.struct(F.col("_idx").alias("i"), (~F.col("skip_change")).alias("ok")))
+    x = x.withColumn("_burst", F.last(start, ignorenulls=True).over(upto))
+    odd = (F.col("_idx") - F.col("_burst.i")) % 2 == 1
+    x = x.withColumn("accepted", F.col("_burst.ok") != odd)
+    # A year's first burst may go on from the year before; if the line before
+    # it was accepted, its decisions are the other way round.
+    years = x.groupBy(*part).agg(
+        F.min("_t").alias("_from"), F.max("_t").alias("_to"), F.min_by(fee, "_idx").alias("_fee"),
+        F.max_by("accepted", "_idx").alias("ok"), (F.max("_burst.i") == 1).alias("one_burst"))
+    gap = F.col("_from") - F.lag("_to").over(Window.partitionBy("member_id").orderBy("_year"))
+    years = years.withColumn("linked", F.coalesce(F.col("_fee") & (gap < ECHO_SECONDS), F.lit(False)))
+    before_ok = F.aggregate(
+        F.collect_list(F.struct("ok", "one_burst", "linked")).over(_years_before()), F.lit(False),
+        lambda ok, year: year["ok"] != (year["one_burst"] & year["linked"] & ok))
+    x = x.join(years.select(*part, "linked", before_ok.alias("_before_ok")), part)
+    turned = (F.col("_burst.i") == 1) & F.col("linked") & F.col("_before_ok")
+    return x.withColumn("accepted", F.col("accepted") != turned)
+
+
+def _carried_expiry(x: DataFrame, part: list[str]) -> DataFrame:
+    """Per member and year, the expiry that its first run goes on from, or null."""
+    years = x.groupBy(*part).agg(
+        F.max("_opens").alias("opens"), F.min_by("membership_type", "_idx").alias("first_type"),
+        F.max_by("membership_type", "_idx").alias("last_type"), F.max("_run").alias("runs"),
+        F.max_by("_s", "_idx").alias("s"), F.max_by("_m", "_idx").alias("m"))
+
+    def carried(latest: Column, year) -> Column:
+        return F.when(year["opens"] & (year["first_type"] == latest["type"]), latest["expires"])
+
+    def after(latest: Column, year: Column) -> Column:
+        goes_on = F.when(year["runs"] == 1, carried(latest, year))
+        return F.struct(year["last_type"].alias("type"), (year["s"] + F.greatest(year["m"], goes_on)).alias("expires"))
+
+    none = F.struct(F.lit(None).cast("string").alias("type"), F.lit(None).cast("bigint").alias("expires"))
+    summary = F.struct("opens", "first_type", "last_type", "runs", "s", "m")
+    latest = F.aggregate(F.collect_list(summary).over(_years_before()), none, after)
+    return (years.withColumn("_latest", latest)
+            .select(*part, carried(F.col("_latest"), {c: F.col(c) for c in ("opens", "first_type")}).alias("_carried")))
 
 
 def trailing_renewal_rate(log: DataFrame, as_of, start: str = "2018-01-30",
@@ -204,3 +186,38 @@ def trailing_renewal_rate(log: DataFrame, as_of, start: str = "2018-01-30",
         F.coalesce("renewed", F.lit(0)).cast("bigint").alias("renewed"))
     return out.withColumn("rate", F.coalesce(F.try_divide(F.col("renewed").cast("double"),
                                                           F.col("cohort").cast("double")), F.lit(0.0)))
+
+
+def membership_movement(log: DataFrame, as_of) -> DataFrame:
+    """Active members at each month start up to ``as_of``, and how many joined,
+    came back or lapsed since the month start before.
+
+    A member is active when the expiry of their latest log row is still ahead.
+    Only the last row of a member and month can count at a month start, so
+    the log shrinks to those rows before members are followed over time.
+    """
+    last = F.trunc(tf.ntz(as_of), "month")
+    month = F.add_months(tf.month_start("ts"), 1)
+    latest = log.groupBy("member_id", month.alias("start")).agg(
+        F.max_by("expires", F.struct("ts", file_year(F.col("source_file")), "line_no")).alias("expires"))
+    walk = Window.partitionBy("member_id").orderBy("start")
+    paid = tf.month_start(F.col("expires") - F.expr("INTERVAL 1 MICROSECOND"))
+    end = F.least(F.add_months(F.lead("start").over(walk), -1), paid, last)
+    spans = latest.withColumn("end", end).filter("start <= end")
+    gap_before = F.lag("end").over(walk) < F.add_months("start", -1)
+    goes_on = F.coalesce(F.lead("start").over(walk) == F.add_months("end", 1), F.lit(False))
+    kind = F.when(F.lag("end").over(walk).isNull(), "joined").when(gap_before, "returned")
+    moves = spans.select(F.array(
+        F.struct(F.col("start").alias("month"), kind.alias("kind")),
+        F.struct(F.add_months("end", 1).alias("month"), F.when(~goes_on, "lapsed").alias("kind"))).alias("m"))
+    kinds = ["joined", "returned", "lapsed"]
+    counts = (moves.select(F.inline("m")).filter("kind is not null")
+              .groupBy("month").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kinds]))
+    spine = log.agg(F.add_months(tf.month_start(F.min("ts")), 1).alias("first")).select(
+        F.explode(tf.month_spine(F.col("first"), last)).alias("month"))
+    full = spine.join(counts, "month", "left").select(
+        "month", *[F.coalesce(k, F.lit(0)).cast("bigint").alias(k) for k in kinds])
+    # One row a month: the running total is small however many members there are.
+    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return full.select("month", F.sum(F.col("joined") + F.col("returned") - F.col("lapsed")).over(upto).alias("active"),
+                       *kinds)

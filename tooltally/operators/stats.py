@@ -13,34 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tooltally.functions.stats import exact_percentiles, truncate6
-from tooltally.operators.ordered import has_rows, running_sum
+from tooltally.functions.stats import truncate6
+from tooltally.operators.ordered import running_sum
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]
-# A group whose distinct values exceed this is not merged in one task: its
-# percentiles come from ranks computed over value ranges in parallel.
-MAX_DISTINCT_PER_TASK = 1_000_000
+# Value ranges that the ranks of a group are computed over in parallel.
 RANGES_PER_GROUP = 32
 
 
-def group_percentiles(hist: DataFrame, keys: list[str], ps: Sequence[float],
-                      max_distinct: int = MAX_DISTINCT_PER_TASK, label: str = "") -> DataFrame:
+def group_percentiles(hist: DataFrame, keys: list[str], ps: Sequence[float]) -> DataFrame:
     """Exact percentiles (linear interpolation at rank (n - 1)·p) per group
     from a histogram with value ``_v`` and count ``_c``; returns the keys,
     ``n`` and the array ``p``.
 
-    Groups with few distinct values use Spark's ``percentile`` (a mergeable
-    value -> count map). When some group has more than ``max_distinct``
-    distinct values, every group is instead cut into value ranges at
-    approximate quantiles, cumulative counts are computed per range with a
-    carried-in total, and each target rank is read from the value whose
-    count interval holds it, so no task holds a whole group.
+    Every group is cut into value ranges at approximate quantiles, cumulative
+    counts are computed per range with a carried-in total, and each target
+    rank is read from the value whose count interval holds it, so no task
+    holds a whole group.
     """
-    widest = (hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
-              .filter(F.col("_d") > max_distinct))
-    if not has_rows(widest, ("percentile groups", label, tuple(keys), max_distinct)):
-        return hist.groupBy(*keys).agg(
-            F.sum("_c").alias("n"), exact_percentiles(F.col("_v"), list(ps), F.col("_c")).alias("p"))
     cuts = [i / RANGES_PER_GROUP for i in range(1, RANGES_PER_GROUP)]
     sizes = hist.groupBy(*keys).agg(
         F.sum("_c").alias("n"), F.percentile_approx("_v", cuts, 1000).alias("_cuts"))
@@ -72,8 +62,7 @@ def _histogram(df: DataFrame, by: Sequence[str], value: Column) -> tuple[DataFra
     return hist, keys
 
 
-def describe(df: DataFrame, by: Sequence[str], value: Column, ps: Sequence[float],
-             max_distinct: int = MAX_DISTINCT_PER_TASK) -> DataFrame:
+def describe(df: DataFrame, by: Sequence[str], value: Column, ps: Sequence[float]) -> DataFrame:
     """Per group: ``n``, ``mean``, ``std`` (sample; null for one value),
     ``min``, ``max`` and ``p`` = array of exact percentiles."""
     hist, keys = _histogram(df, by, value)
@@ -83,7 +72,7 @@ def describe(df: DataFrame, by: Sequence[str], value: Column, ps: Sequence[float
     # computed in a second pass over the (small) distinct values to stay
     # numerically stable.
     first = (hist.groupBy(*keys).agg(mean.alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"))
-             .join(group_percentiles(hist, keys, ps, max_distinct, str(value)), keys))
+             .join(group_percentiles(hist, keys, ps), keys))
     spread = (hist.join(first.select(*keys, "mean", "n"), keys)
               .groupBy(*keys).agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss")))
     out = first.join(spread, keys).withColumn(
@@ -91,13 +80,12 @@ def describe(df: DataFrame, by: Sequence[str], value: Column, ps: Sequence[float
     return out.drop("_ss") if by else out.drop("_ss", "_all")
 
 
-def box_stats(df: DataFrame, by: Sequence[str], value: Column,
-              max_distinct: int = MAX_DISTINCT_PER_TASK) -> DataFrame:
+def box_stats(df: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     """Box-plot figures per group: quartiles, whiskers at the furthest values
     within 1.5 × IQR of the box, the count of values beyond them, and ``n``."""
     hist, keys = _histogram(df, by, value)
     v, c = F.col("_v"), F.col("_c")
-    quart = group_percentiles(hist, keys, [0.25, 0.5, 0.75], max_distinct, str(value))
+    quart = group_percentiles(hist, keys, [0.25, 0.5, 0.75])
     quart = quart.select(*keys, "n", F.col("p")[0].alias("q1"), F.col("p")[1].alias("median"),
                          F.col("p")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")

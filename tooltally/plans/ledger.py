@@ -55,3 +55,8 @@ def member_lookup(spark: SparkSession, base: str, member: str = "1") -> DataFram
 def ledger_parse_errors(spark: SparkSession, base: str) -> DataFrame:
     """Ledger money values that do not parse, one row per bad value."""
     return cleaning.ledger_parse_errors(tables.ledger(spark, base))
+
+
+def membership_movement(spark: SparkSession, base: str, as_of: str = common.AS_OF) -> DataFrame:
+    """Active memberships per month, with members who joined, came back or lapsed."""
+    return ren.membership_movement(ren.renewal_log(common.typed_ledger(spark, base)), as_of)

@@ -154,3 +154,22 @@ SELECT m.month, CAST(count(r.member_id) AS BIGINT) AS cohort,
        coalesce(count(r.member_id) FILTER (WHERE r.renewed) / nullif(count(r.member_id), 0), 0) AS rate
 FROM m LEFT JOIN r USING (month) GROUP BY m.month
 """
+
+# Every member is judged at every month start.
+MEMBERSHIP_MOVEMENT_SQL = f"""
+WITH log AS (SELECT *, CASE WHEN regexp_extract(source_file, '([0-9]{{4}})', 1) <> ''
+                       THEN CAST(regexp_extract(source_file, '([0-9]{{4}})', 1) AS INTEGER) ELSE 9999 END AS file_rank
+             FROM ({RENEWAL_LOG_SQL})),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(ts)) + INTERVAL 1 MONTH, TIMESTAMP '2025-01-01',
+                                         INTERVAL 1 MONTH)) AS t FROM log),
+state AS (SELECT t, member_id, arg_max(expires, (ts, file_rank, line_no)) > t AS active
+          FROM months JOIN log ON ts < t GROUP BY t, member_id),
+steps AS (SELECT t, active, coalesce(lag(active) OVER w, false) AS was,
+                 coalesce(bool_or(active) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS ever
+          FROM state WINDOW w AS (PARTITION BY member_id ORDER BY t))
+SELECT CAST(t AS DATE) AS month, count(*) FILTER (WHERE active) AS active,
+       count(*) FILTER (WHERE active AND NOT ever) AS joined,
+       count(*) FILTER (WHERE active AND ever AND NOT was) AS returned,
+       count(*) FILTER (WHERE was AND NOT active) AS lapsed
+FROM months LEFT JOIN steps USING (t) GROUP BY t
+"""

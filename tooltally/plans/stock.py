@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tooltally.operators import inventory as inv_ops
+from tooltally.operators import planning
 from tooltally.plans import common
 
 
@@ -83,3 +84,19 @@ def maintenance_priority(spark: SparkSession, base: str, as_of: str = common.AS_
     """Items waiting for repair, most needed first."""
     return inv_ops.maintenance_priority(common.inventory(spark, base), _labelled(spark, base),
                                         common.loans(spark, base), as_of)
+
+
+def item_scorecard(spark: SparkSession, base: str, as_of: str = common.AS_OF) -> DataFrame:
+    """Loans, days out, fees and replacement cost of every item."""
+    return planning.item_scorecard(common.inventory(spark, base), common.loans(spark, base),
+                                   common.typed_ledger(spark, base), common.item_costs(spark, base), as_of)
+
+
+def types_borrowed_together(spark: SparkSession, base: str) -> DataFrame:
+    """Item types that members take home in one checkout."""
+    return planning.types_borrowed_together(common.loans(spark, base), common.inventory(spark, base))
+
+
+def type_demand_forecast(spark: SparkSession, base: str, cutoff: str = "2024-01-01 00:00") -> DataFrame:
+    """Expected loans per item type and month in the year from ``cutoff``."""
+    return planning.type_demand_forecast(common.loans(spark, base), common.inventory(spark, base), cutoff)

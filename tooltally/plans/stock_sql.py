@@ -2,6 +2,7 @@
 ``tooltally.plans.stock``, over views named after the landed tables."""
 
 from tooltally.plans.activity_sql import LOANS_SQL
+from tooltally.plans.ledger_sql import TYPED_LEDGER_SQL
 from tooltally.plans.overdue_sql import INVENTORY_FLAGS_SQL
 
 # Taxonomy without its root row.
@@ -139,3 +140,35 @@ SELECT item_id, name, label_type, CAST(type_loans AS BIGINT) AS type_loans, CAST
        type_loans > 0 AND available = 0 AS no_stock
 FROM r
 """
+
+# Time out is counted over the gaps between neighbouring instants of an item.
+ITEM_SCORECARD_SQL = f"""
+WITH loans AS ({LOANS_SQL}), report_date AS (SELECT TIMESTAMP '2025-01-01' AS t),
+use AS (SELECT item_id, count(*) AS loans, count(DISTINCT member_id) AS borrowers, max(checked_out) AS last_checked_out
+        FROM loans GROUP BY item_id),
+spans AS (SELECT item_id, checked_out AS s, least(coalesce(checked_in, t), t) AS e FROM loans, report_date
+          WHERE checked_out < least(coalesce(checked_in, t), t)),
+covered AS (SELECT *, max(e) OVER (PARTITION BY item_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+            FROM spans),
+days AS (SELECT item_id, sum(greatest(epoch(e) - epoch(greatest(s, coalesce(seen, s))), 0)) / 86400.0 AS days_out
+         FROM covered GROUP BY item_id),
+fees AS (SELECT item_id, sum(payment_amount) AS fees FROM ({TYPED_LEDGER_SQL})
+         WHERE payment_method IS NOT NULL AND transaction_type IN ('Loan Fee', 'Late Fee') GROUP BY item_id),
+cost AS (SELECT item_id, max(estimated_cost) AS estimated_cost FROM item_costs GROUP BY item_id)
+SELECT item_id, name, item_type, coalesce(loans, 0) AS loans, coalesce(borrowers, 0) AS borrowers, last_checked_out,
+       coalesce(days_out, 0) AS days_out, coalesce(fees, 0) AS fees, estimated_cost
+FROM inventory LEFT JOIN use USING (item_id) LEFT JOIN days USING (item_id) LEFT JOIN fees USING (item_id)
+     LEFT JOIN cost USING (item_id)
+"""
+
+TYPES_BORROWED_TOGETHER_SQL = f"""
+WITH lines AS (SELECT DISTINCT member_id, checked_out, item_type FROM ({LOANS_SQL}) LEFT JOIN inventory USING (item_id)),
+typed AS (SELECT * FROM lines WHERE item_type IS NOT NULL),
+single AS (SELECT item_type, count(*) AS n FROM typed GROUP BY item_type),
+pairs AS (SELECT a.item_type AS type_a, b.item_type AS type_b, count(*) AS checkouts
+          FROM typed a JOIN typed b USING (member_id, checked_out) WHERE a.item_type < b.item_type GROUP BY 1, 2)
+SELECT type_a, type_b, checkouts, a.n AS checkouts_a, b.n AS checkouts_b,
+       checkouts * (SELECT count(*) FROM (SELECT DISTINCT member_id, checked_out FROM lines))
+       / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM pairs JOIN single a ON a.item_type = type_a JOIN single b ON b.item_type = type_b
+"""

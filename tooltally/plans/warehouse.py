@@ -221,11 +221,6 @@ def refresh_store(spark: SparkSession, store: str, segments: DataFrame | None =
     return loans
 
 
-def stored_rows(spark: SparkSession, store: str, name: str = "segments") -> DataFrame:
-    """The newest stored version of every export file of ``name``."""
-    return spark.read.parquet(*sinks.current_paths(spark, store, f"{name}/"))
-
-
 def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
 

@@ -37,10 +37,11 @@ INVENTORY_HEADERS = {
     "Image": "image",
     "Description": "description",
     "Admin Notes": "admin_notes",
+    "Brand": "brand",
 }
 
 # Export header -> column name, for the item taxonomy export.
-ITEM_TYPE_HEADERS = {"Type": "item_type", "Parent Type": "parent_type"}
+ITEM_TYPE_HEADERS = {"Type": "item_type", "Parent Type": "parent_type", "Full Hierarchy": "full_hierarchy"}
 
 MEMBER_DATES = ["created", "activated", "last_changed", "expiration"]
 INVENTORY_TIMES = ["date_created", "date_last_edited", "date_last_updated", "date_purchased"]
@@ -68,7 +69,7 @@ def type_inventory(raw: DataFrame) -> DataFrame:
 def type_item_types(raw: DataFrame) -> DataFrame:
     """Taxonomy rows in export order; ``line_no`` keeps the order, so the
     first row (the root) can be recognised."""
-    return raw.select("item_type", "parent_type", F.lit(None).cast("string").alias("full_hierarchy"), "line_no")
+    return raw.select("item_type", "parent_type", "full_hierarchy", "line_no")
 
 
 def type_segments(raw: DataFrame) -> DataFrame:

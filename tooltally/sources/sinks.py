@@ -14,33 +14,52 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LOG = "_commits"
 
 
+def new_version(root: str, name: str) -> str:
+    """A folder for a new version of ``name``; later versions sort after earlier ones."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/{name}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit log, or None before the first commit; other errors are raised."""
+    try:
+        return spark.read.parquet(f"{root.rstrip('/')}/{LOG}")
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def replace_table(df: DataFrame, root: str, name: str,
                   partition_by: Sequence[str] | None = None) -> str:
     """Write ``df`` as the new current version of table ``name``; return its path."""
     spark = df.sparkSession
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{name}/version={version}"
+    path = new_version(root, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    entry = spark.createDataFrame([(name, version, path)], "table string, version string, path string")
-    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG}")
+    commit(spark, root, name, path)
     return path
 
 
+def commit(spark: SparkSession, root: str, name: str, path: str) -> None:
+    """Make the fully written version at ``path`` the current one of ``name``."""
+    entry = spark.createDataFrame([(name, path.rpartition("version=")[2], path)], "table string, version string, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG}")
+
+
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of ``name``, or None."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/{LOG}")
-    except Exception:
+    log = _log(spark, root)
+    if log is None:
         return None
     row = (log.filter(F.col("table") == name)
            .orderBy(F.col("version").desc()).select("path").limit(1).collect())
@@ -54,20 +73,11 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def committed_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Newest version and path of every table in the warehouse."""
-    log = spark.read.parquet(f"{root.rstrip('/')}/{LOG}")
-    newest = Window.partitionBy("table").orderBy(F.col("version").desc())
-    return (log.withColumn("_n", F.row_number().over(newest))
-            .filter("_n = 1").drop("_n"))
-
-
 def current_paths(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Paths of the newest committed version of every table whose name
     starts with ``prefix`` (one per table, so bounded by the table count)."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/{LOG}")
-    except Exception:
+    log = _log(spark, root)
+    if log is None:
         return []
     newest = Window.partitionBy("table").orderBy(F.col("version").desc())
     rows = (log.filter(F.col("table").startswith(prefix))

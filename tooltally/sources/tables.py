@@ -47,11 +47,3 @@ def loan_segments(spark: SparkSession, base: str) -> DataFrame:
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ledger", LEDGER_COLUMNS)
-
-
-def members(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "members")
-
-
-def inventory(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "inventory")
