@@ -3,6 +3,7 @@ rebuild and the member-table updates."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -149,3 +150,25 @@ def test_published_figures_equal_the_reports(spark, sf_dir):
     # Reports come from the stored tables alone: no chaining of segments.
     plan = publish.stored_reports(spark, root)["return_success_rate"]._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_refresh_replaces_only_the_files_it_brings(spark, tmp_path):
+    store = f"{tmp_path}/store"
+    kind = ("member_id string, item_id bigint, checked_out timestamp_ntz, checked_in timestamp_ntz, "
+            "due_date timestamp_ntz, source_file string, line_no bigint")
+
+    def refresh(rows, **options):
+        segments = spark.createDataFrame(rows, kind)
+        return sorted((r.item_id, r.checked_in) for r in warehouse.refresh_store(spark, store, segments=segments, **options).collect())
+
+    day = dt.datetime(2023, 5, 1, 18)
+    week = dt.timedelta(days=7)
+    old = ("m", 1, day, day + week, day + week, "loans 100%/2022.csv", 1)
+    new = ("m", 2, day, day + week, day + week, "loans-2023.csv", 1)
+    open_loan = ("m", 3, day, None, day + week, "loans-checked-out.csv", 1)
+    assert refresh([old, new, open_loan]) == [(1, day + week), (2, day + week), (3, None)]
+    # The item came back: the year's file holds it now, and the snapshot of open loans is empty.
+    back = ("m", 3, day, day + week, day + week, "loans-2023.csv", 2)
+    for _ in range(2):
+        got = refresh([new, back], replace_files=["loans-checked-out.csv"])
+        assert got == [(1, day + week), (2, day + week), (3, day + week)]

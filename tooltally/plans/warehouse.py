@@ -9,6 +9,7 @@ previous version readable and a rerun gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Iterable
 
@@ -192,6 +193,23 @@ def reassign_overdue_members(spark: SparkSession, base: str, as_of: str = common
     return _update_members(mem.reassign_members(_members(spark, base, root, stored), listed), root)
 
 
+def _replace_files(batch: DataFrame, store: str, name: str, also: Iterable[str] = ()) -> None:
+    """Write ``batch`` in one pass with a folder for each export file, then make
+    all of them current together; files named in ``also`` without rows become empty."""
+    path = sinks.new_version(store, name)
+    # File names may hold characters that folders cannot, so folders are named by their hash.
+    batch.withColumn("file_key", F.md5("source_file")).write.partitionBy("file_key").parquet(path)
+    written = batch.sparkSession.read.schema(batch.schema).parquet(path).select("source_file").distinct()
+    # One name per export file: a handful per batch.
+    paths = {r["source_file"]: f"{path}/file_key={hashlib.md5(r['source_file'].encode()).hexdigest()}"
+             for r in written.collect()}
+    emptied = set(also) - set(paths)
+    if emptied:
+        batch.limit(0).write.parquet(f"{path}-empty")
+        paths |= dict.fromkeys(emptied, f"{path}-empty")
+    sinks.commit_all(batch.sparkSession, store, {f"{name}/{file}": p for file, p in paths.items()})
+
+
 def refresh_store(spark: SparkSession, store: str, segments: DataFrame | None = None,
                   ledger: DataFrame | None = None, replace_files: Iterable[str] = ()) -> DataFrame:
     """Bring the stored exports up to date with newly landed files.
@@ -208,14 +226,11 @@ def refresh_store(spark: SparkSession, store: str, segments: DataFrame | None =
     and nothing already stored is deleted.
     """
     store = store.rstrip("/")
-    for name, batch in (("segments", segments), ("ledger", ledger)):
-        if batch is None:
-            continue
-        # One name per export file: a handful per batch.
-        files = {r["source_file"] for r in batch.select("source_file").distinct().collect()}
-        for f in sorted(files | set(replace_files if name == "segments" else ())):
-            sinks.replace_table(batch.filter(F.col("source_file") == f), store, f"{name}/{f}")
-    stored = spark.read.parquet(*sinks.current_paths(spark, store, "segments/"))
+    if segments is not None:
+        _replace_files(segments, store, "segments", replace_files)
+    if ledger is not None:
+        _replace_files(ledger, store, "ledger")
+    stored = spark.read.parquet(*sinks.current_tables(spark, store, "segments/").values())
     loans = write_loans(loan_ops.consolidate_loans(stored), store)
     sinks.replace_table(loan_ops.build_checkouts(loans), store, "checkouts")
     return loans

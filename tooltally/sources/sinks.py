@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG = "_commits"
@@ -52,8 +52,14 @@ def replace_table(df: DataFrame, root: str, name: str,
 
 def commit(spark: SparkSession, root: str, name: str, path: str) -> None:
     """Make the fully written version at ``path`` the current one of ``name``."""
-    entry = spark.createDataFrame([(name, path.rpartition("version=")[2], path)], "table string, version string, path string")
-    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG}")
+    commit_all(spark, root, {name: path})
+
+
+def commit_all(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """As :func:`commit` for several tables, which become current together."""
+    entries = [(name, path.rpartition("version=")[2], path) for name, path in paths.items()]
+    log = spark.createDataFrame(entries, "table string, version string, path string")
+    log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG}")
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
@@ -73,14 +79,12 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def current_paths(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Paths of the newest committed version of every table whose name
-    starts with ``prefix`` (one per table, so bounded by the table count)."""
+def current_tables(spark: SparkSession, root: str, prefix: str, after: str = "") -> dict[str, str]:
+    """Path of the newest committed version of every table whose name starts
+    with ``prefix`` and sorts behind ``after``, in the order of names."""
     log = _log(spark, root)
     if log is None:
-        return []
-    newest = Window.partitionBy("table").orderBy(F.col("version").desc())
-    rows = (log.filter(F.col("table").startswith(prefix))
-            .withColumn("_n", F.row_number().over(newest)).filter("_n = 1")
-            .select("path").collect())
-    return sorted(r["path"] for r in rows)
+        return {}
+    rows = (log.filter(F.col("table").startswith(prefix) & (F.col("table") > after))
+            .groupBy("table").agg(F.max_by("path", "version").alias("path")).collect())
+    return {r["table"]: r["path"] for r in sorted(rows)}
