@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tooltally.operators import members as mem
-from tooltally.plans import common, warehouse
+from tooltally.plans import activity, common, overdue, warehouse
 from tooltally.sources import sinks, tables
 
 
@@ -172,3 +172,17 @@ def test_refresh_replaces_only_the_files_it_brings(spark, tmp_path):
     for _ in range(2):
         got = refresh([new, back], replace_files=["loans-checked-out.csv"])
         assert got == [(1, day + week), (2, day + week), (3, day + week)]
+
+
+def test_reports_read_stored_loans_when_told_to(spark, small_dir, tmp_path):
+    reports = (activity.monthly_activity, overdue.recent_overdue_rates)
+    chained = [sorted(map(tuple, report(spark, small_dir).collect()), key=str) for report in reports]
+    warehouse.ingest_loans(spark, small_dir, f"{tmp_path}/warehouse")
+    spark.conf.set(common.STORED_LOANS, f"{tmp_path}/warehouse")
+    try:
+        for report, want in zip(reports, chained):
+            df = report(spark, small_dir)
+            assert not any("loan_segments" in f for f in df.inputFiles())
+            assert sorted(map(tuple, df.collect()), key=str) == want
+    finally:
+        spark.conf.unset(common.STORED_LOANS)

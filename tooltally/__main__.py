@@ -3,10 +3,11 @@
     python -m tooltally land EXPORTS_FOLDER LANDED_FOLDER
     python -m tooltally build LANDED_FOLDER WAREHOUSE_FOLDER
     python -m tooltally report activity.monthly_activity LANDED_FOLDER [--as-of "2025-01-01 00:00"]
-        [--csv OUTPUT_FOLDER]
+        [--csv OUTPUT_FOLDER] [--stored WAREHOUSE_FOLDER]
 
 A report is named by its module and function in ``tooltally.plans``. Without
 ``--csv`` the result is printed; with it, written as one headed CSV file.
+With ``--stored`` it reads the loans and checkouts that ``build`` wrote.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import importlib
 import inspect
 import sys
 
+from tooltally.plans.common import STORED_LOANS
 from tooltally.session import build_session
 
 PLAN_MODULES = ("activity", "ledger", "overdue", "people", "report", "stock", "warehouse")
@@ -48,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("landed")
     rep.add_argument("--as-of", default=None)
     rep.add_argument("--csv", default=None)
+    rep.add_argument("--stored", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session("tooltally", master=args.master)
@@ -62,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         build_warehouse(spark, args.landed, target=args.warehouse).show(truncate=False)
     else:
         fn = resolve(args.name)
+        if args.stored:
+            spark.conf.set(STORED_LOANS, args.stored)
         kwargs = {}
         if args.as_of is not None and "as_of" in inspect.signature(fn).parameters:
             kwargs["as_of"] = args.as_of

@@ -10,16 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tooltally.operators import cleaning, loans as loan_ops
-from tooltally.sources import tables
+from tooltally.sources import sinks, tables
 
 AS_OF = "2025-01-01 00:00"
+#: Session setting: a warehouse folder whose loans and checkouts every report reads, so that they are chained only once.
+STORED_LOANS = "tooltally.loans.warehouse"
 
 
 def loans(spark: SparkSession, base: str) -> DataFrame:
+    """Loans chained from the landed segments, or the stored ones of the
+    warehouse that the session setting ``STORED_LOANS`` names."""
+    root = spark.conf.get(STORED_LOANS, None)
+    if root:
+        return sinks.read_current(spark, root, "loans").select(*loan_ops.LOAN_COLUMNS)
     return loan_ops.consolidate_loans(tables.loan_segments(spark, base))
 
 
 def checkouts(spark: SparkSession, base: str) -> DataFrame:
+    root = spark.conf.get(STORED_LOANS, None)
+    if root:
+        return sinks.read_current(spark, root, "checkouts")
     return loan_ops.build_checkouts(loans(spark, base))
 
 

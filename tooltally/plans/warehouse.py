@@ -78,7 +78,7 @@ def ingest_loans(spark: SparkSession, base: str, target: str | None = None) -> D
 
 def build_checkouts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Group loans into checkouts and write the ``checkouts`` table."""
-    return _store(common.checkouts(spark, base), _root(spark, target), "checkouts")
+    return _store(loan_ops.build_checkouts(common.loans(spark, base)), _root(spark, target), "checkouts")
 
 
 def ingest_ledger(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
