@@ -16,7 +16,7 @@ from tooltally.llm.tables import stored
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules, stricter ones if their source mostly fails."""
+    """Documents that pass the quality rules, stricter ones if their source clearly fails more than others."""
     return quality.judge(docs).where("kept").select(*docs.columns)
 
 

@@ -150,6 +150,17 @@ def test_poor_hosts_face_stricter_rules(spark):
     assert kept & {1, 2, 3} == {1, 3} and len(kept) == 202
 
 
+def test_ordinary_hosts_pass_no_menus_and_poor_hosts_stand_out(spark):
+    sound = " ".join(f"word{i}" for i in range(60))
+    menu = " | ".join(f"entry{i}" for i in range(40))
+    repeating = "\n".join([sound, "again", "again", "again"])
+    rows = [(i, "short" if i % 100 < (40 if i // 100 == 9 else 10) else sound, f"host{i // 100}") for i in range(1000)]
+    rows += [(2000 + i, text, f"host{host}") for i, (text, host) in enumerate([(menu, 0), (menu, 9), (repeating, 0), (repeating, 9)])]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert [r.doc_id for r in judged.where("kept and doc_id >= 2000").collect()] == [2002]
+    assert judged.where("kept and doc_id < 2000").count() == 9 * 90 + 60
+
+
 @pytest.mark.parametrize("tile", [neardup.TILE_SHINGLES, 150])
 def test_near_copies_equal_all_pairs(docs, rows, nothing, monkeypatch, tile):
     monkeypatch.setattr(neardup, "TILE_SHINGLES", tile)

@@ -2,8 +2,9 @@
 
 Each document is measured by simple rules. Failures are counted per host, and
 each host's failure rate is drawn towards the rate of all hosts, the more so the
-fewer documents it has. Documents of hosts that mostly fail must meet stricter
-limits; a sound document is kept wherever it comes from.
+fewer documents it has. Documents of hosts that clearly fail more often than the
+mean host must meet a stricter limit, and those of hosts that clearly fail less
+often a looser one; a sound document is kept wherever it comes from.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from tooltally.llm.textbytes import mixed, row_sums, shingles, spans_of_rows, te
 MIN_WORDS = 20
 #: Percent of words in repeated windows of eight words.
 MAX_REPEATED = 30
-#: Percent of symbols against characters in words, and of repeated lines; for any host, and for hosts that mostly fail.
-MAX_SYMBOLS, STRICT_SYMBOLS = 20, 5
+#: Percent of symbols against characters in words, and the looser limit for clean hosts.
+MAX_SYMBOLS, CLEAN_SYMBOLS = 5, 20
+#: Percent of repeated lines, and the stricter limit for poor hosts.
 MAX_DUP_LINES, STRICT_DUP_LINES = 60, 20
-#: Hosts above this drawn-in failure rate count as poor.
-POOR_HOST = 0.5
+#: A host is poor when its odds of failing are clearly more than this many times the mean host's, and clean when the mean host's are as clearly more than its own.
+ODDS = 2
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 IS_SYMBOL = np.zeros(256, bool)
@@ -84,10 +86,12 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def host_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Per ``host``: documents, failures, the failure rate drawn towards that of all hosts, and whether it is ``poor``.
+    """Per ``host``: documents, failures, the failure rate drawn towards that of all hosts, and whether it is ``poor`` or ``clean``.
 
     The prior is the beta distribution with the mean and spread of the hosts'
-    own rates. Documents without a host count as one host. ``docs`` come from ``measured``."""
+    own rates. A verdict must hold two standard deviations off the drawn-in rate,
+    so hosts with few documents seldom get one. Documents without a host count as
+    one host. ``docs`` come from ``measured``."""
     hosts = stored(docs.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("documents"), F.sum(F.col("failed").cast("long")).alias("failures")), "hosts")
     rate = F.col("failures") / F.col("documents")
@@ -97,16 +101,20 @@ def host_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     spread = max((seen["spread"] or 0.0) - mean * (1 - mean) * (seen["noise"] or 0.0), 1e-4 * mean * (1 - mean))
     weight = max(mean * (1 - mean) / spread - 1, 1.0)
     drawn = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
-    return hosts.select("host", "documents", "failures", drawn.alias("failure_rate"), (drawn > POOR_HOST).alias("poor"))
+    margin = 2 * F.sqrt(drawn * (1 - drawn) / (F.col("documents") + weight + 1))
+    low, high = drawn - margin, drawn + margin
+    return hosts.select("host", "documents", "failures", drawn.alias("failure_rate"), (low * (1 - mean) > ODDS * mean * (1 - low)).alias("poor"),
+                        (ODDS * high * (1 - mean) < mean * (1 - high)).alias("clean"))
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` with their measures, ``base_failed``, ``failed``, the host's ``host_failure_rate`` and ``kept``.
 
-    A document is kept if it fails no rule, and none of the stricter limits when
-    its host is poor. Null and empty texts fail; an empty table gives an empty result."""
+    A document is kept if it fails no rule, with the stricter limit on repeated lines
+    when its host is poor and the looser one on symbols when its host is clean. Null and empty texts fail; an empty table gives an empty result."""
     rows = measured(docs)
     hosts = host_verdicts(measured(docs.select(F.col(host), docs["text"])), host)
-    verdict = hosts.select(F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"), F.col("poor").alias("_poor"))
+    verdict = hosts.select(F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"), F.col("poor").alias("_poor"), F.col("clean").alias("_clean"))
+    fails = F.when(F.col("_poor"), _fails(MAX_SYMBOLS, STRICT_DUP_LINES)).when(F.col("_clean"), _fails(CLEAN_SYMBOLS, MAX_DUP_LINES)).otherwise(F.col("failed"))
     return rows.drop("host_failure_rate", "kept").join(verdict, F.col(host).eqNullSafe(F.col("_host")), "left").withColumn(
-        "kept", ~F.col("failed") & ~(F.col("_poor") & _fails(STRICT_SYMBOLS, STRICT_DUP_LINES))).drop("_host", "_poor")
+        "kept", ~F.col("base_failed") & ~fails).drop("_host", "_poor", "_clean")
