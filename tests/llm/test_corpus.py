@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tooltally.llm import archive, chat, leaks, lengths, neardup, packing, quality, repeats, sharding
+from tooltally.llm import archive, chat, jobs, leaks, lengths, neardup, packing, quality, repeats, sharding
 from tooltally.llm.rendering import render, render_pages
 from tooltally.llm.runindex import RunIndex
 
@@ -255,6 +255,16 @@ def test_pages_show_visible_text_only(spark):
     assert {r.page_id: r.text for r in render_pages(pages).collect()} == {1: None, 2: "x"}
 
 
+def test_sequences_hold_no_near_copies(spark, tmp_path):
+    text = [f"word{i}" for i in range(100)]
+    texts = [" ".join(text), " ".join([*text[:-1], "other"]), " ".join(text).upper(), " ".join(reversed(text)), " ", " ", None]
+    rows = [(i, t, f"s{i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = {r.doc_id: r.bin for r in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    assert set(packed) == set(range(6)) and len({packed[i] for i in range(3)}) == 3
+    assert packed[4] != packed[5] and len(set(packed.values())) == 3
+
+
 def test_bins_hold_no_conflicts_and_all_text(docs, rows, nothing):
     from pyspark.sql import functions as F
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tooltally.llm import archive, leaks, lengths, neardup, packing, quality, rendering, repeats, sharding
+from tooltally.llm.tables import stored
 from tooltally.session import checkpoint_root
 
 SHARDS = 40
@@ -79,7 +80,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents packed into sequences of 8,192 bytes that hold no source and no text twice."""
+    """Documents packed into sequences of 8,192 bytes that hold no source twice and no two near-copies."""
     docs = _table(spark, folder, "documents")
-    docs = docs.select("doc_id", "source", F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("text_hash"))
-    return packing.pack(docs, "bytes", SEQUENCE, source="source", cluster="text_hash").drop("bytes", "text_hash")
+    docs = docs.select("doc_id", "source", "text", F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("text_hash"))
+    # Texts without words are in no group of near-copies; equal ones still stay apart.
+    cluster = F.when(F.col("set_digest").isNull(), F.col("text_hash")).otherwise(F.xxhash64("set_digest"))
+    grouped = stored(neardup.near_copies(docs).select("doc_id", "source", "bytes", cluster.alias("cluster")), "clusters")
+    return packing.pack(grouped, "bytes", SEQUENCE, source="source", cluster="cluster").drop("bytes", "cluster")
