@@ -255,6 +255,16 @@ def test_pages_show_visible_text_only(spark):
     assert {r.page_id: r.text for r in render_pages(pages).collect()} == {1: None, 2: "x"}
 
 
+@pytest.mark.parametrize("page, shown", [
+    ("<head><title>T</title><p>Hello", "Hello"),
+    ("<html><head>\n<meta charset=utf-8><style>p {}</style>\nHello <b>you</b>", "Hello you"),
+    ("<head><head><html><title>T</title><!-- x --><table><tr><td>a<td>b</table>", "a | b"),
+    ("<head><noscript><p>no</p></noscript><template><p>no</template><script>no</script></head><body>Hello", "Hello"),
+])
+def test_heads_end_where_the_body_begins(page, shown):
+    assert render(page) == shown
+
+
 def test_sequences_hold_no_near_copies(spark, tmp_path):
     text = [f"word{i}" for i in range(100)]
     texts = [" ".join(text), " ".join([*text[:-1], "other"]), " ".join(text).upper(), " ".join(reversed(text)), " ", " ", None]

@@ -25,6 +25,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style textarea title".split())
 INVISIBLE = frozenset("audio canvas datalist head iframe noscript object script style template title video".split())
+#: Elements that may stand in a head; any other ends it, as text does.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: Elements that start a new line, and those that also stand apart.
 BLOCK = frozenset("address article aside body center dd details dialog div dt fieldset figcaption footer form header hgroup html legend li main nav "
                   "optgroup option search section summary tbody tfoot thead tr".split())
@@ -112,6 +114,11 @@ class Page:
         self.open = [Element("", False, [])]
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head":
+            if tag in ("head", "html"):
+                return
+            if tag not in IN_HEAD:
+                self.end("head")
         if tag in TABLE_PARTS:
             if not any(e.tag == "table" for e in self.open):
                 return
@@ -183,6 +190,8 @@ class Page:
             above.parts.append(2 if tag in APART and not (tag in ("ul", "ol") and self.inside("li")) else 1)
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and text.strip(" \t\n\f\r"):
+            self.end("head")
         element = self.open[-1]
         if element.hidden:
             return
