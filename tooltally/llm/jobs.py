@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tooltally.llm import archive, leaks, lengths, neardup, packing, quality, rendering, repeats, sharding
+from tooltally.llm import archive, audit, leaks, lengths, neardup, packing, quality, rendering, repeats, sharding
 from tooltally.llm.tables import stored
 from tooltally.session import checkpoint_root
 
@@ -87,3 +87,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     cluster = F.when(F.col("set_digest").isNull(), F.col("text_hash")).otherwise(F.xxhash64("set_digest"))
     grouped = stored(neardup.near_copies(docs).select("doc_id", "source", "bytes", cluster.alias("cluster")), "clusters")
     return packing.pack(grouped, "bytes", SEQUENCE, source="source", cluster="cluster").drop("bytes", "cluster")
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language in every order they could run in, and what good and toxic text is lost."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = audit.failing(_table(spark, folder, "documents").select("doc_id", "text", "lang"), part="lang")
+    rows = rows.join(labels, F.col("id") == F.col("doc_id"), "left")
+    filters = {"A": "short", "B": "repetitive", "C": "loud", "D": "marked", "E": "copied"}
+    return audit.interactions(rows, filters, ["good", "toxic"])
