@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,24 +22,38 @@ from tooltally.llm.tables import short_batches
 
 #: How byte-level BPE vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Long runs of white space, on which the pattern gives up.
+GAP = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_GAP = re.compile(f"(?<!{GAP}){GAP}{{10000,}}")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
-@lru_cache(maxsize=2)
-def encoding(path: str) -> tiktoken.Encoding:
-    """The encoding whose ranks lie at ``path``, a file that every worker has."""
+@lru_cache(maxsize=4)
+def encoding(path: str, split: str = SPLIT) -> tiktoken.Encoding:
+    """The encoding whose ranks lie at ``path``, a file that every worker has. ``split`` finds the pieces that are merged on their own."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+def count_tokens(text: str, path: str, gaps: re.Pattern = LONG_GAP) -> int:
+    """Tokens of a text. Long gaps are encoded as the pieces that the pattern would find."""
+    encode, at, count = encoding(path).encode_ordinary, 0, 0
+    for gap in gaps.finditer(text):
+        # The last character of a gap belongs to what follows it.
+        end = gap.end() - (gap.end() < len(text))
+        count += len(encode(text[at:gap.start()])) + len(encoding(path, "(?s:.+)").encode_ordinary(text[gap.start():end]))
+        at = end
+    return count + len(encode(text[at:]))
 
 
 def token_count(text: str | Column, vocabulary: str | None = None) -> Column:
     """Tokens of a text; null has none. ``vocabulary`` is a file of ranks; the default lies in TOKENIZER_DIR."""
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoding(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).encode_ordinary
+        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
         for texts in batches:
-            yield pa.array([len(encode(t.as_py())) if t.is_valid else 0 for t in texts], pa.int64())
+            yield pa.array([count_tokens(t.as_py(), path) if t.is_valid else 0 for t in texts], pa.int64())
 
     return count(text)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tooltally.llm.tables import other_columns, short_batches
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.DOTALL)
+#: How a tag begins, and what may end it or open a quoted value.
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+SPECIAL = re.compile(r"""[>"']""")
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -41,13 +45,21 @@ CELL_LIMITS = frozenset(["table"])
 TABLE_PARTS = frozenset("td th tr tbody thead tfoot".split())
 #: Elements that lay out their content on their own before it joins the page.
 BOXES = frozenset("li dd td th blockquote tr table".split())
+LISTS = frozenset("ul ol menu".split())
+#: Boxes inside more boxes than this flow with the text around them, and no cell is padded to more characters than this.
+DEEPEST, WIDEST = 24, 200
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "parts", "number", "span")
+    __slots__ = ("tag", "hidden", "parts", "number", "span", "boxes", "verbatim")
 
-    def __init__(self, tag: str, hidden: bool, parts: list) -> None:
+    def __init__(self, tag: str, hidden: bool, parts: list, boxes: int = 0, verbatim: bool = False) -> None:
         self.tag, self.hidden, self.parts, self.number, self.span = tag, hidden, parts, 0, 1
+        self.boxes, self.verbatim = boxes, verbatim
+
+
+def is_row(part: object) -> bool:
+    return isinstance(part, list) and bool(part) and isinstance(part[0], tuple)
 
 
 def lines_of(parts: list) -> list[str]:
@@ -79,6 +91,8 @@ def lines_of(parts: list) -> list[str]:
             if isinstance(part, int):
                 gap = max(gap, part)
             elif part:
+                # A row that stands in no table, or in a box inside one, is a table of its own.
+                part = aligned([part]) if is_row(part) else part
                 out.extend([""] * (gap == 2 and bool(out)))
                 out.extend(part)
                 gap = 1
@@ -100,7 +114,7 @@ def aligned(rows: list[list[tuple[int, list[str]]]]) -> list[str]:
         for i in range(max((len(lines) for _, lines in row), default=0)):
             at, line = 0, []
             for span, lines in row:
-                width = sum(widths.get(c, 0) + 3 for c in range(at, at + span)) - 3
+                width = min(sum(widths.get(c, 0) + 3 for c in range(at, at + span)) - 3, WIDEST)
                 line.append((lines[i] if i < len(lines) else "").ljust(width))
                 at += span
             out.append(" | ".join(line).rstrip())
@@ -112,6 +126,12 @@ class Page:
 
     def __init__(self) -> None:
         self.open = [Element("", False, [])]
+        #: Where elements of each tag stand in ``open``, so that none is searched for.
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element of ``tags`` stands; 0 if none is open."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head":
@@ -120,7 +140,7 @@ class Page:
             if tag not in IN_HEAD:
                 self.end("head")
         if tag in TABLE_PARTS:
-            if not any(e.tag == "table" for e in self.open):
+            if not self.places["table"]:
                 return
             self.end_any(CLOSES[tag], CELL_LIMITS)
             if tag in ("td", "th") and self.open[-1].tag != "tr":
@@ -140,29 +160,29 @@ class Page:
             above.parts.append(2 if tag in APART and not (tag in ("ul", "ol") and self.inside("li")) else 1 if tag in BLOCK else "")
         if tag == "hr":
             return
-        element = Element(tag, hidden, [] if hidden or tag in BOXES else above.parts)
+        boxed = tag in BOXES and above.boxes < DEEPEST
+        element = Element(tag, hidden, [] if hidden or boxed else above.parts, above.boxes + boxed, above.verbatim or tag in ("pre", "textarea"))
         if tag == "ol" and given.get("start", "").isdigit():
             element.number = int(given["start"]) - 1
         if tag in ("td", "th") and given.get("colspan", "").isdigit():
             element.span = min(max(int(given["colspan"]), 1), 1000)
+        self.places[tag].append(len(self.open))
         self.open.append(element)
 
     def inside(self, tag: str) -> bool:
         return any(e.tag == tag for e in self.open[-2:])
 
     def end_any(self, tags: tuple[str, ...], limits: frozenset) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                self.end_to(i)
-                return
-            if self.open[i].tag in limits:
-                return
+        at = self.last(tags)
+        if at and at >= self.last(limits):
+            self.end_to(at)
 
     def end(self, tag: str) -> None:
         self.end_any((tag,), frozenset() if tag in ("table", "body", "html") else CELL_LIMITS)
 
     def end_to(self, depth: int) -> None:
         while len(self.open) > depth:
+            self.places[self.open[-1].tag].pop()
             self.close(self.open.pop())
 
     def close(self, element: Element) -> None:
@@ -170,18 +190,20 @@ class Page:
         if element.hidden:
             return
         tag, above = element.tag, self.open[-1]
-        if tag in ("td", "th"):
+        if tag in BOXES and element.boxes == above.boxes:
+            above.parts.append(1)
+        elif tag in ("td", "th"):
             above.parts.append((element.span, lines_of([p for p in element.parts if not isinstance(p, tuple)])))
         elif tag == "tr":
             above.parts.append([tuple(p) if isinstance(p, tuple) else (1, lines_of([p])) for p in element.parts if isinstance(p, tuple) or lines_of([p])])
         elif tag == "table":
-            rows = [p for p in element.parts if isinstance(p, list) and p and isinstance(p[0], tuple)]
-            loose = [p for p in element.parts if not isinstance(p, tuple) and p not in rows]
+            rows = [p for p in element.parts if is_row(p)]
+            loose = [p for p in element.parts if not isinstance(p, tuple) and not is_row(p)]
             above.parts += [lines_of(loose), 1, aligned(rows), 2]
         elif tag in BOXES:
             lines, mark = lines_of([p for p in element.parts if not isinstance(p, tuple)]), "  "
             if tag == "li":
-                around = next((e for e in reversed(self.open) if e.tag in ("ul", "ol", "menu")), element)
+                around = self.open[self.last(LISTS)] if self.last(LISTS) else element
                 around.number += 1
                 mark = f"{around.number}. " if around.tag == "ol" else "- "
             above.parts.append([(mark if not i else " " * len(mark)) + line if line else "" for i, line in enumerate(lines)])
@@ -195,31 +217,78 @@ class Page:
         element = self.open[-1]
         if element.hidden:
             return
-        if any(e.tag in ("pre", "textarea") for e in self.open):
+        if element.verbatim:
             lines = text.replace("\r\n", "\n").split("\n")
             element.parts += [lines] if len(lines) > 1 else [text]
         else:
             element.parts.append(text)
 
 
+class Tags:
+    """Finds the ends of tags. What a failed search has passed is never passed again, so broken quotes cost little."""
+
+    def __init__(self, page: str) -> None:
+        self.page, self.last = page, page.rfind(">")
+        self.failed: set[int] = set()
+        self.looked = self.found = -1
+
+    def special(self, at: int) -> int:
+        """The next end of a tag or quote from ``at`` on; -1 if there is none."""
+        if not self.looked <= at <= self.found:
+            match = SPECIAL.search(self.page, at)
+            self.looked, self.found = at, match.start() if match else len(self.page)
+        return self.found if self.found < len(self.page) else -1
+
+    def end(self, at: int) -> int:
+        """Where the first ``>`` outside of quotes stands; -1 if there is none or a quote stays open."""
+        passed = []
+        while at <= self.last:
+            at = self.special(at)
+            if at < 0 or at in self.failed:
+                break
+            if self.page[at] == ">":
+                return at
+            passed.append(at)
+            at = self.page.find(self.page[at], at + 1) + 1
+            if not at:
+                break
+        self.failed.update(passed)
+        return -1
+
+
 def render(page: str) -> str:
-    """All visible text of a page. Broken markup never fails; a ``<`` that opens no tag is text."""
-    out, at = Page(), 0
+    """All visible text of a page. Broken markup never fails; a ``<`` that opens no tag is text.
+
+    Takes time in proportion to the page's length, whatever its markup."""
+    out, tags, at = Page(), Tags(page), 0
     while at < len(page):
-        token = TOKEN.match(page, at)
-        at = token.end()
-        if not token[2]:
-            if not token[0].startswith(("<!", "<?")):
-                out.text(html.unescape(token[0]))
+        if page[at] != "<":
+            end = page.find("<", at)
+            end = len(page) if end < 0 else end
+            out.text(html.unescape(page[at:end]))
+            at = end
+            continue
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4)
+            at = len(page) if end < 0 else end + 3
+            continue
+        if page.startswith(("<!", "<?"), at) and at < tags.last:
+            at = page.find(">", at) + 1
+            continue
+        token = TAG.match(page, at)
+        end = tags.end(token.end()) if token else -1
+        if end < 0:
+            out.text("<")
+            at += 1
             continue
-        tag = token[2].lower()
+        tag, at = token[2].lower(), end + 1
         if token[1]:
             out.end(tag)
             continue
-        out.start(tag, token[3])
+        out.start(tag, page[token.end():end])
         if tag in RAW:
-            end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
-            stop = end.start() if end else len(page)
+            close = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
+            stop = close.start() if close else len(page)
             out.text(html.unescape(page[at:stop]))
             at = stop
     out.end_to(1)
