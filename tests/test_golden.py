@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tooltally.functions.parsing import keyword_tokens, parse_money, status_flag, status_parts
@@ -237,11 +238,36 @@ def test_descendants_one_level_and_closure(spark):
                                   "item_type string, parent_type string")
     one = {(r[0], r[1]) for r in inv_ops.type_descendants(types).collect()}
     assert {d for t, d in one if t == "Tools"} == {"Tools", "Saws"}
-    full = {(r[0], r[1]): r[2] for r in inv_ops.type_closure(spark, types).collect()}
+    full = {(r[0], r[1]): r[2] for r in inv_ops.type_closure(types).collect()}
     assert full[("Tools", "Jigsaws")] == 2 and full[("Tools", "Tools")] == 0
     assert not any(t == "Root" for t, _ in full)
 
 
+def _closure(edges: list[tuple[str, str]]) -> set[tuple[str, str, int]]:
+    """Breadth-first search from every type."""
+    below = {}
+    for child, parent in edges:
+        below.setdefault(parent, []).append(child)
+    out = set()
+    for start in {child for child, _ in edges}:
+        seen, edge, depth = {start: 0}, [start], 0
+        while edge:
+            depth += 1
+            edge = [t for e in edge for t in below.get(e, []) if t not in seen and seen.setdefault(t, depth)]
+        out |= {(start, t, d) for t, d in seen.items()}
+    return out
+
+
+@pytest.mark.parametrize("edges", [
+    [(f"t{i}", f"t{i - 1}") for i in range(1, 500)],
+    [(f"{layer}-{i}", f"{layer - 1}-{j}") for layer in range(1, 12) for i in range(4) for j in range(4)],
+    [("a", "c"), ("b", "a"), ("c", "b"), ("d", "c"), ("d", "a"), ("e", "e"), ("f", "Root"), ("f", None)],
+], ids=["500 levels", "shared parents", "cycles"])
+def test_closure_of_any_taxonomy(spark, edges):
+    types = spark.createDataFrame(edges, "item_type string, parent_type string")
+    assert {tuple(r) for r in inv_ops.type_closure(types).collect()} == _closure(edges)
+
+
 def test_trailing_overdue_window_edges(spark):
     loans = spark.createDataFrame([
         ("a", 1, ts("2022-10-03 00:00"), ts("2024-01-01 00:00"), None, 0),   # first day in, returned at t

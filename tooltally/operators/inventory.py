@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
@@ -60,25 +60,36 @@ def type_descendants(item_types: DataFrame) -> DataFrame:
             .unionByName(children).distinct())
 
 
-_CLOSURE_SQL = """
-WITH RECURSIVE walk(item_type, descendant, depth, path) AS (
-  SELECT item_type, item_type, 0, array(item_type) FROM {types}
-  UNION ALL
-  SELECT w.item_type, e.item_type, w.depth + 1, concat(w.path, array(e.item_type))
-  FROM walk w JOIN {edges} e ON e.parent_type = w.descendant
-  WHERE NOT array_contains(w.path, e.item_type)
-)
-SELECT item_type, descendant, CAST(min(depth) AS INT) AS depth
-FROM walk GROUP BY item_type, descendant
-"""
+#: Each round doubles the levels that the closure covers, so a taxonomy may have 4,096 levels.
+CLOSURE_ROUNDS = 12
 
 
-def type_closure(spark: SparkSession, item_types: DataFrame) -> DataFrame:
+def type_closure(item_types: DataFrame) -> DataFrame:
     """Each type paired with itself and every descendant at any depth, with
-    the shortest number of child steps. The walk carries its path, so a cycle
-    in the taxonomy ends instead of looping."""
-    edges = item_types.select("item_type", "parent_type")
-    return spark.sql(_CLOSURE_SQL, types=type_names(item_types), edges=edges)
+    the shortest number of child steps.
+
+    A round lets every pair that is as long as the reach so far go on with all
+    pairs that begin where it ends. Pairs are distinct after each round, so
+    shared parents and cycles cost no more than a tree. A taxonomy with more
+    levels than the rounds cover fails instead of losing pairs.
+    """
+    step = F.when(F.col("item_type").eqNullSafe(F.col("descendant")), 0).otherwise(1)
+    pairs = type_descendants(item_types).withColumn("depth", step)
+    for reach in (1 << i for i in range(CLOSURE_ROUNDS)):
+        begins = F.struct(F.col("item_type").alias("at"), F.struct("descendant", "depth").alias("below"),
+                          F.lit(None).cast("string").alias("above"))
+        ends = F.struct(F.col("descendant").alias("at"), F.lit(None).cast("struct<descendant:string,depth:int>").alias("below"),
+                        F.col("item_type").alias("above"))
+        longest = (F.col("depth") == reach) & F.col("descendant").isNotNull()
+        # A row per type holds its own pairs and the types whose longest pairs end at it.
+        met = (pairs.select(F.inline(F.when(longest, F.array(begins, ends)).otherwise(F.array(begins))))
+               .groupBy("at").agg(F.collect_list("below").alias("below"), F.collect_list("above").alias("above")))
+        starts = F.array_append(F.transform("above", lambda t: F.struct(t.alias("item_type"), F.lit(reach).alias("ahead"))),
+                                F.struct(F.col("at").alias("item_type"), F.lit(0).alias("ahead")))
+        pairs = (met.select("below", F.inline(starts)).select("item_type", "ahead", F.inline("below"))
+                 .groupBy("item_type", "descendant").agg(F.min(F.col("ahead") + F.col("depth")).alias("depth")))
+    too_deep = F.raise_error(F.lit("the taxonomy has too many levels")).cast("int")
+    return pairs.withColumn("depth", F.when(F.col("depth") < 1 << CLOSURE_ROUNDS, F.col("depth")).otherwise(too_deep))
 
 
 def types_in_inventory(item_types: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def type_descendants(spark: SparkSession, base: str) -> DataFrame:
 
 def type_closure(spark: SparkSession, base: str) -> DataFrame:
     """Each type with itself and all descendants, with their depth."""
-    return inv_ops.type_closure(spark, common.item_types(spark, base))
+    return inv_ops.type_closure(common.item_types(spark, base))
 
 
 def types_in_inventory(spark: SparkSession, base: str) -> DataFrame:
