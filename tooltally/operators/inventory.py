@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
 from tooltally.functions.parsing import STATUS_FLAGS
 from tooltally.functions.stats import pct
-from tooltally.operators.ordered import running_sum
 
 SEASONS = ["winter", "spring", "summer", "fall"]
 
@@ -144,6 +143,23 @@ def item_type_stock(inventory: DataFrame, descendants: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["items", "disabled", "active"]])
 
 
+def highest_balance(order: str, net: str, peak: str, peak_at: str) -> Column:
+    """Add up a group's changes in ``order``: their ``net``, the highest balance on the way and when it was first reached.
+
+    Each change has its own net, highest balance and instant, so results for
+    spans of time add up in the same way as single changes."""
+    changes = F.array_sort(F.collect_list(F.struct(F.col(order).alias("order"), F.col(net).alias("net"), F.col(peak).alias("peak"),
+                                                   F.col(peak_at).alias("peak_at"))))
+    none = F.struct(F.lit(0).cast("bigint").alias("net"), F.lit(None).cast("bigint").alias("peak"), F.lit(None).cast("timestamp_ntz").alias("peak_at"))
+
+    def add(so_far: Column, x: Column) -> Column:
+        higher = so_far["peak"].isNull() | (so_far["net"] + x["peak"] > so_far["peak"])
+        return F.struct((so_far["net"] + x["net"]).alias("net"), F.when(higher, so_far["net"] + x["peak"]).otherwise(so_far["peak"]).alias("peak"),
+                        F.when(higher, x["peak_at"]).otherwise(so_far["peak_at"]).alias("peak_at"))
+
+    return F.aggregate(changes, none, add)
+
+
 def peak_concurrency(loans: DataFrame, inventory: DataFrame, descendants: DataFrame,
                      cap_weeks: int = 25) -> DataFrame:
     """Per type and its descendants, the most items out at once and the
@@ -151,9 +167,9 @@ def peak_concurrency(loans: DataFrame, inventory: DataFrame, descendants: DataFr
 
     A loan adds 1 at check-out and, when returned, subtracts 1 at the earlier
     of check-in and check-out + ``cap_weeks`` weeks; an open loan never
-    subtracts. Changes at one instant are netted first, then the running
-    total is computed per type in yearly blocks with a carried-in balance, so
-    a large top-level type is spread over many tasks.
+    subtracts. Changes at one instant are netted first. Each day of a type then
+    shrinks to its net change and its highest balance, and the days of a type
+    are added up.
     """
     d = descendants.select("item_type", "descendant")
     typed = (loans.select("item_id", "checked_out", "checked_in")
@@ -165,16 +181,12 @@ def peak_concurrency(loans: DataFrame, inventory: DataFrame, descendants: DataFr
     )).alias("e")).filter(F.col("e").isNotNull()).select("descendant", "e.at", "e.delta")
     # Netted per exact type and instant, a type has at most one row a minute,
     # however many loans there are. Only those rows are spread over the
-    # ancestors and shuffled by (type, year) for the running total.
+    # ancestors and shuffled by (type, day).
     exact = events.groupBy("descendant", "at").agg(F.sum("delta").alias("delta"))
-    net = (exact.join(d, "descendant").withColumn("_year", F.year("at")).repartition("item_type", "_year")
-           .groupBy("item_type", "_year", "at").agg(F.sum("delta").cast("bigint").alias("net")))
-    run = running_sum(net, "net", order=[F.col("at")], blocks=[F.col("_year")],
-                      partition=["item_type"], out="out_now")
-    best = run.groupBy("item_type").agg(
-        F.max(F.struct(F.col("out_now"), (-tf.epoch_seconds("at")).alias("neg_at"))).alias("_b"))
-    peaks = best.select("item_type", F.col("_b.out_now").alias("peak"),
-                        tf.from_epoch_seconds(-F.col("_b.neg_at")).alias("peak_at"))
+    net = (exact.join(d, "descendant").withColumn("day", F.to_date("at")).repartition("item_type", "day")
+           .groupBy("item_type", "day", "at").agg(F.sum("delta").alias("net")))
+    days = net.groupBy("item_type", "day").agg(highest_balance("at", "net", "net", "at").alias("of"))
+    peaks = days.groupBy("item_type").agg(highest_balance("day", "of.net", "of.peak", "of.peak_at").alias("of")).select("item_type", "of.*")
     return (d.select("item_type").distinct().join(peaks, "item_type", "left")
             .select("item_type", F.coalesce("peak", F.lit(0)).cast("bigint").alias("peak"), "peak_at"))
 

@@ -6,15 +6,11 @@ it and skipped. An accepted line's expiry is its time plus the type's term,
 or, when the previous line was accepted with the same type, the later of its
 time and the previous expiry plus the term (early renewals stack).
 
-The walk is sequential, but it has a closed form that Spark evaluates with
-window functions:
-
-* A fee under five minutes after its predecessor is an *echo*; every other
-  line starts a *burst*. Along a burst acceptance alternates, starting from
-  the first line's own rule, because each echo is skipped exactly when the
-  line before it was accepted.
-* Accepted lines that are adjacent and of one type form a *run*. Inside a
-  run with running term sum S, expiry = S + running max(time - (S - term)).
+The walk goes line by line within a year of a member. What a year does to the
+state it begins with has a closed form: the expiry it ends with is either a
+known time, or the later of a known time and the earlier expiry plus the terms
+stacked on it. Such summaries join up from year to year, so years are
+summarised in parallel and each is then walked once from its true state.
 """
 
 from __future__ import annotations
@@ -72,84 +68,55 @@ def renewal_log_carry(ledger: DataFrame) -> DataFrame:
     return _walk(membership_lines(ledger), carry=True)
 
 
-def _walk(lines: DataFrame, carry: bool) -> DataFrame:
-    """The walk's closed form, computed for each year of a member on its own.
+def _state(t: Column, ok, type_: Column, expires: Column, stacked: Column, open_, first: Column) -> Column:
+    """Where a walk stands: time of the last line and whether it was accepted; type and expiry that a next line can go on
+    from; and, while the expiry before the walk still matters, the terms ``stacked`` on it by lines of the ``first`` type.
+    ``open`` says that no line has replaced that expiry yet."""
+    return F.struct(t.cast("bigint").alias("t"), F.coalesce(ok, F.lit(False)).alias("ok"), type_.cast("string").alias("type"),
+                    expires.cast("bigint").alias("expires"), stacked.cast("bigint").alias("stacked"),
+                    F.coalesce(open_, F.lit(False)).alias("open"), first.cast("string").alias("first"))
 
-    What a year needs to know of the years before it comes from two summaries
-    with one row per member and year: whether the line before it was accepted
-    (an echo may cross midnight on 31 December), and type and expiry of the
-    latest accepted line.
-    """
-    part = ["member_id", "_year"]
-    walk = Window.partitionBy(*part).orderBy("ts", "file_rank", "line_no")
-    upto = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = _accept(lines.withColumn("_year", F.year("ts")).withColumn("_t", tf.epoch_seconds("ts")), part, walk)
-    if carry:
-        x = x.filter("accepted").withColumn("_before_ok", F.lit(True))
-    before = F.lag("accepted").over(walk)
-    same_run = before & (F.lag("membership_type").over(walk) == F.col("membership_type"))
-    x = (x.withColumn("_run_start", F.when(same_run, 0).otherwise(1))
-         .withColumn("_opens", before.isNull() & F.col("_before_ok"))
-         .filter("accepted")
-         .withColumn("_run", F.sum("_run_start").over(upto)))
-    run_upto = (Window.partitionBy(*part, "_run").orderBy("_idx")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_s", F.sum("term").over(run_upto))
-    x = x.withColumn("_m", F.max(F.col("_t") - (F.col("_s") - F.col("term"))).over(run_upto))
-    x = x.join(_carried_expiry(x, part), part)
-    expires = F.col("_s") + F.greatest("_m", F.when(F.col("_run") == 1, F.col("_carried")))
-    return x.withColumn("expires", tf.from_epoch_seconds(expires)).select(*LOG_COLUMNS)
-
-
-def _years_before() -> Window:
-    return Window.partitionBy("member_id").orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _accept(x: DataFrame, part: list[str], walk: Window) -> DataFrame:
-    """Add ``accepted``, the position ``_idx`` in the year, and ``_before_ok``:
-    whether the last line of the years before was accepted."""
-    upto = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fee = F.col("transaction_type") == FEE
-    echo = fee & F.coalesce(F.col("_t") - F.lag("_t").over(walk) < ECHO_SECONDS, F.lit(False))
-    x = x.withColumn("_echo", echo).withColumn("_idx", F.row_number().over(walk))
-    start = F.when(~F.col("_echo"), F.struct(F.col("_idx").alias("i"), (~F.col("skip_change")).alias("ok")))
-    x = x.withColumn("_burst", F.last(start, ignorenulls=True).over(upto))
-    odd = (F.col("_idx") - F.col("_burst.i")) % 2 == 1
-    x = x.withColumn("accepted", F.col("_burst.ok") != odd)
-    # A year's first burst may go on from the year before; if the line before
-    # it was accepted, its decisions are the other way round.
-    years = x.groupBy(*part).agg(
-        F.min("_t").alias("_from"), F.max("_t").alias("_to"), F.min_by(fee, "_idx").alias("_fee"),
-        F.max_by("accepted", "_idx").alias("ok"), (F.max("_burst.i") == 1).alias("one_burst"))
-    gap = F.col("_from") - F.lag("_to").over(Window.partitionBy("member_id").orderBy("_year"))
-    years = years.withColumn("linked", F.coalesce(F.col("_fee") & (gap < ECHO_SECONDS), F.lit(False)))
-    before_ok = F.aggregate(
-        F.collect_list(F.struct("ok", "one_burst", "linked")).over(_years_before()), F.lit(False),
-        lambda ok, year: year["ok"] != (year["one_burst"] & year["linked"] & ok))
-    x = x.join(years.select(*part, "linked", before_ok.alias("_before_ok")), part)
-    turned = (F.col("_burst.i") == 1) & F.col("linked") & F.col("_before_ok")
-    return x.withColumn("accepted", F.col("accepted") != turned)
-
-
-def _carried_expiry(x: DataFrame, part: list[str]) -> DataFrame:
-    """Per member and year, the expiry that its first run goes on from, or null."""
-    years = x.groupBy(*part).agg(
-        F.max("_opens").alias("opens"), F.min_by("membership_type", "_idx").alias("first_type"),
-        F.max_by("membership_type", "_idx").alias("last_type"), F.max("_run").alias("runs"),
-        F.max_by("_s", "_idx").alias("s"), F.max_by("_m", "_idx").alias("m"))
-
-    def carried(latest: Column, year) -> Column:
-        return F.when(year["opens"] & (year["first_type"] == latest["type"]), latest["expires"])
-
-    def after(latest: Column, year: Column) -> Column:
-        goes_on = F.when(year["runs"] == 1, carried(latest, year))
-        return F.struct(year["last_type"].alias("type"), (year["s"] + F.greatest(year["m"], goes_on)).alias("expires"))
-
-    none = F.struct(F.lit(None).cast("string").alias("type"), F.lit(None).cast("bigint").alias("expires"))
-    summary = F.struct("opens", "first_type", "last_type", "runs", "s", "m")
-    latest = F.aggregate(F.collect_list(summary).over(_years_before()), none, after)
-    return (years.withColumn("_latest", latest)
-            .select(*part, carried(F.col("_latest"), {c: F.col(c) for c in ("opens", "first_type")}).alias("_carried")))
+
+def _next(s: Column, line: Column, carry: bool) -> Column:
+    """The state after ``line``."""
+    none = F.lit(None)
+    echo = line["fee"] & s["ok"] & (line["t"] - s["t"] < ECHO_SECONDS)
+    same = F.coalesce(s["type"] == line["membership_type"], F.lit(False))
+    goes_on = F.when(same, s["expires"])
+    accepted = _state(line["t"], F.lit(True), line["membership_type"], F.greatest(line["t"], goes_on) + line["term"],
+                      F.when(s["open"], line["term"]).when(same, s["stacked"] + line["term"]), F.lit(False),
+                      F.when(s["open"], line["membership_type"]).otherwise(s["first"]))
+    skipped = (_state(line["t"], F.lit(False), s["type"], s["expires"], s["stacked"], s["open"], s["first"]) if carry
+               else _state(line["t"], F.lit(False), none, none, none, F.lit(False), none))
+    return F.when(line["skip_change"] | F.coalesce(echo, F.lit(False)), skipped).otherwise(accepted)
+
+
+def _after_year(s: Column, year: Column) -> Column:
+    """The state after a year, from the state before it and the year's two summaries: for a skipped and an accepted line before it."""
+    y = F.when(s["ok"], year["accepted"]).otherwise(year["skipped"])
+    earlier = F.when(y["first"] == s["type"], s["expires"] + y["stacked"])
+    return _state(y["t"], y["ok"], F.when(y["open"], s["type"]).otherwise(y["type"]),
+                  F.when(y["open"], s["expires"]).otherwise(F.greatest(y["expires"], earlier)), F.lit(None), F.lit(False), F.lit(None))
+
+
+def _walk(lines: DataFrame, carry: bool) -> DataFrame:
+    none = F.lit(None)
+    line = F.struct("ts", "file_rank", "line_no", "source_file", "membership_type", "term", "skip_change",
+                    (F.col("transaction_type") == FEE).alias("fee"), tf.epoch_seconds("ts").alias("t"))
+    years = lines.groupBy("member_id", F.year("ts").alias("year")).agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    walk = Window.partitionBy("member_id").orderBy("year")
+    years = years.withColumn("_before", F.lag(F.element_at("lines", -1)["t"]).over(walk))
+    follow = lambda s, x: _next(s, x, carry)
+    # A skipped line before the year leaves an expiry to go on from only if time is carried over it.
+    summary = F.struct(*[F.aggregate("lines", _state(F.col("_before"), F.lit(ok), none, none, none, F.lit(ok or carry), none), follow).alias(name)
+                         for name, ok in (("skipped", False), ("accepted", True))])
+    earlier = F.collect_list("_summary").over(walk.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.aggregate(earlier, _state(none, F.lit(False), none, none, none, F.lit(False), none), _after_year)
+    years = years.withColumn("_summary", summary).withColumn("_start", start)
+    states = F.aggregate("lines", F.array("_start"), lambda had, x: F.array_append(had, follow(F.element_at(had, -1), x)))
+    walked = years.select("member_id", F.inline(F.arrays_zip("lines", F.slice(states, 2, F.size("lines")).alias("state"))))
+    return (walked.filter("state.ok").withColumn("expires", tf.from_epoch_seconds(F.col("state.expires")))
+            .select("member_id", "lines.*", "expires").select(*LOG_COLUMNS))
 
 
 def trailing_renewal_rate(log: DataFrame, as_of, start: str = "2018-01-30",

@@ -9,55 +9,68 @@ at rank (n - 1)·p.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tooltally.functions.stats import truncate6
-from tooltally.operators.ordered import running_sum
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]
-# Value ranges that the ranks of a group are computed over in parallel.
-RANGES_PER_GROUP = 32
+# Value ranges for each time that values grow by the factor e.
+RANGES_PER_E = 32
+
+
+def _value_range(v: Column) -> Column:
+    """A coarse range of values: whole numbers that rise with ``v``, a few hundred for everyday figures."""
+    return F.coalesce((F.signum(v) * F.floor(F.log1p(F.abs(v)) * RANGES_PER_E)).cast("int"), F.lit(0))
 
 
 def group_percentiles(hist: DataFrame, keys: list[str], ps: Sequence[float]) -> DataFrame:
     """Exact percentiles (linear interpolation at rank (n - 1)·p) per group
-    from a histogram with value ``_v`` and count ``_c``; returns the keys,
-    ``n`` and the array ``p``.
+    from a histogram with value ``_v`` and count ``_c``.
 
-    Every group is cut into value ranges at approximate quantiles, cumulative
-    counts are computed per range with a carried-in total, and each target
-    rank is read from the value whose count interval holds it, so no task
-    holds a whole group.
+    Returns the keys, ``n``, the array ``p``, and ``mean``, ``std`` (sample;
+    null for one value), ``min`` and ``max`` from the same pass. Counts per
+    coarse value range tell which ranges hold a wanted rank; only the values of
+    these are put in order, so no task sorts a whole group.
     """
-    cuts = [i / RANGES_PER_GROUP for i in range(1, RANGES_PER_GROUP)]
-    sizes = hist.groupBy(*keys).agg(
-        F.sum("_c").alias("n"), F.percentile_approx("_v", cuts, 1000).alias("_cuts"))
-    ranged = (hist.join(sizes, keys)
-              .withColumn("_range", F.size(F.filter("_cuts", lambda b: b < F.col("_v")))))
-    cum = running_sum(ranged, "_c", order=[F.col("_v")], blocks=[F.col("_range")], partition=keys, out="_cum")
-    picks = []
-    for i, p in enumerate(ps):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        lo, hi = F.floor(pos), F.ceil(pos)
-
-        def holds(rank):
-            return (F.col("_cum") - F.col("_c") <= rank) & (rank < F.col("_cum"))
-
-        picks += [F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo{i}"),
-                  F.max(F.when(holds(hi), F.col("_v"))).alias(f"_hi{i}"),
-                  F.first(pos - lo).alias(f"_f{i}")]
-    chosen = cum.groupBy(*keys, "n").agg(*picks)
-    values = [F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}") for i in range(len(ps))]
-    return chosen.select(*keys, "n", F.array(*values).alias("p"))
+    v, c = F.col("_v"), F.col("_c")
+    ranged = hist.withColumn("_range", _value_range(v))
+    # Deviations from a range's own edge keep the sums of squares exact.
+    edge = F.signum("_range") * F.expm1(F.abs("_range") / RANGES_PER_E)
+    coarse = ranged.withColumn("_d", v - edge).groupBy(*keys, "_range").agg(
+        F.sum(c).alias("_n"), F.sum(c * F.col("_d")).alias("_sum"), F.sum(c * F.col("_d") * F.col("_d")).alias("_squares"),
+        F.min(v).alias("_low"), F.max(v).alias("_high"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    coarse = coarse.withColumns({"n": F.sum("_n").over(group), "_before": F.coalesce(F.sum("_n").over(before), F.lit(0)),
+                                 "mean": F.sum(F.col("_sum") + F.col("_n") * edge).over(group) / F.sum("_n").over(group)})
+    off = edge - F.col("mean")
+    spread = F.sum(F.col("_squares") + 2 * off * F.col("_sum") + F.col("_n") * off * off).over(group)
+    coarse = coarse.withColumns({"std": F.when(F.col("n") > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (F.col("n") - 1))),
+                                 "min": F.min("_low").over(group), "max": F.max("_high").over(group)})
+    ranks = [(F.col("n") - 1) * F.lit(float(p)) for p in ps]
+
+    def holds(rank: Column, start: str, size: str) -> Column:
+        return (F.col(start) <= rank) & (rank < F.col(start) + F.col(size))
+
+    wanted = [holds(whole(rank), "_before", "_n") for rank in ranks for whole in (F.floor, F.ceil)]
+    summary = ["n", "mean", "std", "min", "max"]
+    chosen = coarse.filter(reduce(Column.__or__, wanted)).select(*keys, "_range", "_before", *summary)
+    walk = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = ranged.join(chosen, [*keys, "_range"]).withColumn("_start", F.col("_before") + F.sum("_c").over(walk) - F.col("_c"))
+    at = lambda rank: F.max(F.when(holds(rank, "_start", "_c"), v))
+    picks = [at(F.floor(rank)) + (at(F.ceil(rank)) - at(F.floor(rank))) * F.first(rank - F.floor(rank)) for rank in ranks]
+    return values.groupBy(*keys).agg(F.array(*picks).alias("p"), *[F.first(x).alias(x) for x in summary])
 
 
 def _histogram(df: DataFrame, by: Sequence[str], value: Column) -> tuple[DataFrame, list[str]]:
     keys = list(by) or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
     hist = (base.select(*keys, value.cast("double").alias("_v"))
-            .filter(F.col("_v").isNotNull())
+            # Without these filters here, joins would add them on one side only and compute the histogram twice.
+            .filter(reduce(Column.__and__, [F.col(k).isNotNull() for k in [*keys, "_v"]]))
             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
     return hist, keys
 
@@ -66,18 +79,7 @@ def describe(df: DataFrame, by: Sequence[str], value: Column, ps: Sequence[float
     """Per group: ``n``, ``mean``, ``std`` (sample; null for one value),
     ``min``, ``max`` and ``p`` = array of exact percentiles."""
     hist, keys = _histogram(df, by, value)
-    v, c = F.col("_v"), F.col("_c")
-    mean = F.sum(v * c) / F.sum(c)
-    # Sample variance from the histogram: sum c·(v - mean)^2 / (n - 1),
-    # computed in a second pass over the (small) distinct values to stay
-    # numerically stable.
-    first = (hist.groupBy(*keys).agg(mean.alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"))
-             .join(group_percentiles(hist, keys, ps), keys))
-    spread = (hist.join(first.select(*keys, "mean", "n"), keys)
-              .groupBy(*keys).agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss")))
-    out = first.join(spread, keys).withColumn(
-        "std", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))))
-    return out.drop("_ss") if by else out.drop("_ss", "_all")
+    return group_percentiles(hist, keys, ps).select(*by, "n", "mean", "std", "min", "max", "p")
 
 
 def box_stats(df: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
