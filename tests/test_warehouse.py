@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tooltally.operators import loans as loan_ops
 from tooltally.operators import members as mem
 from tooltally.plans import activity, common, overdue, warehouse
 from tooltally.sources import sinks, tables
@@ -174,6 +175,41 @@ def test_refresh_replaces_only_the_files_it_brings(spark, tmp_path):
         assert got == [(1, day + week), (2, day + week), (3, day + week)]
 
 
+def test_refresh_chains_only_changed_pairs(spark, small_dir, tmp_path, monkeypatch):
+    store = f"{tmp_path}/store"
+    segments = spark.read.parquet(f"{small_dir}/loan_segments.parquet")
+    late = F.col("source_file") == "loans-2024.csv"
+    changed = segments.filter(late & (F.pmod("line_no", F.lit(10)) == 0))
+    fewer = segments.filter(late).exceptAll(changed)
+    warehouse.refresh_store(spark, store, segments=segments.filter(~late).unionByName(fewer))
+
+    seen = []
+    chain = loan_ops.consolidate_loans
+    monkeypatch.setattr(loan_ops, "consolidate_loans", lambda df: seen.append(df) or chain(df))
+    refresh_loans = warehouse._refresh_loans
+    with monkeypatch.context() as stop:
+        # A run that stops between the files and the loans is made up for by the next one.
+        stop.setattr(warehouse, "_refresh_loans", lambda *_: None)
+        warehouse.refresh_store(spark, store, segments=segments.filter(late))
+    loans = refresh_loans(spark, store)
+    pairs = changed.select(*loan_ops.PAIR).dropna().distinct()
+    assert seen[0].select(*loan_ops.PAIR).dropna().distinct().exceptAll(pairs).count() == 0 < pairs.count()
+
+    def same(a, b):
+        return a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+
+    full = chain(segments)
+    assert same(loans, full)
+    stored = sinks.read_current(spark, store, "checkouts")
+    assert same(stored, loan_ops.build_checkouts(full).select(*stored.columns))
+    # Nothing changed: nothing is chained, and the loans stay.
+    assert same(warehouse.refresh_store(spark, store, segments=segments.filter(late)), full)
+    assert seen[1].count() == 0
+    # Loans that another job wrote are built anew.
+    warehouse.write_loans(full.limit(1), store)
+    assert same(warehouse.refresh_store(spark, store), full)
+
+
 def test_reports_read_stored_loans_when_told_to(spark, small_dir, tmp_path):
     reports = (activity.monthly_activity, overdue.recent_overdue_rates)
     chained = [sorted(map(tuple, report(spark, small_dir).collect()), key=str) for report in reports]

@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from tooltally.session import warehouse_root
 from tooltally.sources import sinks, tables
 
 LOANS_PARTITION = "checkin_year"
+#: The segment files that a refreshed warehouse built its loans from.
+SOURCES = "loan_sources"
 
 
 def _root(spark: SparkSession, target: str | None) -> str:
@@ -56,12 +59,14 @@ def ingest_item_types(spark: SparkSession, base: str, target: str | None = None)
     return _store(common.item_types(spark, base), _root(spark, target), "item_types")
 
 
+def _with_partition(loans: DataFrame) -> DataFrame:
+    return loans.withColumn(LOANS_PARTITION, F.coalesce(F.year("checked_in").cast("string"), F.lit("open")))
+
+
 def write_loans(loans: DataFrame, root: str) -> DataFrame:
     """Write loans partitioned by check-in year, open loans in their own
     ``open`` partition so the open set can be replaced on its own."""
-    year = F.coalesce(F.year("checked_in").cast("string"), F.lit("open"))
-    written = _store(loans.withColumn(LOANS_PARTITION, year), root, "loans", [LOANS_PARTITION])
-    return written.select(*loan_ops.LOAN_COLUMNS)
+    return _store(_with_partition(loans), root, "loans", [LOANS_PARTITION]).select(*loan_ops.LOAN_COLUMNS)
 
 
 def ingest_loans(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -219,20 +224,58 @@ def refresh_store(spark: SparkSession, store: str, segments: DataFrame | None =
     gets a new version holding exactly the batch's rows of that file; other
     files keep theirs. ``replace_files`` names files that must be replaced
     even if the batch holds no rows for them (an emptied open-loan snapshot).
-    Loans and checkouts are then recomputed from the newest version of every
-    stored segment file, since renewal chains cross years, and written as new
-    versions. A version becomes current only after it is fully written, so
-    repeating a refresh, or resuming one after a stop, gives the same tables,
-    and nothing already stored is deleted.
+    Loans and checkouts are then brought up to date. The store remembers which
+    file versions its loans were built from, so only members and items with a
+    row that differs since then are chained again, over all files since chains
+    cross years; all other loans are taken over. A version becomes current only
+    after it is fully written, so repeating a refresh, or resuming one after a
+    stop, gives the same tables, and nothing already stored is deleted.
     """
     store = store.rstrip("/")
     if segments is not None:
         _replace_files(segments, store, "segments", replace_files)
     if ledger is not None:
         _replace_files(ledger, store, "ledger")
-    stored = spark.read.parquet(*sinks.current_tables(spark, store, "segments/").values())
-    loans = write_loans(loan_ops.consolidate_loans(stored), store)
-    sinks.replace_table(loan_ops.build_checkouts(loans), store, "checkouts")
+    return _refresh_loans(spark, store)
+
+
+def _changed_pairs(spark: SparkSession, then: dict[str, str], now: dict[str, str]) -> DataFrame:
+    """Members and items with a segment that only one of two sets of file versions holds."""
+    changed = [file for file in then | now if then.get(file) != now.get(file)]
+    sides = [spark.read.parquet(*paths).withColumn("_side", F.lit(side)) for files, side in ((then, -1), (now, 1))
+             if (paths := [files[file] for file in changed if file in files])]
+    if not sides:
+        return spark.read.parquet(*now.values()).select(*loan_ops.PAIR).limit(0)
+    rows = reduce(DataFrame.unionByName, sides)
+    rows = rows.groupBy(*[c for c in rows.columns if c != "_side"]).agg(F.sum("_side").alias("_side"))
+    return rows.filter("_side != 0").select(*loan_ops.PAIR).distinct()
+
+
+def _refresh_loans(spark: SparkSession, store: str) -> DataFrame:
+    """Write loans and checkouts that match the current segment files, together with the list of these files."""
+    files = sinks.current_tables(spark, store, "segments/")
+    sources = sinks.current_path(spark, store, SOURCES)
+    built = {r["table"]: r["path"] for r in spark.read.parquet(sources).collect()} if sources else {}
+    segments = spark.read.parquet(*files.values())
+    before = built.pop("loans", None)
+    if before and before == sinks.current_path(spark, store, "loans"):
+        changed = spark.read.parquet(sinks.write_version(_changed_pairs(spark, built, files), store, "changed_pairs"))
+        members = changed.select("member_id").distinct()
+        chained = loan_ops.consolidate_loans(segments.join(changed, loan_ops.PAIR, "left_semi"))
+        loans = spark.read.parquet(before).select(*loan_ops.LOAN_COLUMNS).join(changed, loan_ops.PAIR, "left_anti").unionByName(chained)
+    else:
+        # There are no loans yet, or another job has replaced them since.
+        members, loans = None, loan_ops.consolidate_loans(segments)
+    path = sinks.write_version(_with_partition(loans), store, "loans", [LOANS_PARTITION])
+    loans = spark.read.parquet(path).select(*loan_ops.LOAN_COLUMNS)
+    if members is None:
+        checkouts = loan_ops.build_checkouts(loans)
+    else:
+        kept = sinks.read_current(spark, store, "checkouts").join(members, "member_id", "left_anti")
+        checkouts = kept.unionByName(loan_ops.build_checkouts(loans.join(members, "member_id", "left_semi")))
+    made_from = spark.createDataFrame([("loans", path), *files.items()], "table string, path string")
+    sinks.commit_all(spark, store, {"loans": path, "checkouts": sinks.write_version(checkouts, store, "checkouts"),
+                                    SOURCES: sinks.write_version(made_from.coalesce(1), store, SOURCES)})
     return loans
 
 

@@ -37,16 +37,21 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def replace_table(df: DataFrame, root: str, name: str,
-                  partition_by: Sequence[str] | None = None) -> str:
-    """Write ``df`` as the new current version of table ``name``; return its path."""
-    spark = df.sparkSession
+def write_version(df: DataFrame, root: str, name: str, partition_by: Sequence[str] | None = None) -> str:
+    """Write ``df`` as a new version of table ``name``, which a commit can make current; return its path."""
     path = new_version(root, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    commit(spark, root, name, path)
+    return path
+
+
+def replace_table(df: DataFrame, root: str, name: str,
+                  partition_by: Sequence[str] | None = None) -> str:
+    """Write ``df`` as the new current version of table ``name``; return its path."""
+    path = write_version(df, root, name, partition_by)
+    commit(df.sparkSession, root, name, path)
     return path
 
 
