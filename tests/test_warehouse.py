@@ -202,6 +202,11 @@ def test_refresh_chains_only_changed_pairs(spark, small_dir, tmp_path, monkeypat
     assert same(loans, full)
     stored = sinks.read_current(spark, store, "checkouts")
     assert same(stored, loan_ops.build_checkouts(full).select(*stored.columns))
+    counted = loan_ops.monthly_figures(full, stored)
+    assert same(sinks.read_current(spark, store, "monthly_figures"), counted)
+    again = warehouse.refresh_monthly_figures(spark, store, segments.filter(late))
+    assert again.count() == counted.count() and again.filter("changed").count() == 0
+    assert seen.pop().count() == 0
     # Nothing changed: nothing is chained, and the loans stay.
     assert same(warehouse.refresh_store(spark, store, segments=segments.filter(late)), full)
     assert seen[1].count() == 0

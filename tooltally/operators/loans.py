@@ -136,6 +136,15 @@ def monthly_counts(df: DataFrame, ts: str = "checked_out", out: str = "count") -
         F.when(F.col("_m") == F.col("month"), F.col(out)).otherwise(F.lit(0)).cast("bigint").alias(out))
 
 
+def monthly_figures(loans: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Per month of check-out: loans, checkouts, and loans returned within exactly 31 days."""
+    back = tf.seconds_between(F.col("checked_out"), F.col("checked_in")) <= 31 * tf.SECONDS_PER_DAY
+    month = tf.month_start("checked_out").alias("month")
+    counts = loans.groupBy(month).agg(F.count(F.lit(1)).alias("loans"), F.count_if(back).alias("returned"))
+    return (counts.join(checkouts.groupBy(month).agg(F.count(F.lit(1)).alias("checkouts")), "month")
+            .select("month", "loans", "checkouts", "returned"))
+
+
 def monthly_activity(loans: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Loans and checkouts per month side by side; each series is zero-filled
     over its own span and null outside it."""

@@ -28,6 +28,7 @@ from tooltally.sources import sinks, tables
 LOANS_PARTITION = "checkin_year"
 #: The segment files that a refreshed warehouse built its loans from.
 SOURCES = "loan_sources"
+FIGURES = "monthly_figures"
 
 
 def _root(spark: SparkSession, target: str | None) -> str:
@@ -227,7 +228,8 @@ def refresh_store(spark: SparkSession, store: str, segments: DataFrame | None =
     Loans and checkouts are then brought up to date. The store remembers which
     file versions its loans were built from, so only members and items with a
     row that differs since then are chained again, over all files since chains
-    cross years; all other loans are taken over. A version becomes current only
+    cross years; all other loans are taken over. Monthly figures are counted
+    again for the months of these loans only. A version becomes current only
     after it is fully written, so repeating a refresh, or resuming one after a
     stop, gives the same tables, and nothing already stored is deleted.
     """
@@ -252,7 +254,7 @@ def _changed_pairs(spark: SparkSession, then: dict[str, str], now: dict[str, str
 
 
 def _refresh_loans(spark: SparkSession, store: str) -> DataFrame:
-    """Write loans and checkouts that match the current segment files, together with the list of these files."""
+    """Write loans, checkouts and monthly figures that match the current segment files, together with the list of these files."""
     files = sinks.current_tables(spark, store, "segments/")
     sources = sinks.current_path(spark, store, SOURCES)
     built = {r["table"]: r["path"] for r in spark.read.parquet(sources).collect()} if sources else {}
@@ -268,17 +270,45 @@ def _refresh_loans(spark: SparkSession, store: str) -> DataFrame:
         members, loans = None, loan_ops.consolidate_loans(segments)
     path = sinks.write_version(_with_partition(loans), store, "loans", [LOANS_PARTITION])
     loans = spark.read.parquet(path).select(*loan_ops.LOAN_COLUMNS)
+    figures = sinks.current_path(spark, store, FIGURES)
     if members is None:
-        checkouts = loan_ops.build_checkouts(loans)
+        grouped = loan_ops.build_checkouts(loans)
     else:
         kept = sinks.read_current(spark, store, "checkouts").join(members, "member_id", "left_anti")
-        checkouts = kept.unionByName(loan_ops.build_checkouts(loans.join(members, "member_id", "left_semi")))
+        grouped = kept.unionByName(loan_ops.build_checkouts(loans.join(members, "member_id", "left_semi")))
+    grouped = sinks.write_version(grouped, store, "checkouts")
+    checkouts = spark.read.parquet(grouped)
+    if members is None or not figures:
+        counted = loan_ops.monthly_figures(loans, checkouts)
+    else:
+        # Only months in which a changed member and item had a loan, or have one now, are counted again.
+        either = spark.read.parquet(before).select(*loan_ops.LOAN_COLUMNS).unionByName(loans).join(changed, loan_ops.PAIR, "left_semi")
+        months = either.select(tf.month_start("checked_out").alias("month")).distinct()
+        touched = [df.withColumn("month", tf.month_start("checked_out")).join(months, "month", "left_semi").drop("month") for df in (loans, checkouts)]
+        counted = spark.read.parquet(figures).join(months, "month", "left_anti").unionByName(loan_ops.monthly_figures(*touched))
     made_from = spark.createDataFrame([("loans", path), *files.items()], "table string, path string")
-    sinks.commit_all(spark, store, {"loans": path, "checkouts": sinks.write_version(checkouts, store, "checkouts"),
+    sinks.commit_all(spark, store, {"loans": path, "checkouts": grouped,
+                                    FIGURES: sinks.write_version(counted.coalesce(1), store, FIGURES),
                                     SOURCES: sinks.write_version(made_from.coalesce(1), store, SOURCES)})
     return loans
 
 
+def refresh_monthly_figures(spark: SparkSession, store: str, segments: DataFrame, replace_files: Iterable[str] = ()) -> DataFrame:
+    """Refresh the store with newly landed segment files and show what that does to each month's figures.
+
+    One row per month with a loan before or after: the new figures, those before
+    (``old_...``), and whether any of them ``changed``. Figures become current
+    together with the loans they count, so a refresh that stopped can be repeated."""
+    names = ["loans", "checkouts", "returned"]
+    path = sinks.current_path(spark, store, FIGURES)
+    refresh_store(spark, store, segments=segments, replace_files=replace_files)
+    now = sinks.read_current(spark, store, FIGURES)
+    before = (spark.read.parquet(path) if path else now.limit(0)).select("month", *[F.col(n).alias(f"old_{n}") for n in names])
+    both = [*names, *[f"old_{n}" for n in names]]
+    rows = now.join(before, "month", "full_outer").select("month", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in both])
+    return rows.withColumn("changed", reduce(lambda a, b: a | b, [F.col(n) != F.col(f"old_{n}") for n in names]))
+
+
 def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
 
