@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from tooltally.operators import cleaning
 from tooltally.operators import loans as loan_ops
-from tooltally.sources import landing
+from tooltally.sources import exports, landing
 
 # All names, notes and amounts below are made up for the test.
 USERS = (
@@ -96,3 +99,40 @@ def test_exports_to_warehouse_and_report(spark):
     assert built["loans"] == 2 and built["checkouts"] == 1 and built["ledger_parse_errors"] == 1
     months = activity.monthly_activity(spark, landed).collect()
     assert [(r.month, r.loans, r.checkouts) for r in months] == [(dt.date(2023, 12, 1), 2, 1)]
+
+
+# Made-up records with every awkward kind of quoting that a well-formed file can hold.
+AWKWARD = ['plain', '', '""', '"a ""quoted"" word"', '"line\nbreak"', '"\n\n"', '"ends with a break\n"', '"crlf\r\ninside"', '"""\n"""',
+           '"comma, and\n""\n"" quotes"', ' spaced ', 'é', '"' + "long " * 300 + '\n"']
+
+
+def test_blocks_of_a_file_are_read_in_parallel(spark, tmp_path):
+    draw = random.Random(5)
+    rows = [(",".join([str(i), draw.choice(AWKWARD), draw.choice(AWKWARD)]), draw.choice([1, 1, 1, 2])) for i in range(3000)]
+    headers = {"Id": "id", "Free\nText": "text", "Missing": "missing"}
+
+    def read(end, **kw):
+        path = tmp_path / f"export-{len(end)}.csv"
+        path.write_bytes((f'Id,"Free\nText",Other{end}' + "".join(row + end * breaks for row, breaks in rows)).encode())
+        assert kw or spark.read.text(str(path)).select("_metadata.file_block_start").distinct().count() > 50
+        return exports.read_export(spark, str(path), headers, keep_unknown=True, **kw).orderBy("line_no").collect()
+
+    whole = read("\n", whole_file=True)
+    assert [(r.id, r.line_no) for r in whole] == [(str(i), i + 1) for i in range(3000)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert read("\n") == whole
+        assert read("\r\n") == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_stray_quotes_are_refused_not_misread(spark, tmp_path):
+    _write(tmp_path, "stray.csv", 'Id,Name\n1,2" chisel\n2,saw\n3,4" nail\n')
+    read = lambda **kw: exports.read_export(spark, str(tmp_path / "stray.csv"), {"Name": "name"}, **kw).collect()
+    assert [r.name for r in read(whole_file=True)] == ['2" chisel', "saw", '4" nail']
+    with pytest.raises(Exception, match="whole_file=True"):
+        read()
+    _write(tmp_path, "empty.csv", "Id,Name\n")
+    assert exports.read_export(spark, str(tmp_path / "empty.csv"), {"Name": "name"}).collect() == []

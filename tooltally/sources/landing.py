@@ -100,7 +100,7 @@ def _years(folder: str, prefix: str, years: Iterable[int] | None) -> list[int]:
 
 
 def land_exports(spark: SparkSession, folder: str, target: str,
-                 years: Iterable[int] | None = None) -> dict[str, str]:
+                 years: Iterable[int] | None = None, whole_file: bool = False) -> dict[str, str]:
     """Read every export in ``folder`` and write the landed tables under
     ``target`` as ``<table>.parquet``; returns table name -> path. Existing
     tables are never overwritten: land each batch of exports into a new
@@ -108,7 +108,8 @@ def land_exports(spark: SparkSession, folder: str, target: str,
 
     Yearly files are found by name in a local folder, or taken from ``years``
     (needed for folders on shared storage); each row keeps its
-    ``source_file`` and ``line_no`` so source order survives.
+    ``source_file`` and ``line_no`` so source order survives. ``whole_file``
+    reads exports with stray quotes, one task a file.
     """
     folder, target = folder.rstrip("/"), target.rstrip("/")
     written = {}
@@ -118,15 +119,15 @@ def land_exports(spark: SparkSession, folder: str, target: str,
         df.write.mode("errorifexists").parquet(path)
         written[name] = path
 
-    write(type_members(read_export(spark, f"{folder}/users.csv", MEMBER_HEADERS)), "members")
-    write(type_members(read_export(spark, f"{folder}/admin-users.csv", MEMBER_HEADERS)), "admins")
-    write(type_inventory(read_export(spark, f"{folder}/inventory.csv", INVENTORY_HEADERS, keep_unknown=True)),
+    write(type_members(read_export(spark, f"{folder}/users.csv", MEMBER_HEADERS, whole_file=whole_file)), "members")
+    write(type_members(read_export(spark, f"{folder}/admin-users.csv", MEMBER_HEADERS, whole_file=whole_file)), "admins")
+    write(type_inventory(read_export(spark, f"{folder}/inventory.csv", INVENTORY_HEADERS, keep_unknown=True, whole_file=whole_file)),
           "inventory")
-    write(type_item_types(read_export(spark, f"{folder}/item-types.csv", ITEM_TYPE_HEADERS)), "item_types")
+    write(type_item_types(read_export(spark, f"{folder}/item-types.csv", ITEM_TYPE_HEADERS, whole_file=whole_file)), "item_types")
     loans = read_yearly_exports(spark, folder, "loans", _years(folder, "loans", years), LOAN_HEADERS,
-                                snapshot=SNAPSHOT)
+                                snapshot=SNAPSHOT, whole_file=whole_file)
     write(type_segments(loans), "loan_segments")
     ledger = read_yearly_exports(spark, folder, "transactions", _years(folder, "transactions", years),
-                                 LEDGER_HEADERS)
+                                 LEDGER_HEADERS, whole_file=whole_file)
     write(type_ledger(ledger), "ledger")
     return written
