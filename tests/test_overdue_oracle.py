@@ -16,6 +16,7 @@ CASES = [
     ("top_overdue_members", overdue.top_overdue_members, q.TOP_OVERDUE_MEMBERS_SQL),
     ("overdue_per_member_box_stats", overdue.overdue_per_member_box_stats, q.OVERDUE_PER_MEMBER_BOX_STATS_SQL),
     ("trailing_overdue_rate", overdue.trailing_overdue_rate, q.TRAILING_OVERDUE_RATE_SQL),
+    ("loss_outlook", overdue.loss_outlook, q.LOSS_OUTLOOK_SQL),
     ("reassign_overdue_members", warehouse.reassign_overdue_members, q.REASSIGN_OVERDUE_MEMBERS_SQL),
 ]
 

@@ -35,6 +35,7 @@ CASES = [
     ("membership_movement", ledger.membership_movement, lq.MEMBERSHIP_MOVEMENT_SQL),
     ("item_scorecard", stock.item_scorecard, sq.ITEM_SCORECARD_SQL),
     ("types_borrowed_together", stock.types_borrowed_together, sq.TYPES_BORROWED_TOGETHER_SQL),
+    ("usage_by_membership", ledger.usage_by_membership, lq.USAGE_BY_MEMBERSHIP_SQL),
     ("trailing_renewal_rate", ledger.trailing_renewal_rate, lq.TRAILING_RENEWAL_RATE_SQL),
 ]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tooltally.operators import cleaning
+from tooltally.operators import cleaning, outlook
 from tooltally.operators import renewals as ren
 from tooltally.operators import revenue as rev
 from tooltally.plans import common
@@ -60,3 +60,13 @@ def ledger_parse_errors(spark: SparkSession, base: str) -> DataFrame:
 def membership_movement(spark: SparkSession, base: str, as_of: str = common.AS_OF) -> DataFrame:
     """Active memberships per month, with members who joined, came back or lapsed."""
     return ren.membership_movement(ren.renewal_log(common.typed_ledger(spark, base)), as_of)
+
+
+def renewal_forecast(spark: SparkSession, base: str, cutoff: str = "2023-01-01 00:00") -> DataFrame:
+    """Current members with the chance that they renew, to remind those likely to lapse."""
+    return outlook.renewal_forecast(ren.renewal_log(common.typed_ledger(spark, base)), cutoff)
+
+
+def usage_by_membership(spark: SparkSession, base: str, as_of: str = common.AS_OF) -> DataFrame:
+    """Loans, borrowers and days of membership per year and membership type."""
+    return outlook.usage_by_membership(ren.renewal_log(common.typed_ledger(spark, base)), common.loans(spark, base), as_of)

@@ -6,6 +6,7 @@ over each member's lines in order), an independent check of the window-based
 closed form the library uses.
 """
 
+from tooltally.plans.activity_sql import LOANS_SQL
 from tooltally.plans.people_sql import box_sql
 
 _MONEY = ["payment_amount", "discount", "on_account", "transaction_amount", "amount_due",
@@ -173,3 +174,23 @@ SELECT CAST(t AS DATE) AS month, count(*) FILTER (WHERE active) AS active,
        count(*) FILTER (WHERE was AND NOT active) AS lapsed
 FROM months LEFT JOIN steps USING (t) GROUP BY t
 """
+
+# Loans are matched with the membership that was running at their check-out.
+USAGE_BY_MEMBERSHIP_SQL = f"""
+WITH log AS (SELECT *, CASE WHEN regexp_extract(source_file, '([0-9]{{4}})', 1) <> ''
+                       THEN CAST(regexp_extract(source_file, '([0-9]{{4}})', 1) AS INTEGER) ELSE 9999 END AS file_rank
+             FROM ({RENEWAL_LOG_SQL}) WHERE ts IS NOT NULL),
+spans AS (SELECT member_id, membership_type, ts, least(expires, TIMESTAMP '2025-01-01',
+                 lead(ts) OVER (PARTITION BY member_id ORDER BY ts, file_rank, line_no)) AS until FROM log),
+years AS (SELECT CAST(unnest(range(1990, 2060)) AS INTEGER) AS year),
+days AS (SELECT year, membership_type, sum(epoch(least(until, make_timestamp(year + 1, 1, 1, 0, 0, 0))
+                                                 - greatest(ts, make_timestamp(year, 1, 1, 0, 0, 0)))) / 86400 AS days
+         FROM spans JOIN years ON ts < make_timestamp(year + 1, 1, 1, 0, 0, 0) AND until > make_timestamp(year, 1, 1, 0, 0, 0)
+         WHERE ts < until GROUP BY ALL),
+used AS (SELECT CAST(year(checked_out) AS INTEGER) AS year, membership_type, count(*) AS loans, count(DISTINCT l.member_id) AS borrowers
+         FROM ({LOANS_SQL}) l LEFT JOIN spans s ON s.member_id = l.member_id AND ts <= checked_out AND checked_out < until GROUP BY ALL)
+SELECT coalesce(d.year, u.year) AS year, coalesce(d.membership_type, u.membership_type) AS membership_type,
+       coalesce(days, 0) AS membership_days, coalesce(loans, 0) AS loans, coalesce(borrowers, 0) AS borrowers,
+       365 * coalesce(loans, 0) / nullif(days, 0) AS loans_per_year
+FROM days d FULL JOIN used u ON d.year = u.year AND d.membership_type = u.membership_type
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tooltally.operators import outlook
 from tooltally.operators import overdue as od
 from tooltally.plans import common
 from tooltally.sources import tables
@@ -65,3 +66,8 @@ def overdue_per_member_box_stats(spark: SparkSession, base: str, as_of: str = co
 def trailing_overdue_rate(spark: SparkSession, base: str, as_of: str = common.AS_OF) -> DataFrame:
     """Monthly trailing-year share of loans and borrowers still out."""
     return od.trailing_overdue_rate(common.loans(spark, base), as_of)
+
+
+def loss_outlook(spark: SparkSession, base: str, as_of: str = common.AS_OF) -> DataFrame:
+    """Open loans with their chance of never coming back and the expected loss."""
+    return outlook.loss_outlook(common.loans(spark, base), common.item_costs(spark, base), as_of)

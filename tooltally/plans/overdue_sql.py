@@ -137,3 +137,21 @@ SELECT m.member_id, sex, age, race_native, race_asian, race_black, race_hispanic
                                     OR expiration IS NOT NULL) AS changed
 FROM m LEFT JOIN listed l USING (member_id)
 """.format(loans=LOANS_SQL, members=MEMBERS_SQL)
+
+# Survival of loans day by day, each open loan compared with every day up to 52 weeks.
+LOSS_OUTLOOK_SQL = f"""
+WITH l AS (SELECT *, checked_in IS NULL OR checked_in > TIMESTAMP '2025-01-01' AS open,
+                  CAST(floor(epoch(CASE WHEN checked_in <= TIMESTAMP '2025-01-01' THEN checked_in ELSE TIMESTAMP '2025-01-01' END
+                                   - checked_out) / 86400) AS BIGINT) AS days_out
+           FROM ({LOANS_SQL})
+           WHERE checked_out < TIMESTAMP '2025-01-01' AND (checked_in IS NULL OR checked_in >= checked_out)),
+k AS (SELECT d, (SELECT count(*) FROM l WHERE days_out >= d) AS risk,
+             (SELECT count(*) FROM l WHERE days_out = d AND NOT open) AS back
+      FROM (SELECT unnest(range(0, 365)) AS d)),
+chance AS (SELECT a.d AS days_out, coalesce(product(1 - b.back / b.risk), 1) AS p
+           FROM k a LEFT JOIN k b ON b.d > a.d AND b.risk > 0 GROUP BY a.d),
+c AS (SELECT item_id, max(estimated_cost) AS cost FROM item_costs GROUP BY item_id)
+SELECT member_id, l.item_id, checked_out, l.days_out, coalesce(p, 1) AS loss_chance,
+       CAST(cost AS DECIMAL(18,2)) AS estimated_cost, CAST(cost AS DOUBLE) * coalesce(p, 1) AS expected_loss
+FROM l LEFT JOIN chance USING (days_out) LEFT JOIN c ON c.item_id = l.item_id WHERE open
+"""

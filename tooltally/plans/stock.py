@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tooltally.operators import inventory as inv_ops
-from tooltally.operators import planning
+from tooltally.operators import planning, suggest
 from tooltally.plans import common
 
 
@@ -100,3 +100,8 @@ def types_borrowed_together(spark: SparkSession, base: str) -> DataFrame:
 def type_demand_forecast(spark: SparkSession, base: str, cutoff: str = "2024-01-01 00:00") -> DataFrame:
     """Expected loans per item type and month in the year from ``cutoff``."""
     return planning.type_demand_forecast(common.loans(spark, base), common.inventory(spark, base), cutoff)
+
+
+def suggest_item_types(spark: SparkSession, base: str) -> DataFrame:
+    """A taxonomy type for every item, learned from the other items' texts."""
+    return suggest.suggest_item_types(common.inventory(spark, base), common.item_types(spark, base))
