@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,13 @@ INVENTORY_LEADING = ["item_id", "name", "item_type", "location_code", "date_crea
 LEDGER_BLOCK_LINES = 100_000
 
 
-def clean_members(raw: DataFrame) -> DataFrame:
+def clean_members(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The analysis columns of a member (or staff account) export.
 
     Flags become booleans (``Y`` true, ``F`` false, else null), a missing sex
     becomes ``unknown``; ages, dates, types and free text pass through as
-    exported. Names, e-mails, phones and addresses are not kept.
+    exported. Names, e-mails, phones and addresses are not kept. Columns in
+    ``keep`` come first, unchanged.
     """
     out = []
     for c in MEMBER_COLUMNS:
@@ -38,7 +41,7 @@ def clean_members(raw: DataFrame) -> DataFrame:
             out.append(F.col(c))
     order = ["member_id", "sex", "age", *RACE_COLUMNS, "confirmed", "created", "activated",
              "membership_type", "last_changed", "expiration", "note", "warning"]
-    return raw.select(*out).select(*order)
+    return raw.select(*keep, *out).select(*keep, *order)
 
 
 def clean_inventory(raw: DataFrame) -> DataFrame:
@@ -61,32 +64,34 @@ def clean_item_types(raw: DataFrame) -> DataFrame:
             .select("item_type", "parent_type"))
 
 
-def type_ledger(raw: DataFrame) -> DataFrame:
+def type_ledger(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Ledger lines with money text as ``decimal(18,2)`` (null when it does
-    not parse) and ``parse_ok`` true when all eight money columns parse."""
+    not parse) and ``parse_ok`` true when all eight money columns parse.
+    Columns in ``keep`` come first, unchanged."""
     typed = raw.select(
-        *[parse_money(F.col(c)).alias(c) if c in LEDGER_MONEY else F.col(c) for c in LEDGER_COLUMNS])
+        *keep, *[parse_money(F.col(c)).alias(c) if c in LEDGER_MONEY else F.col(c) for c in LEDGER_COLUMNS])
     ok = F.lit(True)
     for c in LEDGER_MONEY:
         ok = ok & F.col(c).isNotNull()
     return typed.withColumn("parse_ok", ok)
 
 
-def clean_ledger(raw: DataFrame) -> DataFrame:
+def clean_ledger(raw: DataFrame, partition: Sequence[str] = ()) -> DataFrame:
     """Typed ledger lines, repeated lines kept.
 
     Besides :func:`type_ledger`, the fee category in ``item_type`` (set only
     on a transaction's first line) is carried down to later lines in source
-    order (files by year, then line number), across file boundaries.
+    order (files by year, then line number), across file boundaries. Ledgers
+    of several libraries are kept apart by the ``partition`` columns.
     """
-    typed = type_ledger(raw)
+    typed = type_ledger(raw, partition)
     rank = file_year(F.col("source_file"))
     filled = forward_fill(
         typed.withColumn("_file_rank", rank), "item_type",
         order=[F.col("_file_rank"), F.col("line_no")],
         blocks=[F.col("_file_rank"), F.floor(F.col("line_no") / LEDGER_BLOCK_LINES)],
-        sort_key=F.struct("_file_rank", "line_no"))
-    return filled.select(*LEDGER_COLUMNS, "parse_ok")
+        sort_key=F.struct("_file_rank", "line_no"), partition=partition)
+    return filled.select(*partition, *LEDGER_COLUMNS, "parse_ok")
 
 
 def ledger_parse_errors(raw: DataFrame) -> DataFrame:
