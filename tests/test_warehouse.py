@@ -135,6 +135,29 @@ def test_unreadable_commit_log_is_an_error(spark, tmp_path):
         sinks.current_path(spark, str(tmp_path), "members")
 
 
+def test_a_long_commit_log_is_read_from_its_newest_part(spark, tmp_path, monkeypatch):
+    from tooltally.sources import sinks
+
+    monkeypatch.setattr(sinks, "COMMITS_PER_EPOCH", 5)
+    root = str(tmp_path / "a 50% full store")
+    sinks.commit(spark, root, "rare", f"{root}/rare/version=0001")
+    for i in range(23):
+        sinks.commit_all(spark, root, {t: f"{root}/{t}/version={i:04}" for t in ("often", "other")})
+        assert sinks.current_path(spark, root, "often").endswith(f"{i:04}")
+    assert sinks.current_tables(spark, root, "o") == {t: f"{root}/{t}/version=0022" for t in ("often", "other")}
+    assert sinks.current_path(spark, root, "rare").endswith("0001")
+    newest, files = sinks._newest_epoch(spark, root)
+    assert newest >= 4 and len(sinks._log(spark, root).inputFiles()) <= 2 * 5
+    # A commit that was under way while a new epoch began lands in the one before and still counts.
+    late = spark.createDataFrame([("late", "0001", "late/version=0001")], sinks.LOG_COLUMNS)
+    late.write.mode("append").parquet(sinks._epoch_folder(root, newest - 1))
+    assert sinks.current_path(spark, root, "late") == "late/version=0001"
+    # Older parts are not opened: made unreadable, they do no harm.
+    for part in (tmp_path / "a 50% full store" / sinks.LOG).glob("part-*"):
+        part.write_text("deliberately not a Parquet file")
+    assert sinks.current_path(spark, root, "rare").endswith("0001")
+
+
 def test_published_figures_equal_the_reports(spark, sf_dir):
     from tooltally.plans import activity, overdue, publish
 
