@@ -59,8 +59,9 @@ def examples(formatted: DataFrame) -> DataFrame:
 def with_context(formatted: DataFrame) -> DataFrame:
     """Each example's whole ``text`` with the range to train on. Its size grows with the square of a conversation's length."""
     before = Window.partitionBy("conv_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = formatted.withColumn("text", F.array_join(F.collect_list("formatted").over(before), ""))
-    return rows.where(F.col("trained_from").isNotNull()).select("conv_id", "seq", "text", "trained_from", "trained_to")
+    so_far = formatted.withColumn("formatted", F.array_join(F.collect_list("formatted").over(before), ""))
+    return examples(so_far).select("conv_id", "seq", F.col("reply_turn").alias("text"), F.col("context_chars").alias("trained_from"),
+                                   (F.col("context_chars") + F.col("reply_chars")).alias("trained_to"))
 
 
 DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
@@ -70,25 +71,35 @@ DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, lo
 def read_back(formatted: DataFrame) -> DataFrame:
     """Per conversation, digests of its turns and of all text under the loss mask, parsed from the formatted text.
 
-    ``turns_sha256`` covers role, line feed, text, line feed of each turn. Turns
-    stream through in order, so a conversation of any length needs little memory."""
-    form = re.compile(re.escape(TURN) + "(.*?)" + re.escape(SAYS) + "(.*)" + re.escape(END), re.DOTALL)
+    ``formatted`` is a turn, or an example's whole text, which begins at ``start`` 0:
+    then the turns that no earlier row held are read from it, and a context that
+    differs from the conversation so far is an error. ``turns_sha256`` covers role,
+    line feed, text, line feed of each turn. Rows stream through in order, so a
+    conversation of any length needs little memory beside its longest example."""
+    form = re.compile(re.escape(TURN) + "(.*?)" + re.escape(SAYS) + "(.*?)" + re.escape(END), re.DOTALL)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, kinds = zip(*[x.split() for x in DIGESTS.split(", ")])
         schema = pa.schema([(n, pa.int64() if k == "long" else pa.string()) for n, k in zip(names, kinds)])
         done: list[tuple] = []
-        now = None
+        now, context = None, ""
         for batch in batches:
             for row in batch.to_pylist():
                 if now is None or now[0] != row["conv_id"]:
                     if now:
                         done.append((*now[:2], now[2].hexdigest(), now[3], now[4].hexdigest(), *now[5:]))
-                    now = [row["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0, 0]
-                role, text = map(unescape, form.fullmatch(row["formatted"]).groups())
-                now[1] += 1
-                now[2].update(f"{role}\n{text}\n".encode())
-                now[5] += len(row["formatted"])
+                    now, context = [row["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0, 0], ""
+                at = now[5] - row["start"]
+                if at and not (len(context) == at and row["formatted"].startswith(context)):
+                    raise ValueError(f"an example of conversation {row['conv_id']} has another context than its conversation")
+                while at < len(row["formatted"]):
+                    turn = form.match(row["formatted"], at)
+                    role, text = map(unescape, turn.groups())
+                    now[1] += 1
+                    now[2].update(f"{role}\n{text}\n".encode())
+                    now[5] += turn.end() - at
+                    at = turn.end()
+                context = row["formatted"] if row["start"] == 0 else ""
                 if row["trained_from"] is not None:
                     lo = row["trained_from"] - row["start"]
                     reply = unescape(row["formatted"][lo:row["trained_to"] - row["start"]])
