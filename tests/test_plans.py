@@ -38,6 +38,10 @@ def test_loans_shuffle_by_month_then_pair(spark, small_dir):
     assert "ReadSchema: struct<member_id:string,item_id:bigint,checked_out:timestamp_ntz" in text
 
 
+def test_loans_are_chained_without_aggregation_tables(spark, small_dir):
+    assert "Aggregate" not in plan_text(activity.loan_durations(spark, small_dir))
+
+
 @pytest.mark.parametrize("name,fn", REPORTS, ids=[r[0] for r in REPORTS])
 def test_building_a_report_runs_no_query(spark, small_dir, name, fn, monkeypatch):
     def refuse(*args, **kwargs):

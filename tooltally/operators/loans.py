@@ -8,7 +8,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
@@ -64,22 +64,28 @@ def _chain_months(seg: DataFrame) -> DataFrame:
     chain_order = Window.partitionBy(*part).orderBy(
         F.col("checked_out").asc(), F.col("checked_in").asc_nulls_last(),
         F.col("file_rank").asc(), F.col("line_no").asc())
-    prev_in = F.lag("checked_in").over(chain_order)
-    continues = prev_in.isNotNull() & (F.to_date("checked_out") == F.to_date(prev_in))
     running = chain_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (distinct_seg
-            .withColumn("_pos", F.row_number().over(chain_order))
-            .withColumn("_ends", F.lead(F.lit(True)).over(chain_order).isNull())
-            .withColumn("_starts", F.when(continues, 0).otherwise(1))
-            .withColumn("_chain", F.sum("_starts").over(running)))
-    # Rows are already clustered by ``part``, so this needs no shuffle.
-    return rows.groupBy(*part, "_chain").agg(
-        F.min_by("checked_out", "_pos").alias("checked_out"),
-        F.max_by("checked_in", "_pos").alias("checked_in"),
-        F.max_by("due_date", "_pos").alias("due_date"),
-        F.count(F.lit(1)).alias("_n"),
-        F.max("_ends").alias("_last"),
-    ).withColumn("_first", F.col("_chain") == 1)
+    rows = distinct_seg.withColumns({
+        "_pos": F.row_number().over(chain_order).cast("bigint"),
+        "_starts": ~_same_day(F.lag("checked_in").over(chain_order), F.col("checked_out")),
+        "_ends": ~_same_day(F.col("checked_in"), F.lead("checked_out").over(chain_order)),
+        "_last": F.lead(F.lit(True)).over(chain_order).isNull()})
+    # A piece's last segment stands for it, so no second table of pieces is held in memory.
+    rows = rows.withColumns({"_from": F.max(F.when(F.col("_starts"), F.col("_pos"))).over(running),
+                             "checked_out": _carried("checked_out", running)})
+    return rows.filter("_ends").select(
+        *part, "checked_out", "checked_in", "due_date", "_pos", (F.col("_pos") - F.col("_from") + 1).alias("_n"),
+        (F.col("_from") == 1).alias("_first"), "_last")
+
+
+def _same_day(back: Column, out: Column) -> Column:
+    """Whether an item that came ``back`` went ``out`` again on that calendar day; false if either is unknown."""
+    return F.coalesce(F.to_date(back) == F.to_date(out), F.lit(False))
+
+
+def _carried(column: str, running: WindowSpec) -> Column:
+    """The value of ``column`` in the newest row that ``_starts`` something."""
+    return F.last(F.when(F.col("_starts"), F.col(column)), ignorenulls=True).over(running)
 
 
 def _merge_across_months(pieces: DataFrame) -> DataFrame:
@@ -92,18 +98,16 @@ def _merge_across_months(pieces: DataFrame) -> DataFrame:
     """
     inner_month = F.when(~F.col("_first") & ~F.col("_last"), F.col("_month"))
     part = [*PAIR, "_inner_month"]
-    walk = Window.partitionBy(*part).orderBy("_month", "_chain")
-    prev_in = F.lag("checked_in").over(walk)
-    continues = F.col("_first") & prev_in.isNotNull() & (F.to_date("checked_out") == F.to_date(prev_in))
-    loan = F.sum(F.when(continues, 0).otherwise(1)).over(
-        walk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (pieces.withColumn("_inner_month", inner_month)
-            .withColumn("_pos", F.row_number().over(walk)).withColumn("_loan", loan)
-            .groupBy(*part, "_loan").agg(
-                F.min_by("checked_out", "_pos").alias("checked_out"),
-                F.max_by("checked_in", "_pos").alias("checked_in"),
-                F.max_by("due_date", "_pos").alias("due_date"),
-                (F.sum("_n") - 1).alias("renewals"))
+    walk = Window.partitionBy(*part).orderBy("_month", "_pos")
+    running = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_first = F.coalesce(F.lead("_first").over(walk), F.lit(False))
+    rows = pieces.withColumn("_inner_month", inner_month).withColumns({
+        "_starts": ~(F.col("_first") & _same_day(F.lag("checked_in").over(walk), F.col("checked_out"))),
+        "_ends": ~(next_first & _same_day(F.col("checked_in"), F.lead("checked_out").over(walk))),
+        "_so_far": F.sum("_n").over(running)})
+    rows = rows.withColumn("_before", F.col("_so_far") - F.col("_n")).withColumns({
+        "_before": _carried("_before", running), "checked_out": _carried("checked_out", running)})
+    return (rows.filter("_ends").withColumn("renewals", F.col("_so_far") - F.col("_before") - 1)
             .select(*LOAN_COLUMNS))
 
 
