@@ -280,6 +280,20 @@ def test_trailing_overdue_window_edges(spark):
     assert (jan.loans, jan.overdue_loans, jan.borrowers, jan.overdue_borrowers) == (2, 1, 2, 1)
 
 
+def test_trailing_overdue_over_many_years(spark):
+    """Made-up loans: months beyond the 62nd, one member with two overlapping loans, and a return at a month's very start."""
+    loans = spark.createDataFrame([
+        ("a", 1, ts("2023-01-10 10:00"), ts("2023-09-01 00:00"), None, 0),
+        ("a", 2, ts("2023-02-10 10:00"), ts("2023-09-01 00:01"), None, 0),
+        ("b", 3, ts("2017-01-01 10:00"), None, None, 0),
+    ], LOAN_SCHEMA)
+    rows = {r.month: (r.loans, r.overdue_loans, r.borrowers, r.overdue_borrowers)
+            for r in od.trailing_overdue_rate(loans, "2024-06-01").collect()}
+    assert len(rows) == 87 and rows[dt.date(2017, 5, 1)] == (1, 1, 1, 1) and rows[dt.date(2018, 5, 1)] == (0, 0, 0, 0)
+    assert rows[dt.date(2023, 5, 1)] == (1, 1, 1, 1) and rows[dt.date(2023, 8, 1)] == (2, 2, 1, 1)
+    assert rows[dt.date(2023, 9, 1)] == (2, 1, 1, 1) and rows[dt.date(2023, 10, 1)] == (2, 0, 1, 0)
+
+
 def test_overdue_costs_and_high_value(spark):
     f = False
     inv = _inventory(spark, [(1, "saw", "T", None, None, f, f, f, f, f, f, f),

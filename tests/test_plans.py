@@ -42,6 +42,11 @@ def test_loans_are_chained_without_aggregation_tables(spark, small_dir):
     assert "Aggregate" not in plan_text(activity.loan_durations(spark, small_dir))
 
 
+def test_overdue_trend_groups_loans_before_spreading_them_over_months(spark, small_dir):
+    text = plan_text(overdue.trailing_overdue_rate(spark, small_dir))
+    assert "explode" not in text[text.index("Exchange hashpartitioning(span"):]
+
+
 @pytest.mark.parametrize("name,fn", REPORTS, ids=[r[0] for r in REPORTS])
 def test_building_a_report_runs_no_query(spark, small_dir, name, fn, monkeypatch):
     def refuse(*args, **kwargs):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
@@ -151,30 +151,63 @@ def overdue_per_member_box_stats(cohort: DataFrame) -> DataFrame:
     return box_stats(open_per_member(cohort), [], F.col("open_loans"))
 
 
+#: Months kept as bits of one whole number.
+MONTHS_PER_WORD = 62
+
+
+def _month_bits(lo: Column, hi: Column, word: int) -> Column:
+    """Bits of the months ``lo`` to ``hi`` among the ``MONTHS_PER_WORD`` months from ``word`` on."""
+    a, b = F.greatest(lo - word, F.lit(0)), F.least(hi - word, F.lit(MONTHS_PER_WORD - 1))
+    one = F.lit(1).cast("bigint")
+    return F.when(a <= b, F.call_function("shiftleft", one, b + 1) - F.call_function("shiftleft", one, a)).otherwise(F.lit(0).cast("bigint"))
+
+
 def trailing_overdue_rate(loans: DataFrame, as_of, start: str = "2017-04-01",
                           from_weeks: int = 65, to_weeks: int = 13) -> DataFrame:
     """For each month start t, the loans checked out in [t - 65 weeks,
     t - 13 weeks) and the share still out at t (open, or checked in after t),
     by loans and by distinct borrowers.
 
-    Instead of a range join, each loan is expanded to the (at most fourteen)
-    month starts whose window contains it, then counted per month and member
-    (map-side) before the per-month totals.
+    The windows that hold a loan are consecutive months, and so are those at
+    whose start it was still out. Loans are counted per such span, and a
+    member's months are kept as bits, so loans are never spread over months.
     """
     first_t = tf.date_lit(start)
     last_t = F.trunc(tf.ntz(as_of), "month")
-    lo = F.add_months(F.trunc(F.col("checked_out") + tf.weeks(to_weeks), "month"), 1)
-    hi = F.trunc(F.col("checked_out") + tf.weeks(from_weeks), "month")
-    lo = F.greatest(lo, first_t)
-    hi = F.least(hi, last_t)
-    expanded = loans.select("member_id", "checked_in", F.explode(tf.month_spine(lo, hi)).alias("month"))
-    t_ts = F.to_timestamp_ntz(F.date_format("month", "yyyy-MM-dd"), F.lit("yyyy-MM-dd"))
-    flagged = expanded.withColumn("_out", F.col("checked_in").isNull() | (F.col("checked_in") > t_ts))
-    per_member = flagged.groupBy("month", "member_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if("_out").alias("_o"))
-    per_month = per_member.groupBy("month").agg(
-        F.sum("_n").alias("loans"), F.sum("_o").alias("overdue_loans"),
-        F.count(F.lit(1)).alias("borrowers"), F.count_if(F.col("_o") > 0).alias("overdue_borrowers"))
+    first, last = tf.parse_instant(start), tf.parse_instant(as_of)
+    n_months = 12 * (last.year - first.year) + last.month - first.month + 1
+
+    def month_no(c):
+        return 12 * (F.year(c) - first.year) + F.month(c) - first.month
+
+    lo = F.greatest(month_no(F.col("checked_out") + tf.weeks(to_weeks)) + 1, F.lit(0))
+    hi = F.least(month_no(F.col("checked_out") + tf.weeks(from_weeks)), F.lit(n_months - 1))
+    # At the month start at which an item comes back, it is not out any more.
+    back = month_no("checked_in") - F.when(F.col("checked_in") == F.trunc("checked_in", "month"), 1).otherwise(0)
+    spans = loans.select("member_id", lo.alias("lo"), hi.alias("hi"), F.least(hi, back).alias("out_hi")).filter("lo <= hi")
+    words = range(0, max(n_months, 1), MONTHS_PER_WORD)
+    bits = {f"{name}_{w}": _month_bits(F.col("lo"), F.col(end), w) for w in words for name, end in (("any", "hi"), ("out", "out_hi"))}
+    no_span, no_bits = [F.lit(None).cast("int").alias(c) for c in ("lo", "hi", "out_hi")], [F.lit(0).cast("bigint").alias(c) for c in bits]
+    # Each loan counts once for its span and once for its member, in a single pass.
+    both = spans.select(F.inline(F.array(
+        F.struct(F.lit(True).alias("span"), F.lit(None).cast("string").alias("member_id"), "lo", "hi", "out_hi", *no_bits),
+        F.struct(F.lit(False).alias("span"), "member_id", *no_span, *[c.alias(name) for name, c in bits.items()]))))
+    grouped = both.groupBy("span", "member_id", "lo", "hi", "out_hi").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.bit_or(name).alias(name) for name in bits])
+    month = F.col("_month")
+
+    def has(name: str):
+        """Whether the month's bit is set."""
+        word = F.element_at(F.array(*[F.col(f"{name}_{w}") for w in words]), (F.floor(month / MONTHS_PER_WORD) + 1).cast("int"))
+        return F.call_function("shiftright", word, (month % MONTHS_PER_WORD).cast("int")).bitwiseAND(F.lit(1)) == 1
+
+    inside, is_span = month.between(F.col("lo"), F.col("hi")), F.col("span")
+    per_month = (grouped.withColumn("_month", F.explode(F.sequence(F.lit(0), F.lit(max(n_months, 1) - 1))))
+                 .groupBy(F.add_months(first_t, month).alias("month")).agg(
+                     F.sum(F.when(is_span & inside, F.col("_n"))).alias("loans"),
+                     F.sum(F.when(is_span & inside & (month <= F.col("out_hi")), F.col("_n"))).alias("overdue_loans"),
+                     F.count_if(~is_span & has("any")).alias("borrowers"),
+                     F.count_if(~is_span & has("out")).alias("overdue_borrowers")))
     spine = (loans.sparkSession.range(1)
              .select(F.explode(tf.month_spine(first_t, last_t)).alias("month")))
     counts = ["loans", "overdue_loans", "borrowers", "overdue_borrowers"]
