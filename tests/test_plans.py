@@ -6,9 +6,12 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
+import tempfile
 
 import pytest
 
+from tooltally.operators import loans as loan_ops
 from tooltally.plans import activity, ledger, overdue, people, stock
 
 MODULES = [activity, ledger, overdue, people, stock]
@@ -42,6 +45,29 @@ def test_loans_are_chained_without_aggregation_tables(spark, small_dir):
     assert "Aggregate" not in plan_text(activity.loan_durations(spark, small_dir))
 
 
+def test_tasks_that_chain_loans_grow_with_the_table(spark):
+    folder = tempfile.mkdtemp(prefix="plans-")
+    rows = spark.range(20_000).selectExpr(
+        "cast(id AS string) AS member_id", "id AS item_id", "timestamp_ntz '2020-01-01' + make_dt_interval(0, 0, id) AS checked_out",
+        "cast(NULL AS timestamp_ntz) AS checked_in", "cast(NULL AS timestamp_ntz) AS due_date", "'loans-2020.csv' AS source_file", "id AS line_no")
+    settings = {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    tasks = []
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for _ in range(2):
+            for _ in range(1 + 3 * len(tasks)):
+                rows.coalesce(1).write.mode("append").parquet(folder)
+            text = plan_text(loan_ops.consolidate_loans(spark.read.parquet(folder)))
+            tasks.append([int(n) for n in re.findall(r"Exchange hashpartitioning\(member_id.*?, (\d+)\)", text)])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    small, large = tasks
+    assert len(small) == 2 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
+
+
 def test_overdue_trend_groups_loans_before_spreading_them_over_months(spark, small_dir):
     text = plan_text(overdue.trailing_overdue_rate(spark, small_dir))
     assert "explode" not in text[text.index("Exchange hashpartitioning(span"):]

@@ -8,6 +8,8 @@ task.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,6 +27,23 @@ def segment_order(df: DataFrame) -> DataFrame:
 
 
 PAIR = ["member_id", "item_id"]
+#: Chaining tasks for each block that a scan of the stored rows hands to one task (128 MB, unless set otherwise).
+TASKS_PER_BLOCK = 8
+
+
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` to a number of tasks that follows the size of the files behind them.
+
+    Sorting takes memory for all rows of a task. With the session's fixed
+    number of shuffle partitions, that memory would grow with the tables. Rows
+    that come from no files keep the session's number.
+    """
+    files = [unquote(f) for f in df.inputFiles()]
+    if not files:
+        return df
+    # Only the files' sizes count: with a given schema, none is opened.
+    scan = df.sparkSession.read.schema("member_id string").option("recursiveFileLookup", True).parquet(*files)
+    return df.repartition(TASKS_PER_BLOCK * max(scan.rdd.getNumPartitions(), 1), *keys)
 
 
 def consolidate_loans(segments: DataFrame) -> DataFrame:
@@ -41,17 +60,18 @@ def consolidate_loans(segments: DataFrame) -> DataFrame:
     Each pair is chained month by month, and the pieces that meet at a month's
     edge are merged, so no task holds a pair's whole history.
     """
-    seg = segment_order(
-        segments.filter(F.col("member_id").isNotNull() & F.col("item_id").isNotNull())
-        .select(*PAIR, "checked_out", "checked_in", "due_date", "source_file", "line_no"))
-    return _merge_across_months(_chain_months(seg.withColumn("_month", tf.month_start("checked_out"))))
+    return merge_across_months(chain_months(segments))
 
 
-def _chain_months(seg: DataFrame) -> DataFrame:
+def chain_months(segments: DataFrame) -> DataFrame:
     """Dedupe and chain segments inside each pair and month; one row per chain
     piece, marked when it is the first or the last of its month. Copies share
     their check-out, so they always meet in one month."""
+    seg = segment_order(
+        segments.filter(F.col("member_id").isNotNull() & F.col("item_id").isNotNull())
+        .select(*PAIR, "checked_out", "checked_in", "due_date", "source_file", "line_no"))
     part = [*PAIR, "_month"]
+    seg = _spread(seg.withColumn("_month", tf.month_start("checked_out")), *part)
     # Copies are adjacent when sorted on all compared columns; keep the first
     # in source order.
     by_value = Window.partitionBy(*part).orderBy(
@@ -88,7 +108,7 @@ def _carried(column: str, running: WindowSpec) -> Column:
     return F.last(F.when(F.col("_starts"), F.col(column)), ignorenulls=True).over(running)
 
 
-def _merge_across_months(pieces: DataFrame) -> DataFrame:
+def merge_across_months(pieces: DataFrame) -> DataFrame:
     """Join the last piece of a month with the first of the pair's next month
     when the chain goes on.
 
@@ -101,7 +121,7 @@ def _merge_across_months(pieces: DataFrame) -> DataFrame:
     walk = Window.partitionBy(*part).orderBy("_month", "_pos")
     running = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_first = F.coalesce(F.lead("_first").over(walk), F.lit(False))
-    rows = pieces.withColumn("_inner_month", inner_month).withColumns({
+    rows = _spread(pieces.withColumn("_inner_month", inner_month), *part).withColumns({
         "_starts": ~(F.col("_first") & _same_day(F.lag("checked_in").over(walk), F.col("checked_out"))),
         "_ends": ~(next_first & _same_day(F.col("checked_in"), F.lead("checked_out").over(walk))),
         "_so_far": F.sum("_n").over(running)})
