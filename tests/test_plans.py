@@ -45,7 +45,8 @@ def test_loans_are_chained_without_aggregation_tables(spark, small_dir):
     assert "Aggregate" not in plan_text(activity.loan_durations(spark, small_dir))
 
 
-def test_tasks_that_chain_loans_grow_with_the_table(spark):
+def tasks_as_rows_grow(spark, build, keys: str) -> tuple[list[int], list[int]]:
+    """Partitions of each shuffle by ``keys`` that ``build`` plans over a table, and over the same table with four times the rows."""
     folder = tempfile.mkdtemp(prefix="plans-")
     rows = spark.range(20_000).selectExpr(
         "cast(id AS string) AS member_id", "id AS item_id", "timestamp_ntz '2020-01-01' + make_dt_interval(0, 0, id) AS checked_out",
@@ -59,15 +60,24 @@ def test_tasks_that_chain_loans_grow_with_the_table(spark):
         for _ in range(2):
             for _ in range(1 + 3 * len(tasks)):
                 rows.coalesce(1).write.mode("append").parquet(folder)
-            text = plan_text(loan_ops.consolidate_loans(spark.read.parquet(folder)))
-            tasks.append([int(n) for n in re.findall(r"Exchange hashpartitioning\(member_id.*?, (\d+)\)", text)])
+            text = plan_text(build(spark.read.parquet(folder)))
+            tasks.append([int(n) for n in re.findall(rf"Exchange hashpartitioning\({keys}, (\d+)\)", text)])
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    small, large = tasks
+    return tuple(tasks)
+
+
+def test_tasks_that_chain_loans_grow_with_the_table(spark):
+    small, large = tasks_as_rows_grow(spark, loan_ops.consolidate_loans, "member_id.*?")
     assert len(small) == 2 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
 
 
+def test_tasks_that_group_checkouts_grow_with_the_table(spark):
+    small, large = tasks_as_rows_grow(spark, loan_ops.build_checkouts, r"member_id#\d+, checked_out#\d+")
+    assert len(small) == 1 and large[0] >= 4 * small[0]
+
+
 def test_overdue_trend_groups_loans_before_spreading_them_over_months(spark, small_dir):
     text = plan_text(overdue.trailing_overdue_rate(spark, small_dir))
     assert "explode" not in text[text.index("Exchange hashpartitioning(span"):]

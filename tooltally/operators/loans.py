@@ -27,14 +27,14 @@ def segment_order(df: DataFrame) -> DataFrame:
 
 
 PAIR = ["member_id", "item_id"]
-#: Chaining tasks for each block that a scan of the stored rows hands to one task (128 MB, unless set otherwise).
+#: Tasks for each block that a scan of the stored rows hands to one task (128 MB, unless set otherwise).
 TASKS_PER_BLOCK = 8
 
 
-def _spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by ``keys`` to a number of tasks that follows the size of the files behind them.
 
-    Sorting takes memory for all rows of a task. With the session's fixed
+    Sorting and grouping take memory for all rows or keys of a task. With the session's fixed
     number of shuffle partitions, that memory would grow with the tables. Rows
     that come from no files keep the session's number.
     """
@@ -71,7 +71,7 @@ def chain_months(segments: DataFrame) -> DataFrame:
         segments.filter(F.col("member_id").isNotNull() & F.col("item_id").isNotNull())
         .select(*PAIR, "checked_out", "checked_in", "due_date", "source_file", "line_no"))
     part = [*PAIR, "_month"]
-    seg = _spread(seg.withColumn("_month", tf.month_start("checked_out")), *part)
+    seg = spread(seg.withColumn("_month", tf.month_start("checked_out")), *part)
     # Copies are adjacent when sorted on all compared columns; keep the first
     # in source order.
     by_value = Window.partitionBy(*part).orderBy(
@@ -121,7 +121,7 @@ def merge_across_months(pieces: DataFrame) -> DataFrame:
     walk = Window.partitionBy(*part).orderBy("_month", "_pos")
     running = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_first = F.coalesce(F.lead("_first").over(walk), F.lit(False))
-    rows = _spread(pieces.withColumn("_inner_month", inner_month), *part).withColumns({
+    rows = spread(pieces.withColumn("_inner_month", inner_month), *part).withColumns({
         "_starts": ~(F.col("_first") & _same_day(F.lag("checked_in").over(walk), F.col("checked_out"))),
         "_ends": ~(next_first & _same_day(F.col("checked_in"), F.lead("checked_out").over(walk))),
         "_so_far": F.sum("_n").over(running)})
@@ -138,8 +138,8 @@ def null_key_segments(segments: DataFrame) -> DataFrame:
 
 def build_checkouts(loans: DataFrame) -> DataFrame:
     """All loans one member starts at one exact instant, with their number."""
-    return (loans.groupBy("member_id", "checked_out")
-            .agg(F.count(F.lit(1)).alias("item_count")))
+    return (spread(loans.select("member_id", "checked_out"), "member_id", "checked_out")
+            .groupBy("member_id", "checked_out").agg(F.count(F.lit(1)).alias("item_count")))
 
 
 def monthly_counts(df: DataFrame, ts: str = "checked_out", out: str = "count") -> DataFrame:
