@@ -11,6 +11,7 @@ import tempfile
 
 import pytest
 
+from tooltally.operators import planning
 from tooltally.operators import loans as loan_ops
 from tooltally.plans import activity, ledger, overdue, people, stock
 
@@ -78,6 +79,15 @@ def test_tasks_that_group_checkouts_grow_with_the_table(spark):
     assert len(small) == 1 and large[0] >= 4 * small[0]
 
 
+def test_tasks_that_score_items_grow_with_the_table(spark):
+    items = spark.range(9).selectExpr("id AS item_id", "'saw' AS name", "'Saws' AS item_type", "1.5 AS estimated_cost",
+                                      "'Cash' AS payment_method", "'Loan Fee' AS transaction_type", "2.5 AS payment_amount")
+    small, large = tasks_as_rows_grow(spark, lambda loans: planning.item_scorecard(items, loans, items, items, "2025-01-01 00:00"),
+                                      r"item_id#\d+L, (?:member_id|year)#\d+")
+    # Borrowers, and the days out with their yearly totals.
+    assert len(small) == 3 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
+
+
 def test_overdue_trend_groups_loans_before_spreading_them_over_months(spark, small_dir):
     text = plan_text(overdue.trailing_overdue_rate(spark, small_dir))
     assert "explode" not in text[text.index("Exchange hashpartitioning(span"):]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tooltally.functions import timefns as tf
+from tooltally.operators.loans import spread
 from tooltally.operators.ordered import running_sum
 
 FEE_LINES = ["Loan Fee", "Late Fee"]
@@ -25,8 +26,9 @@ def days_out(loans: DataFrame, as_of) -> DataFrame:
     events = spans.select("item_id", F.explode(F.array(
         F.struct(F.col("start").alias("at"), F.lit(1).alias("delta")),
         F.struct(F.col("end").alias("at"), F.lit(-1).alias("delta")))).alias("e"))
-    net = (events.groupBy("item_id", "e.at").agg(F.sum("e.delta").alias("net")).filter("net != 0"))
-    run = running_sum(net, "net", order=[F.col("at")], blocks=[F.year("at")], partition=["item_id"], out="out_now")
+    events = spread(events.select("item_id", F.year("e.at").alias("year"), "e.*"), "item_id", "year")
+    net = events.groupBy("item_id", "year", "at").agg(F.sum("delta").alias("net")).filter("net != 0")
+    run = running_sum(net, "net", order=[F.col("at")], blocks=[F.col("year")], partition=["item_id"], out="out_now")
     at = tf.epoch_seconds("at")
     turn = F.when(F.col("out_now") == 0, at).when(F.col("out_now") == F.col("net"), -at)
     return run.groupBy("item_id").agg((F.sum(turn) / F.lit(float(tf.SECONDS_PER_DAY))).alias("days_out"))
@@ -39,7 +41,7 @@ def item_scorecard(inventory: DataFrame, loans: DataFrame, ledger: DataFrame, co
     ``fees`` sums the payments of loan and late fees that have a payment
     method; ``estimated_cost`` is the item's largest listed cost.
     """
-    use = loans.groupBy("item_id").agg(
+    use = spread(loans.select("item_id", "member_id", "checked_out"), "item_id", "member_id").groupBy("item_id").agg(
         F.count(F.lit(1)).alias("loans"), F.count_distinct("member_id").alias("borrowers"),
         F.max("checked_out").alias("last_checked_out"))
     fees = (ledger.filter(F.col("payment_method").isNotNull() & F.col("transaction_type").isin(FEE_LINES))
