@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from tooltally.operators import planning
+from tooltally.operators import inventory, planning
 from tooltally.operators import loans as loan_ops
 from tooltally.plans import activity, ledger, overdue, people, stock
 
@@ -88,6 +88,16 @@ def test_tasks_that_score_items_grow_with_the_table(spark):
     assert len(small) == 3 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
 
 
+STOCK = "id AS item_id", "'Saws' AS item_type", "'Saws' AS descendant", "1L AS items", "1L AS active"
+DAYS_OF_TYPES = r"(?:descendant|item_type)#\d+, day#\d+"
+
+
+def test_tasks_that_find_peaks_grow_with_the_table(spark):
+    stock = spark.range(9).selectExpr(*STOCK)
+    small, large = tasks_as_rows_grow(spark, lambda loans: inventory.peak_concurrency(loans, stock, stock), DAYS_OF_TYPES)
+    assert len(small) == 2 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
+
+
 def test_overdue_trend_groups_loans_before_spreading_them_over_months(spark, small_dir):
     text = plan_text(overdue.trailing_overdue_rate(spark, small_dir))
     assert "explode" not in text[text.index("Exchange hashpartitioning(span"):]

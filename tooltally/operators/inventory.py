@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tooltally.functions import timefns as tf
 from tooltally.functions.parsing import STATUS_FLAGS
 from tooltally.functions.stats import pct
+from tooltally.operators.loans import spread
 
 SEASONS = ["winter", "spring", "summer", "fall"]
 
@@ -181,9 +182,10 @@ def peak_concurrency(loans: DataFrame, inventory: DataFrame, descendants: DataFr
     )).alias("e")).filter(F.col("e").isNotNull()).select("descendant", "e.at", "e.delta")
     # Netted per exact type and instant, a type has at most one row a minute,
     # however many loans there are. Only those rows are spread over the
-    # ancestors and shuffled by (type, day).
-    exact = events.groupBy("descendant", "at").agg(F.sum("delta").alias("delta"))
-    net = (exact.join(d, "descendant").withColumn("day", F.to_date("at")).repartition("item_type", "day")
+    # ancestors. No task holds more than some days of some types.
+    events = events.withColumn("day", F.to_date("at"))
+    exact = spread(events, "descendant", "day").groupBy("descendant", "day", "at").agg(F.sum("delta").alias("delta"))
+    net = (spread(exact.join(d, "descendant"), "item_type", "day")
            .groupBy("item_type", "day", "at").agg(F.sum("delta").alias("net")))
     days = net.groupBy("item_type", "day").agg(highest_balance("at", "net", "net", "at").alias("of"))
     peaks = days.groupBy("item_type").agg(highest_balance("day", "of.net", "of.peak", "of.peak_at").alias("of")).select("item_type", "of.*")
