@@ -98,6 +98,13 @@ def test_tasks_that_find_peaks_grow_with_the_table(spark):
     assert len(small) == 2 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
 
 
+def test_tasks_behind_the_utilization_grow_with_the_table(spark):
+    stock = spark.range(9).selectExpr(*STOCK)
+    small, large = tasks_as_rows_grow(
+        spark, lambda loans: inventory.item_type_utilization(stock, inventory.peak_concurrency(loans, stock, stock)), DAYS_OF_TYPES)
+    assert len(small) == 2 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
+
+
 def test_overdue_trend_groups_loans_before_spreading_them_over_months(spark, small_dir):
     text = plan_text(overdue.trailing_overdue_rate(spark, small_dir))
     assert "explode" not in text[text.index("Exchange hashpartitioning(span"):]
