@@ -88,7 +88,7 @@ def test_tasks_that_score_items_grow_with_the_table(spark):
     assert len(small) == 3 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
 
 
-STOCK = "id AS item_id", "'Saws' AS item_type", "'Saws' AS descendant", "1L AS items", "1L AS active"
+STOCK = "id AS item_id", "string(id) AS item_type", "string(id) AS descendant", "1L AS items", "1L AS active"
 DAYS_OF_TYPES = r"(?:descendant|item_type)#\d+, day#\d+"
 
 
