@@ -10,10 +10,12 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from tooltally.operators import inventory, planning
+from tooltally.operators import cleaning, inventory, planning
 from tooltally.operators import loans as loan_ops
 from tooltally.plans import activity, ledger, overdue, people, stock
+from tooltally.sources.tables import LEDGER_COLUMNS
 
 MODULES = [activity, ledger, overdue, people, stock]
 REPORTS = [(m.__name__.rsplit(".", 1)[-1] + "." + name, fn) for m in MODULES
@@ -105,6 +107,12 @@ def test_tasks_behind_the_utilization_grow_with_the_table(spark):
     assert len(small) == 2 and all(b >= 4 * a for a, b in zip(small, large, strict=True))
 
 
+def test_tasks_that_carry_fee_categories_down_grow_with_the_ledger(spark):
+    lines = [F.lit("1").alias(c) if c not in ("source_file", "line_no") else F.col(c) for c in LEDGER_COLUMNS]
+    small, large = tasks_as_rows_grow(spark, lambda rows: cleaning.clean_ledger(rows.select(*lines)), r"_block0#\d+, _block1#\d+L")
+    assert small and len(small) == len(large) and all(b >= 4 * a for a, b in zip(small, large, strict=True))
+
+
 def test_overdue_trend_groups_loans_before_spreading_them_over_months(spark, small_dir):
     text = plan_text(overdue.trailing_overdue_rate(spark, small_dir))
     assert "explode" not in text[text.index("Exchange hashpartitioning(span"):]

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tooltally.operators.loans import spread
+
 
 def _with_blocks(df: DataFrame, blocks: Sequence[Column]) -> tuple[DataFrame, list[str]]:
     names = [f"_block{i}" for i in range(len(blocks))]
@@ -51,11 +53,13 @@ def forward_fill(df: DataFrame, column: str, order: Sequence[Column], blocks: Se
     each row in ``order`` within ``partition`` (the whole table by default).
 
     ``sort_key`` is one orderable value (e.g. a struct) equal to ``order``,
-    used to pick each block's last non-null value.
+    used to pick each block's last non-null value. The number of tasks follows
+    the size of the files behind the rows, so that each sorts a few blocks.
     """
     out = out or column
     part = list(partition)
     df, names = _with_blocks(df, blocks)
+    df = spread(df, *part, *names)
     inner = (Window.partitionBy(*part, *names).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = df.withColumn("_local", F.last(column, ignorenulls=True).over(inner))
