@@ -238,6 +238,29 @@ def test_refresh_chains_only_changed_pairs(spark, small_dir, tmp_path, monkeypat
     assert same(warehouse.refresh_store(spark, store), full)
 
 
+def test_refresh_updates_checkouts_from_the_loans_that_changed(spark, tmp_path, monkeypatch):
+    store, kind = f"{tmp_path}/store", ("member_id string, item_id bigint, checked_out timestamp_ntz, checked_in timestamp_ntz, "
+                                        "due_date timestamp_ntz, source_file string, line_no bigint")
+    day, week = dt.datetime(2023, 5, 1, 18), dt.timedelta(days=7)
+
+    def loan(member, item, out, line, back=True, file="loans-2023.csv"):
+        return member, item, out, out + week if back else None, out + week, file, line
+
+    kept = [loan("m", 1, day, 1, file="loans-2022.csv"), loan("k", 9, day, 2, file="loans-2022.csv")]
+    old = [loan("m", 2, day, 1), loan("n", 3, day, 2), loan("p", 4, day, 3), loan(None, 5, day, 4), loan("q", None, day, 5)]
+    # One item leaves m's checkout, n's only item leaves, p takes a second item (exported twice), and keys stay unknown.
+    new = [loan("m", 2, day + week, 1), loan("p", 4, day, 3, back=False), loan("p", 6, day, 4), loan("p", 6, day, 5),
+           loan(None, 5, day + week, 6), loan("q", None, day + week, 7)]
+    warehouse.refresh_store(spark, store, segments=spark.createDataFrame(kept + old, kind).repartition(3))
+    files, write = {}, sinks.write_version
+    monkeypatch.setattr(sinks, "write_version", lambda df, root, name, *a: files.update({name: df.inputFiles()}) or write(df, root, name, *a))
+    warehouse.refresh_store(spark, store, segments=spark.createDataFrame(new, kind))
+    got = sorted((r.member_id, r.checked_out, r.item_count) for r in sinks.read_current(spark, store, "checkouts").collect())
+    assert got == [("k", day, 1), ("m", day, 1), ("m", day + week, 1), ("p", day, 2)]
+    # The table of all loans is not read again for them.
+    assert files["checkouts"] and not any("/loans/" in f and "/gone=true/" not in f for f in files["checkouts"])
+
+
 def test_reports_read_stored_loans_when_told_to(spark, small_dir, tmp_path):
     reports = (activity.monthly_activity, overdue.recent_overdue_rates)
     chained = [sorted(map(tuple, report(spark, small_dir).collect()), key=str) for report in reports]

@@ -13,6 +13,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,10 +206,12 @@ def _replace_files(batch: DataFrame, store: str, name: str, also: Iterable[str]
     path = sinks.new_version(store, name)
     # File names may hold characters that folders cannot, so folders are named by their hash.
     batch.withColumn("file_key", F.md5("source_file")).write.partitionBy("file_key").parquet(path)
-    written = batch.sparkSession.read.schema(batch.schema).parquet(path).select("source_file").distinct()
+    read = batch.sparkSession.read.schema(batch.schema)
+    # All rows of a folder name the same export file, so one part of each folder is enough to read.
+    parts = {part.rpartition("/")[0]: part for part in map(unquote, read.parquet(path).inputFiles())}
     # One name per export file: a handful per batch.
-    paths = {r["source_file"]: f"{path}/file_key={hashlib.md5(r['source_file'].encode()).hexdigest()}"
-             for r in written.collect()}
+    written = read.parquet(*parts.values()).select("source_file").distinct().collect() if parts else []
+    paths = {r["source_file"]: f"{path}/file_key={hashlib.md5(r['source_file'].encode()).hexdigest()}" for r in written}
     emptied = set(also) - set(paths)
     if emptied:
         batch.limit(0).write.parquet(f"{path}-empty")
@@ -262,23 +265,31 @@ def _refresh_loans(spark: SparkSession, store: str) -> DataFrame:
     before = built.pop("loans", None)
     if before and before == sinks.current_path(spark, store, "loans"):
         changed = spark.read.parquet(sinks.write_version(_changed_pairs(spark, built, files), store, "changed_pairs"))
-        members = changed.select("member_id").distinct()
         chained = loan_ops.consolidate_loans(segments.join(changed, loan_ops.PAIR, "left_semi"))
-        loans = spark.read.parquet(before).select(*loan_ops.LOAN_COLUMNS).join(changed, loan_ops.PAIR, "left_anti").unionByName(chained)
+        come = spark.read.parquet(sinks.write_version(chained, store, "changed_loans"))
+        stored = spark.read.parquet(before).select(*loan_ops.LOAN_COLUMNS).join(changed.withColumn("gone", F.lit(True)), loan_ops.PAIR, "left")
+        both = stored.unionByName(come, allowMissingColumns=True).withColumn("gone", F.coalesce("gone", F.lit(False)))
+        # One pass writes the new table and, in a folder beside it, the loans that are no longer in it.
+        path = sinks.write_version(_with_partition(both), store, "loans", ["gone", LOANS_PARTITION])
+        any_gone = any("/gone=true/" in file for file in spark.read.parquet(path).inputFiles())
+        gone = spark.read.parquet(f"{path}/gone=true") if any_gone else come.limit(0)
+        path = f"{path}/gone=false"
     else:
         # There are no loans yet, or another job has replaced them since.
-        members, loans = None, loan_ops.consolidate_loans(segments)
-    path = sinks.write_version(_with_partition(loans), store, "loans", [LOANS_PARTITION])
+        changed = None
+        path = sinks.write_version(_with_partition(loan_ops.consolidate_loans(segments)), store, "loans", [LOANS_PARTITION])
     loans = spark.read.parquet(path).select(*loan_ops.LOAN_COLUMNS)
     figures = sinks.current_path(spark, store, FIGURES)
-    if members is None:
+    if changed is None:
         grouped = loan_ops.build_checkouts(loans)
     else:
-        kept = sinks.read_current(spark, store, "checkouts").join(members, "member_id", "left_anti")
-        grouped = kept.unionByName(loan_ops.build_checkouts(loans.join(members, "member_id", "left_semi")))
+        # A checkout gains the loans that start it now and loses those that did before.
+        fewer = loan_ops.build_checkouts(gone).withColumn("item_count", -F.col("item_count"))
+        counts = sinks.read_current(spark, store, "checkouts").unionByName(loan_ops.build_checkouts(come)).unionByName(fewer)
+        grouped = counts.groupBy("member_id", "checked_out").agg(F.sum("item_count").alias("item_count")).filter("item_count > 0")
     grouped = sinks.write_version(grouped, store, "checkouts")
     checkouts = spark.read.parquet(grouped)
-    if members is None or not figures:
+    if changed is None or not figures:
         counted = loan_ops.monthly_figures(loans, checkouts)
     else:
         # Only months in which a changed member and item had a loan, or have one now, are counted again.
