@@ -261,6 +261,30 @@ def test_refresh_updates_checkouts_from_the_loans_that_changed(spark, tmp_path,
     assert files["checkouts"] and not any("/loans/" in f and "/gone=true/" not in f for f in files["checkouts"])
 
 
+def test_refresh_reads_each_table_once_for_the_monthly_figures(spark, tmp_path, monkeypatch):
+    store, kind = f"{tmp_path}/store", ("member_id string, item_id bigint, checked_out timestamp_ntz, checked_in timestamp_ntz, "
+                                        "due_date timestamp_ntz, source_file string, line_no bigint")
+    may, june, july = (dt.datetime(2023, month, 1, 18) for month in (5, 6, 7))
+    week = dt.timedelta(days=7)
+    kept = [("m", 1, may, may + week, may + week, "loans-2022.csv", 1), ("k", 9, june, june + week, june + week, "loans-2022.csv", 2)]
+    old = [("m", 2, may, None, may + week, "loans-2023.csv", 1), ("n", 3, july, None, july + week, "loans-2023.csv", 2),
+           (None, 4, june, None, june, "loans-2023.csv", 3)]
+    # The loan of July has moved to May, and an unknown member's one has changed.
+    new = [old[0], ("n", 3, may, may + week, may + week, "loans-2023.csv", 2), (None, 4, june, june + week, june, "loans-2023.csv", 3)]
+    warehouse.refresh_store(spark, store, segments=spark.createDataFrame(kept + old, kind))
+    plans, write = {}, sinks.write_version
+    monkeypatch.setattr(sinks, "write_version", lambda df, root, name, *a: plans.update(
+        {name: df._jdf.queryExecution().optimizedPlan().toString()}) or write(df, root, name, *a))
+    rows = warehouse.refresh_monthly_figures(spark, store, spark.createDataFrame(new, kind)).collect()
+    assert sorted((r.month.month, *r[1:]) for r in rows) == [
+        (5, 3, 2, 2, 2, 1, 1, True), (6, 1, 1, 1, 1, 1, 1, False), (7, 0, 0, 0, 1, 1, 0, True)]
+    # The stored figures, the loans and the checkouts.
+    assert plans["monthly_figures"].count("Relation [") == 3
+    # With the same files again, no month is touched.
+    again = warehouse.refresh_monthly_figures(spark, store, spark.createDataFrame(new, kind)).collect()
+    assert len(again) == 2 and not any(r.changed for r in again)
+
+
 def test_reports_read_stored_loans_when_told_to(spark, small_dir, tmp_path):
     reports = (activity.monthly_activity, overdue.recent_overdue_rates)
     chained = [sorted(map(tuple, report(spark, small_dir).collect()), key=str) for report in reports]

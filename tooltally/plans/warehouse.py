Find the months to count again from the loans that changed (refresh_monthly_figures)

Symptom: To count the figures of the months that a refresh touches, the stored loans from before and after it were joined with the changed members and items, and that list of months was worked out anew for each table it filtered.
Evidence: Over 0.36 million loan segments, this step read 0.91 million rows in 10 stages and shuffled 4.9 MB; the whole run read 4.15 million rows in 110 stages.
Fix: The months come from the few loans that went or came, which the refresh already keeps apart. They then filter the loans and the checkouts, each read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1686 -> 1427 s, shuffle 7.20 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.66 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6824 -> 5446 s, shuffle 45.66 -> 34.51 GB, spill 0.07 -> 0.00 GB, read 33.01 -> 27.90 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1511 -> 738 MB; with hot keys, at 1 GB of input CPU 1834 -> 1623 s, shuffle 8.24 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 5.49 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 940 -> 570 MB.

@@ -293,10 +293,11 @@ def _refresh_loans(spark: SparkSession, store: str) -> DataFrame:
         counted = loan_ops.monthly_figures(loans, checkouts)
     else:
         # Only months in which a changed member and item had a loan, or have one now, are counted again.
-        either = spark.read.parquet(before).select(*loan_ops.LOAN_COLUMNS).unionByName(loans).join(changed, loan_ops.PAIR, "left_semi")
-        months = either.select(tf.month_start("checked_out").alias("month")).distinct()
-        touched = [df.withColumn("month", tf.month_start("checked_out")).join(months, "month", "left_semi").drop("month") for df in (loans, checkouts)]
-        counted = spark.read.parquet(figures).join(months, "month", "left_anti").unionByName(loan_ops.monthly_figures(*touched))
+        starts = gone.select("checked_out").unionByName(come.select("checked_out")).dropna()
+        # One value per calendar month.
+        months = [r["month"] for r in starts.select(tf.month_start("checked_out").alias("month")).distinct().collect()]
+        touched = [df.filter(tf.month_start("checked_out").isin(months)) for df in (loans, checkouts)]
+        counted = spark.read.parquet(figures).filter(~F.col("month").isin(months)).unionByName(loan_ops.monthly_figures(*touched))
     made_from = spark.createDataFrame([("loans", path), *files.items()], "table string, path string")
     sinks.commit_all(spark, store, {"loans": path, "checkouts": grouped,
                                     FIGURES: sinks.write_version(counted.coalesce(1), store, FIGURES),
